@@ -1,0 +1,55 @@
+"""Small files on any file system that Spark can reach: local, HDFS or an object store."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder given as a path or URI. Nothing here deletes or overwrites a file."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = str(root).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._hadoop_path(self.root).getFileSystem(settings)
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the alphabetically last file that matches a glob pattern."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def stamp(self, name: str) -> str:
+        """Text that changes when the file or folder is replaced or added to."""
+        summary = self._files.getContentSummary(self._at(name))
+        listing = self._files.listFiles(self._at(name), True)
+        modified = listing.next().getModificationTime() if listing.hasNext() else 0
+        return f"{self.path(name)}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
+
+    def read_json(self, name: str) -> Any:
+        stream = self._files.open(self._at(name))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def create_json(self, name: str, value: Any) -> bool:
+        """Makes a file appear whole or not at all. Returns false if the name was taken."""
+        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(value, indent=1).encode())
+        finally:
+            stream.close()
+        return not self.exists(name) and self._files.rename(draft, self._at(name))
+
+    def _at(self, name: str):
+        return self._hadoop_path(self.path(name))
