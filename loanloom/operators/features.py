@@ -60,17 +60,28 @@ class FeatureTable:
         packed = f"CAST(array({values}) AS array<{value_type}>) AS values"
         return self.rows.selectExpr(*map(quoted, ids), packed)
 
-    def cells(self, *ids: str, value_type: str = "double") -> DataFrame:
+    def cells(self, *ids: str) -> DataFrame:
         """The ids, ``position`` in the feature list and ``value``, per row and feature."""
-        packed = self.packed(*ids, value_type=value_type)
-        return packed.selectExpr(*map(quoted, ids), "posexplode(values) AS (position, value)")
+        return _cells(self.packed(*ids), self.features)
 
     def long(self, *ids: str, name: str = "feature", value_type: str = "double") -> DataFrame:
         """The ids, the feature's exact name and ``value``, per row and feature, nulls included.
 
         Unlike the wide form, its schema doesn't depend on the categories in the data.
         """
-        names = text_array(feature.name for feature in self.features)
-        return self.cells(*ids, value_type=value_type).selectExpr(
-            *map(quoted, ids), f"{names}[position] AS {quoted(name)}", "value"
-        )
+        return unpack(self.packed(*ids, value_type=value_type), self.features, name)
+
+
+def unpack(packed: DataFrame, features: Sequence[Feature], name: str = "feature") -> DataFrame:
+    """The long form of packed rows. It is several times faster than ``unpivot`` or ``stack``."""
+    cells = _cells(packed, features)
+    names = text_array(feature.name for feature in features)
+    return cells.selectExpr(
+        *map(quoted, cells.columns[:-2]), f"{names}[position] AS {quoted(name)}", "value"
+    )
+
+
+def _cells(packed: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    # With a plain explode, Spark would build every array a second time to see if it is empty.
+    rows = packed if features else packed.where("false")
+    return rows.selectExpr("*", "posexplode_outer(values) AS (position, value)").drop("values")

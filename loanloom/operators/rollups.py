@@ -1,6 +1,6 @@
 """Rolling a history table up to one feature row per key, in a single aggregation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,9 @@ from loanloom.operators.columns import (
 )
 from loanloom.operators.encoding import default_stems, one_hot
 from loanloom.operators.features import Feature, FeatureTable
-from loanloom.operators.skew import lookup_join
+from loanloom.operators.skew import forecast_join, lookup_join
 from loanloom.operators.vocabulary import Categories, learn_categories
+from loanloom.session import together
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ class Rollup:
         for item in items.features:
             value = present(schema[item.column])
             if item.kind == "indicator":
-                totals.append(f"sum({value}) AS {_sum_of(item)}")
+                totals.append(f"count_if({value} = 1) AS {_sum_of(item)}")
             else:
                 totals.append(f"sum(double({value})) AS {_sum_of(item)}")
                 totals.append(f"count({value}) AS {_count_of(item)}")
@@ -93,7 +94,7 @@ class Rollup:
         self, totals: DataFrame, items: Sequence[Feature], keep_totals: bool
     ) -> FeatureTable:
         outputs = [
-            (replace(item, kind="share"), f"{_sum_of(item)} / _n_rows")
+            (replace(item, kind="share"), f"try_divide({_sum_of(item)}, _n_rows)")
             if item.kind == "indicator"
             else (item, f"try_divide({_sum_of(item)}, {_count_of(item)})")
             for item in items
@@ -118,13 +119,22 @@ def _count_of(item: Feature) -> str:
 
 
 def mean_of_means(
-    links: DataFrame, children: FeatureTable, child_key: str, key: str, prefix: str = ""
+    links: DataFrame,
+    build_children: Callable[[], FeatureTable],
+    child_key: str,
+    key: str,
+    prefix: str = "",
 ) -> FeatureTable:
     """Second level of a rollup: each child feature's plain mean over a key's ``links`` rows.
 
     Every child weighs the same however long its history is. A child without history is skipped,
-    and a key whose children all lack it gets nulls. Only the two ids of ``links`` are shuffled.
+    and a key whose children all lack it gets nulls. Only the two ids of ``links`` are shuffled;
+    they are checked for hot keys while the children's features are being built.
     """
-    linked = lookup_join(keep_columns(links, [key, child_key]), children.wide(child_key), child_key)
+    links = keep_columns(links, [key, child_key])
+    children, forecast = together(
+        links.sparkSession, build_children, lambda: forecast_join([links], child_key)
+    )
+    linked = lookup_join(links, children.wide(child_key), child_key, forecast)
     means = prefix_columns(group_mean(linked, key, skip=[child_key]), prefix, [key])
     return FeatureTable(means, [feature.prefixed(prefix) for feature in children.features])

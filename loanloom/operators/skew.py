@@ -32,7 +32,7 @@ JOINED_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
-class _Forecast:
+class JoinForecast:
     """The size of a join, and the slices per side of each hot key."""
 
     input_rows: int
@@ -58,17 +58,24 @@ def fan_out_join(
     parent: DataFrame, children: Sequence[DataFrame], key: str, match_null_keys: bool = False
 ) -> DataFrame:
     """Left-joins each child onto the parent in turn. Keys may repeat on every side."""
-    forecast = _forecast([parent, *children], key, match_null_keys)
+    forecast = forecast_join([parent, *children], key, match_null_keys)
     return _join_on_grid(parent, children, key, forecast)
 
 
-def lookup_join(table: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left-joins a lookup that has at most one row per key, and so needs no counting."""
-    return _join_on_grid(table, [lookup], key, _forecast([table], key, match_null_keys=False))
+def lookup_join(
+    table: DataFrame, lookup: DataFrame, key: str, forecast: JoinForecast | None = None
+) -> DataFrame:
+    """Left-joins a lookup that has at most one row per key.
+
+    Only the table's keys need counting, so its ``forecast`` can be made before the lookup exists.
+    """
+    return _join_on_grid(table, [lookup], key, forecast or forecast_join([table], key))
 
 
-def _forecast(sides: Sequence[DataFrame], key: str, match_null_keys: bool) -> _Forecast:
-    """One job over the key columns gives the totals and the few largest keys."""
+def forecast_join(
+    sides: Sequence[DataFrame], key: str, match_null_keys: bool = False
+) -> JoinForecast:
+    """Finds a left join's size and its few largest keys, in one job over the key columns."""
     names = [f"n{side}" for side in range(len(sides))]
     keys = {name: side.selectExpr(f"{quoted(key)} AS key") for name, side in zip(names, sides)}
     if not match_null_keys:
@@ -91,7 +98,7 @@ def _forecast(sides: Sequence[DataFrame], key: str, match_null_keys: bool) -> _F
         .take(1 + tasks * HOT_KEYS_PER_TASK)
     )
     if not sizes:
-        return _Forecast(0, 0, False, [])
+        return JoinForecast(0, 0, False, [])
     total, *largest = sizes
     task_rows = total.n_joined / tasks
     hot_keys = [
@@ -99,7 +106,7 @@ def _forecast(sides: Sequence[DataFrame], key: str, match_null_keys: bool) -> _F
         for size in largest
         if size.n_joined > task_rows / HOT_KEYS_PER_TASK
     ]
-    return _Forecast(total.n_input, total.n_joined, total.null_keys_meet, hot_keys)
+    return JoinForecast(total.n_input, total.n_joined, total.null_keys_meet, hot_keys)
 
 
 def _slices(counts: Sequence[int], cells: float) -> list[int]:
@@ -114,7 +121,7 @@ def _slices(counts: Sequence[int], cells: float) -> list[int]:
 
 
 def _join_on_grid(
-    parent: DataFrame, children: Sequence[DataFrame], key: str, forecast: _Forecast
+    parent: DataFrame, children: Sequence[DataFrame], key: str, forecast: JoinForecast
 ) -> DataFrame:
     spark = parent.sparkSession
     columns = [*parent.columns, *(c for child in children for c in child.columns if c != key)]

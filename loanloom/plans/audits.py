@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.sql_text import record, text
+from loanloom.jobs import job
 from loanloom.operators.aggregates import group_size
 from loanloom.operators.frames import aggregate, summary_rows, union_all, union_named
 from loanloom.operators.integrity import audit_fit, audit_links, total
@@ -29,6 +30,7 @@ from loanloom.sources.tables import (
 _BOTH_APPLICANTS = (TRAINING_APPLICANTS, NEW_APPLICANTS)
 
 
+@job
 def key_integrity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Audits every link between tables: null keys, orphans, childless parents, largest group."""
     tables = read_tables(spark, input_dir, [*LOAN_TABLES, NEW_APPLICANTS])
@@ -44,6 +46,7 @@ def key_integrity(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def history_route_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
     """Finds applicants whose history rows name one applicant while their loan names another.
 
@@ -72,6 +75,7 @@ def history_route_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def history_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Shows which combinations of history the applicants have, and the default rate of each."""
     tables = read_tables(spark, input_dir)
@@ -89,6 +93,7 @@ def history_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     return aggregate(flagged, list(flags), *OUTCOME_COUNTS)
 
 
+@job
 def sample_coverage(
     spark: SparkSession, input_dir: str, fraction: float = PROTOTYPE_FRACTION
 ) -> DataFrame:
@@ -120,6 +125,7 @@ def sample_coverage(
     )
 
 
+@job
 def new_applicant_fit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Checks the new applicants against the ranges, types and categories of the training ones."""
     known, new = read_tables(spark, input_dir, _BOTH_APPLICANTS).values()

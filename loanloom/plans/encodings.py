@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.jobs import job
 from loanloom.operators import columns, encoding
 from loanloom.operators.features import Feature, FeatureTable
 from loanloom.operators.vocabulary import learn_codes, learn_vocabularies
@@ -21,18 +22,21 @@ from loanloom.sources.tables import (
 )
 
 
+@job
 def project_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reduces the monthly loan statements to their ids and measures."""
     statements = read_table(spark, input_dir, "pos_cash")
     return columns.nan_to_null(columns.drop_columns(statements, [MONTH, "name_contract_status"]))
 
 
+@job
 def select_categoricals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Picks the id and the text columns of the earlier applications, by type."""
     applications = read_table(spark, input_dir, "previous_application")
     return columns.keep_columns(applications, [LOAN, *columns.text_columns(applications)])
 
 
+@job
 def prefix_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Marks the card statements' columns with their table's prefix, ready for a join."""
     statements = columns.nan_to_null(read_table(spark, input_dir, "credit_card"))
@@ -40,6 +44,7 @@ def prefix_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     return columns.prefix_columns(statements, prefix, keys=[POSITION, LOAN, APPLICANT])
 
 
+@job
 def split_label(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores the applications without their target, and the labels apart; returns the labels."""
     applicants = read_table(spark, input_dir, TRAINING_APPLICANTS)
@@ -53,6 +58,7 @@ def split_label(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return store.read("labels")
 
 
+@job
 def category_vocabulary(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -62,6 +68,7 @@ def category_vocabulary(
         return store.write("vocabularies", vocabularies)
 
 
+@job
 def one_hot(spark: SparkSession, input_dir: str) -> DataFrame:
     """Gives each monthly bureau row a 0/1 indicator for every status, one row per indicator."""
     months = read_table(spark, input_dir, "bureau_balance")
@@ -69,6 +76,7 @@ def one_hot(spark: SparkSession, input_dir: str) -> DataFrame:
     return encoded.long(POSITION, CREDIT, name="indicator", value_type="tinyint")
 
 
+@job
 def one_hot_all(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores the earlier applications with an indicator for every value of every text column.
 
@@ -80,6 +88,7 @@ def one_hot_all(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return stored.long(LOAN, name="indicator", value_type="tinyint")
 
 
+@job
 def bureau_encoded(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores the outside credits with their three categories replaced by indicators.
 
@@ -96,6 +105,7 @@ def bureau_encoded(spark: SparkSession, input_dir: str, output_dir: str | None =
         return store.write_features("bureau_encoded", encoded).long(POSITION, CREDIT, APPLICANT)
 
 
+@job
 def label_encode(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replaces the applicants' text by codes in order of first appearance, and stores the codes."""
     applicants = read_table(spark, input_dir, TRAINING_APPLICANTS)

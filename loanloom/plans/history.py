@@ -1,7 +1,10 @@
 """The history tables rolled up to one row of features per applicant."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.jobs import job
 from loanloom.operators.aggregates import group_mean
 from loanloom.operators.columns import prefix_columns
 from loanloom.operators.features import Feature, FeatureTable
@@ -88,7 +91,7 @@ def features_table(history: str) -> str:
 
 
 def roll_up_bureau(
-    bureau: DataFrame, per_credit: FeatureTable, categories: Categories | None = None
+    bureau: DataFrame, per_credit: Callable[[], FeatureTable], categories: Categories | None = None
 ) -> FeatureTable:
     """Credits to applicants: the means of their own columns and of their monthly features.
 
@@ -111,7 +114,7 @@ def roll_up_bureau(
 def roll_up(tables: Tables, history: str) -> FeatureTable:
     """The features of one history table; those of ``bureau`` include ``bureau_balance``."""
     if history == "bureau":
-        return roll_up_bureau(tables["bureau"], roll_up(tables, "bureau_balance"))
+        return roll_up_bureau(tables["bureau"], lambda: roll_up(tables, "bureau_balance"))
     return ROLLUPS[history].apply(tables[history])
 
 
@@ -135,6 +138,7 @@ def _store_rollup(
         return store.write_features(features_table(history), features).long(rollup.key)
 
 
+@job
 def bureau_balance_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -142,6 +146,7 @@ def bureau_balance_features(
     return _store_rollup(spark, input_dir, output_dir, "bureau_balance")
 
 
+@job
 def bureau_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -152,6 +157,7 @@ def bureau_features(
     return stored.long(APPLICANT)
 
 
+@job
 def previous_application_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -159,6 +165,7 @@ def previous_application_features(
     return _store_rollup(spark, input_dir, output_dir, "previous_application")
 
 
+@job
 def pos_cash_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -166,6 +173,7 @@ def pos_cash_features(
     return _store_rollup(spark, input_dir, output_dir, "pos_cash")
 
 
+@job
 def credit_card_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -173,6 +181,7 @@ def credit_card_features(
     return _store_rollup(spark, input_dir, output_dir, "credit_card")
 
 
+@job
 def installment_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -182,6 +191,7 @@ def installment_features(
         return store.write_features(features_table("installments"), features).wide(APPLICANT)
 
 
+@job
 def previous_loan_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per applicant, the means over their earlier loans, each loan weighing the same."""
     tables = read_tables(spark, input_dir, ["previous_application", *LOAN_HISTORIES])

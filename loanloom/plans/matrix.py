@@ -15,6 +15,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loanloom.jobs import job
 from loanloom.operators.columns import (
     keep_columns,
     measure_fields,
@@ -25,7 +26,7 @@ from loanloom.operators.columns import (
 )
 from loanloom.operators.compaction import compact, learn_widths, narrow
 from loanloom.operators.encoding import apply_codes
-from loanloom.operators.features import Feature, FeatureTable
+from loanloom.operators.features import Feature, FeatureTable, unpack
 from loanloom.operators.frames import local_table, materialized
 from loanloom.operators.joins import join_features
 from loanloom.operators.profiling import table_shapes
@@ -81,7 +82,9 @@ def encode_applicants(
 def attach_histories(own: FeatureTable, histories: Mapping[str, FeatureTable]) -> FeatureTable:
     """Joins the rollups on. An applicant without history has nulls there, counts included."""
     rollups = [rollup.from_source(name) for name, rollup in histories.items()]
-    rows = join_features(own.rows, (rollup.wide(APPLICANT) for rollup in rollups), APPLICANT)
+    # Large rollups need this shuffle anyway. With small ones it spreads the wide rows' work.
+    applicants = own.rows.repartition(APPLICANT)
+    rows = join_features(applicants, (rollup.wide(APPLICANT) for rollup in rollups), APPLICANT)
     return FeatureTable(rows, [f for table in (own, *rollups) for f in table.features])
 
 
@@ -110,7 +113,7 @@ def store_rollups(store: Store, tables: Tables, stamps: Mapping[str, str]) -> di
 
     def build(history: str) -> FeatureTable:
         if history == "bureau":
-            return roll_up_bureau(tables["bureau"], stored("bureau_balance"))
+            return roll_up_bureau(tables["bureau"], lambda: stored("bureau_balance"))
         # Payments keep arriving, and their totals let a refresh skip the old ones.
         return ROLLUPS[history].apply(tables[history], keep_totals=history == "installments")
 
@@ -177,8 +180,8 @@ def store_training_run(store: Store, tables: Tables, stamps: Mapping[str, str])
 def stored_matrix_cells(store: Store) -> DataFrame:
     """The stored matrix in long form, with each applicant's target."""
     matrix = store.read_features("matrix")
-    labelled = join_features(matrix.rows, [store.read("labels")], APPLICANT)
-    return matrix.with_rows(labelled).long(APPLICANT, LABEL)
+    labelled = join_features(matrix.packed(APPLICANT), [store.read("labels")], APPLICANT)
+    return unpack(labelled, matrix.features)
 
 
 class FeatureRecipe:
@@ -220,6 +223,7 @@ def ensure_feature_recipe(
     return FeatureRecipe(training)
 
 
+@job
 def training_matrix(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -233,6 +237,7 @@ def training_matrix(
     return stored_matrix_cells(store)
 
 
+@job
 def training_matrix_sampled(
     spark: SparkSession,
     input_dir: str,
@@ -253,6 +258,7 @@ def training_matrix_sampled(
     return stored_matrix_cells(store)
 
 
+@job
 def training_matrix_from_csv(
     spark: SparkSession,
     input_dir: str,
@@ -286,6 +292,7 @@ def training_matrix_from_csv(
     return stored_matrix_cells(store)
 
 
+@job
 def scoring_matrix(
     spark: SparkSession,
     input_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField
 from loanloom.functions.missing import is_floating, is_integer
 from loanloom.functions.precision import narrowed
 from loanloom.functions.sql_text import quoted
+from loanloom.jobs import job
 from loanloom.operators.compaction import compact, narrow, rounding_errors
 from loanloom.operators.frames import local_table, union_named
 from loanloom.operators.profiling import column_ranges
@@ -45,6 +46,7 @@ def _store_narrowed(
         return union_named(for_each(spark, tables, store_table))
 
 
+@job
 def narrow_integers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,6 +60,7 @@ def narrow_integers(
     )
 
 
+@job
 def narrow_floats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores every floating column rounded to half, single or double precision, by its range."""
 
@@ -75,6 +78,7 @@ def narrow_floats(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
 
 
+@job
 def compact_table(
     spark: SparkSession,
     input_dir: str,
@@ -94,6 +98,7 @@ def compact_table(
     )
 
 
+@job
 def compaction_error(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measures how far narrowing moves each floating column's values and per-applicant means."""
     tables = read_tables(spark, input_dir, APPLICANT_HISTORIES)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.jobs import job
 from loanloom.operators import profiling, sketches
 from loanloom.operators.frames import aggregate, union_named
 from loanloom.sources.dictionary import DICTIONARY, parse_dictionary
@@ -32,17 +33,20 @@ def _profile_each(
     return union_named({name: profile(table) for name, table in tables.items()})
 
 
+@job
 def table_shape(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reports the number of rows and columns of every exported table."""
     return profiling.table_shapes(read_tables(spark, input_dir, EXPORTED_TABLES), skip=[POSITION])
 
 
+@job
 def column_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
     """Gives the lowest value, highest value and gaps of every numeric column."""
     ranges = _profile_each(spark, input_dir, lambda t: profiling.column_ranges(t, [POSITION]))
     return ranges.drop("is_integer", "narrowest")
 
 
+@job
 def column_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """Joins the data dictionary to the real columns, to show undocumented and stale entries."""
     key = ["table_name", "column_name"]
@@ -56,11 +60,13 @@ def column_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     return real.join(entries, key, "full").fillna(0, ["n_entries"])
 
 
+@job
 def approx_distinct_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimates every column's distinct values, to foresee indicator widths and group counts."""
     return _profile_each(spark, input_dir, lambda t: sketches.distinct_counts(t, [POSITION]))
 
 
+@job
 def approx_column_quantiles(
     spark: SparkSession, input_dir: str, rank_error: float = 0.001
 ) -> DataFrame:
@@ -71,6 +77,7 @@ def approx_column_quantiles(
     )
 
 
+@job
 def approx_heavy_keys(spark: SparkSession, input_dir: str, share: float = 0.01) -> DataFrame:
     """Finds the applicants who hold a large share of a history table, without a shuffle by key."""
     return _profile_each(

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.sql_text import quoted
+from loanloom.jobs import job
 from loanloom.operators.columns import keep_columns, nan_to_null
 from loanloom.operators.features import Feature, FeatureTable
 from loanloom.operators.frames import aggregate, materialized, union_all
@@ -69,6 +70,7 @@ def merge_credit_reports(store: Store, reports: DataFrame) -> None:
     store.note(credits_added=n_changed - n_replaced, credits_replaced=n_replaced)
 
 
+@job
 def bureau_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merges delivered credit reports into the stored bureau table; the last one received wins."""
     bureau, deliveries = read_tables(spark, input_dir, ["bureau", DELIVERIES]).values()
@@ -104,6 +106,7 @@ def add_payments(store: Store, deliveries: DataFrame) -> DataFrame:
     return store.upsert(PAYMENT_FEATURES, updated.rows, [APPLICANT]).select(APPLICANT)
 
 
+@job
 def installment_features_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -142,9 +145,10 @@ def correct_credits(store: Store, bureau: DataFrame, deliveries: DataFrame) -> D
     )
     credits = exported.join(corrections, CREDIT, "left_anti").unionByName(corrections)
     theirs = credits.join(concerned, APPLICANT, "left_semi")
-    per_credit = store.read_features(features_table("bureau_balance"))
     redone = roll_up_bureau(
-        keep_columns(theirs, exported.columns), per_credit, ROLLUPS["bureau"].learn(credits)
+        keep_columns(theirs, exported.columns),
+        lambda: store.read_features(features_table("bureau_balance")),
+        ROLLUPS["bureau"].learn(credits),
     )
     # Someone who lost their last credit gets a row of nulls, which reads as having no history.
     changes = redone.with_rows(concerned.join(redone.rows, APPLICANT, "left"))
@@ -202,6 +206,7 @@ def update_matrix(store: Store, changed: DataFrame) -> None:
     )
 
 
+@job
 def training_matrix_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.jobs import job
 from loanloom.operators import aggregates
 from loanloom.operators.columns import text_columns
 from loanloom.operators.frames import aggregate
@@ -26,12 +27,14 @@ OUTCOME_COUNTS = (
 )
 
 
+@job
 def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Counts the applicants per label, to show how rare defaults are."""
     applicants = read_table(spark, input_dir, TRAINING_APPLICANTS)
     return aggregates.group_size(applicants, LABEL, "n_applicants")
 
 
+@job
 def default_rate_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     """Gives the default rate for every value of every text column of the applicants."""
     applicants = read_table(spark, input_dir, TRAINING_APPLICANTS)
@@ -39,12 +42,14 @@ def default_rate_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     return aggregate(cells, ["column_name", "value"], *OUTCOME_COUNTS)
 
 
+@job
 def group_count(spark: SparkSession, input_dir: str) -> DataFrame:
     """Counts each applicant's payment rows, and those with a payment day and a paid sum."""
     payments = read_table(spark, input_dir, "installments")
     return aggregates.group_count(payments, APPLICANT, [LOAN, "days_paid", "amt_paid"])
 
 
+@job
 def group_mean(
     spark: SparkSession, input_dir: str, table: str = "credit_card", key: str = LOAN
 ) -> DataFrame:
@@ -52,6 +57,7 @@ def group_mean(
     return aggregates.group_mean(read_table(spark, input_dir, table), key, skip=[POSITION, *IDS])
 
 
+@job
 def category_shares(
     spark: SparkSession,
     input_dir: str,
@@ -63,6 +69,7 @@ def category_shares(
     return aggregates.category_shares(read_table(spark, input_dir, table), key, column)
 
 
+@job
 def attach_group_count(spark: SparkSession, input_dir: str) -> DataFrame:
     """Writes each applicant's number of payments onto every one of their payment rows."""
     payments = read_table(spark, input_dir, "installments").select(POSITION, LOAN, APPLICANT)

@@ -16,30 +16,21 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Streams keep state for every applicant and file. RocksDB holds it on disk instead of the heap.
-DEFAULT_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One job compiles a few hundred classes, and a stream needs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session without a web UI, with defaults for whatever the cluster leaves unset.
-
-    The jobs also run on any other session, and never change its settings.
-    """
+    """A session for the command line and the tests. The jobs run on any other just as well."""
     builder = SparkSession.builder.appName("loanloom")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
-    for name, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:

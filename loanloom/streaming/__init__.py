@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current while rows arrive as new Parquet files.
 
 Each job catches up with the files that are there and returns the resulting table. Run it again
-on the same output folder to go on from where it stopped, or pass a ``Pace`` to keep it running.
-No row is ever too late, so there are no watermarks.
+on the same output folder to go on from where it stopped, or pass ``poll_seconds`` to keep it
+running. No row is ever too late, so there are no watermarks.
 """

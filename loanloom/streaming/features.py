@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.sql_text import text_array
+from loanloom.jobs import job
 from loanloom.operators.aggregates import per_key
 from loanloom.operators.frames import aggregate, materialized
 from loanloom.operators.skew import lookup_join
@@ -13,31 +14,41 @@ from loanloom.operators.features import FeatureTable
 from loanloom.session import together
 from loanloom.sources.store import Store
 from loanloom.sources.tables import APPLICANT, CREDIT, NEW_APPLICANTS, read_table
-from loanloom.streaming.runner import Pace, read_table_stream, run_into_store
+from loanloom.streaming.runner import FILES_PER_BATCH, read_table_stream, run_into_store
 
 # A stored key cannot be null, so months without a status are told apart by a flag.
 _STATUS_KEY = (CREDIT, "has_status", "status")
 
 
+@job
 def stream_installment_features(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keeps each applicant's payment features current.
 
     The state is a few sums per applicant, and a batch writes only the applicants it changed.
     """
     name = features_table("installments")
-    payments = read_table_stream(spark, input_dir, "installments", pace)
+    payments = read_table_stream(spark, input_dir, "installments", files_per_batch)
     features = ROLLUPS["installments"].apply(payments)
 
     def upsert(store: Store, changed: DataFrame) -> None:
         store.upsert(name, changed, [APPLICANT])
 
-    return run_into_store(name, features.rows, "update", upsert, output_dir, pace).read(name)
+    return run_into_store(name, features.rows, "update", upsert, output_dir, poll_seconds).read(name)
 
 
+@job
 def stream_bureau_status_features(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keeps each applicant's mean of per-credit status shares current.
 
@@ -45,7 +56,7 @@ def stream_bureau_status_features(
     credits it touched. Their shares are stored as a map, so a new status changes no other row.
     """
     links = read_table(spark, input_dir, "bureau").select(APPLICANT, CREDIT).dropna()
-    months = read_table_stream(spark, input_dir, "bureau_balance", pace).selectExpr(
+    months = read_table_stream(spark, input_dir, "bureau_balance", files_per_batch).selectExpr(
         CREDIT, "status IS NOT NULL AS has_status", "coalesce(status, '') AS status"
     )
     counts = aggregate(months.dropna(), _STATUS_KEY, "count(*) AS n_months")
@@ -62,7 +73,7 @@ def stream_bureau_status_features(
         statuses = changed.where("has_status").select("status").distinct()
         together(spark, update_holders, lambda: store.upsert("statuses", statuses, ["status"]))
 
-    store = run_into_store("status_features", counts, "update", update, output_dir, pace)
+    store = run_into_store("status_features", counts, "update", update, output_dir, poll_seconds)
     seen = learn_categories(store.read("statuses"), ["status"])["status"]
     return (
         store.read("status_features")
@@ -95,12 +106,14 @@ def _mean_status_shares(links: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_applicant_features(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     training_dir: str | None = None,
-    pace: Pace = Pace(),
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Appends a model-ready row for each arriving applicant, from a training run's recipe.
 
@@ -109,11 +122,11 @@ def stream_applicant_features(
     """
     root = Store(spark, output_dir).root
     recipe = ensure_feature_recipe(spark, input_dir, training_dir or f"{root}/recipe")
-    applicants = read_table_stream(spark, input_dir, NEW_APPLICANTS, pace)
+    applicants = read_table_stream(spark, input_dir, NEW_APPLICANTS, files_per_batch)
 
     def append(store: Store, arrivals: DataFrame) -> None:
         # Spark doesn't know a micro-batch's size. Once it is written, a small one is broadcast.
         store.append("scoring_matrix", recipe.apply(store.append("applicants", arrivals)).rows)
 
-    store = run_into_store("scoring_matrix", applicants, "append", append, root, pace)
+    store = run_into_store("scoring_matrix", applicants, "append", append, root, poll_seconds)
     return FeatureTable(store.read("scoring_matrix"), recipe.features).long(APPLICANT)

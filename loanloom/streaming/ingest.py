@@ -2,22 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.jobs import job
 from loanloom.sources.deliveries import DELIVERIES, PAYMENT_FEED, each_file_once, load_records
 from loanloom.sources.store import Store
-from loanloom.streaming.runner import Pace, read_table_stream, run_into_store
+from loanloom.streaming.runner import FILES_PER_BATCH, read_table_stream, run_into_store
 
 
+@job
 def stream_csv_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Loads payment files into a typed table as they arrive, and quarantines damaged records.
 
     The stream remembers every file's id, so a second delivery is ignored however late it comes.
     """
-    files = each_file_once(PAYMENT_FEED.files(read_table_stream(spark, input_dir, DELIVERIES, pace)))
+    files = each_file_once(PAYMENT_FEED.files(read_table_stream(spark, input_dir, DELIVERIES, files_per_batch)))
 
     def load(store: Store, new_files: DataFrame) -> None:
         load_records(store, new_files, PAYMENT_FEED)
 
-    store = run_into_store("payment_files", files, "append", load, output_dir, pace)
+    store = run_into_store("payment_files", files, "append", load, output_dir, poll_seconds)
     return store.read(PAYMENT_FEED.records_table).drop("received_at")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.jobs import job
 from loanloom.operators.columns import text_columns
 from loanloom.operators.frames import aggregate
 from loanloom.operators.profiling import column_ranges
@@ -9,32 +10,42 @@ from loanloom.operators.ranking import number_rows
 from loanloom.operators.vocabulary import text_cells
 from loanloom.sources.store import Store
 from loanloom.sources.tables import LABEL, POSITION, TRAINING_APPLICANTS
-from loanloom.streaming.runner import Pace, read_table_stream, run_into_store
+from loanloom.streaming.runner import FILES_PER_BATCH, read_table_stream, run_into_store
 
 
+@job
 def stream_column_ranges(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Tracks the ranges of arriving card statements and the narrowest types that hold them."""
-    statements = read_table_stream(spark, input_dir, "credit_card", pace)
+    statements = read_table_stream(spark, input_dir, "credit_card", files_per_batch)
     ranges = column_ranges(statements, skip=[POSITION]).drop("is_integer", "n_missing")
 
     def replace(store: Store, profile: DataFrame) -> None:
         store.write("card_ranges", profile)
 
-    store = run_into_store("card_ranges", ranges, "complete", replace, output_dir, pace)
+    store = run_into_store("card_ranges", ranges, "complete", replace, output_dir, poll_seconds)
     return store.read("card_ranges")
 
 
+@job
 def stream_label_codes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keeps the codes and label counts of the applicants' text values current.
 
     Codes follow the order in the export, not of arrival. One late row can shift all of a
     column's codes, so every batch numbers the whole vocabulary again.
     """
-    applicants = read_table_stream(spark, input_dir, TRAINING_APPLICANTS, pace)
+    applicants = read_table_stream(spark, input_dir, TRAINING_APPLICANTS, files_per_batch)
     counts = aggregate(
         text_cells(applicants, text_columns(applicants), [POSITION, LABEL]),
         ["column_name", "value"],
@@ -50,5 +61,5 @@ def stream_label_codes(
             coded.select("column_name", "value", "first_pos", "code", "n_applicants", "n_defaults"),
         )
 
-    store = run_into_store("vocabulary", counts, "complete", renumber, output_dir, pace)
+    store = run_into_store("vocabulary", counts, "complete", renumber, output_dir, poll_seconds)
     return store.read("vocabulary")

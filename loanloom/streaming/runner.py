@@ -1,7 +1,6 @@
 """Reading a table as a stream, and applying each micro-batch to a store exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,25 +8,17 @@ from loanloom.sources.files import Folder
 from loanloom.sources.store import Store
 from loanloom.sources.tables import checked
 
+# A backlog is worked off in steps of this many files, so a stop loses one step at most.
+FILES_PER_BATCH = 1000
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream takes in its files.
 
-    Attributes:
-        files_per_batch: a backlog is worked off in steps of this size; a stop loses one at most.
-        poll_seconds: if given, the stream keeps running and looks for new files this often.
-    """
-
-    files_per_batch: int = 1000
-    poll_seconds: float | None = None
-
-
-def read_table_stream(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> DataFrame:
+def read_table_stream(
+    spark: SparkSession, input_dir: str, name: str, files_per_batch: int
+) -> DataFrame:
     """The rows of ``<name>.parquet`` as they arrive."""
     folder = Folder(spark, input_dir)
     schema = spark.read.parquet(folder.path(f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source wants a folder or a pattern. As a pattern, a single file will do too.
     return checked(name, reader.parquet(folder.path(f"{{{name}.parquet}}")))
 
@@ -38,10 +29,12 @@ def run_into_store(
     output_mode: str,
     apply_batch: Callable[[Store, DataFrame], object],
     output_dir: str | None,
-    pace: Pace,
+    poll_seconds: float | None,
 ) -> Store:
     """Runs a stream until it has caught up, and returns the store as it then stands.
 
+    With ``poll_seconds`` it keeps running instead, and looks for new files that often.
+
     Each batch is committed together with its number. After a stop Spark may hand over the last
     batch again; the number shows that it has been applied.
     """
@@ -60,9 +53,9 @@ def run_into_store(
             store.note(**{last_batch: batch_id})
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
-    if pace.poll_seconds is None:
+    if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     writer.start(checkpointLocation=f"{root}/_streams/{name}").awaitTermination()
     return Store(spark, root)
