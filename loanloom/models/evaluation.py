@@ -25,7 +25,8 @@ def area_under_curve(scored: DataFrame, group: str) -> DataFrame:
         "double(count_if(label = 1)) AS positives",
         "double(count_if(label = 0)) AS negatives",
     ).selectExpr("*", f"floor(probability * {_SCORE_BANDS}) AS band")
-    wins_in_band = f"positives * ({negatives_below(f'{group}, band', 'probability')} + negatives / 2)"
+    below_in_band = negatives_below(f"{group}, band", "probability")
+    wins_in_band = f"positives * ({below_in_band} + negatives / 2)"
     bands = aggregate(scores.selectExpr("*", f"{wins_in_band} AS wins"), [group, "band"], *sums)
     all_wins = f"wins + positives * {negatives_below(group, 'band')} AS wins"
     groups = aggregate(bands.selectExpr(group, "positives", "negatives", all_wins), [group], *sums)

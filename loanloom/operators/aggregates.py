@@ -63,6 +63,12 @@ def category_shares(table: DataFrame, key: str, column: str) -> DataFrame:
     )
 
 
+def last_per_key(table: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Each key's last row in the given order. Tasks pick their own last one before the shuffle."""
+    last = f"max_by(struct(*), struct({', '.join(map(quoted, order))})) AS _last"
+    return per_key(table, key, last).select("_last.*")
+
+
 def attach_group_count(table: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """Writes the key's count of ``column`` onto each of its rows; null for a null key.
 

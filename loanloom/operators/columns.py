@@ -1,6 +1,6 @@
 """Choosing, checking and renaming columns."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
@@ -62,6 +62,12 @@ def split_label(table: DataFrame, key: str, label: str) -> tuple[DataFrame, Data
     return drop_columns(table, [label]), keep_columns(table, [key, label])
 
 
+def cast_columns(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Gives the named types to those of the columns that the table has."""
+    casts = {c: f"CAST({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in types.items()}
+    return table.selectExpr(*(casts.get(column, quoted(column)) for column in table.columns))
+
+
 def nan_to_null(table: DataFrame) -> DataFrame:
     """The table with null as its only kind of missing value."""
     return table.selectExpr(*(f"{present(f)} AS {quoted(f.name)}" for f in table.schema))

@@ -24,13 +24,14 @@ def learn_widths(table: DataFrame, skip: Collection[str] = ()) -> Widths:
 
 
 def narrow(table: DataFrame, widths: Widths) -> DataFrame:
-    """Stores the given columns under their widths. Integers keep their values; NaN becomes null."""
+    """Gives the named columns their widths: integers keep their values, and NaN becomes null."""
 
     def stored(field: StructField) -> str:
-        value = present(field)
-        return narrowed(value, widths[field.name]) if field.name in widths else value
+        if field.name not in widths:
+            return quoted(field.name)
+        return f"{narrowed(present(field), widths[field.name])} AS {quoted(field.name)}"
 
-    return table.selectExpr(*(f"{stored(f)} AS {quoted(f.name)}" for f in table.schema))
+    return table.selectExpr(*map(stored, table.schema))
 
 
 def compact(table: DataFrame, skip: Collection[str] = ()) -> DataFrame:

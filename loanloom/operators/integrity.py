@@ -47,7 +47,7 @@ def audit_links(parent: DataFrame, children: Mapping[str, DataFrame], key: str)
 
 
 def audit_fit(known: DataFrame, new: DataFrame, skip: Collection[str] = ()) -> DataFrame:
-    """Per column of ``new``: how many values lie outside what ``known`` holds or its types allow."""
+    """Per column of ``new``: how many values ``known`` doesn't cover or its types can't hold."""
     known = keep_columns(known, [column for column in new.columns if column not in skip])
     numbers = [
         _number_fit(new.schema[learned.column_name], learned)
@@ -67,11 +67,11 @@ def _number_fit(field: StructField, learned: Row) -> str:
         return f"count_if({value} < {number(low)} OR {value} > {number(high)})"
 
     integer = learned.is_integer
-    seen = (learned.min_int, learned.max_int) if integer else (learned.min_double, learned.max_double)
+    kind = "int" if integer else "double"
     return record(
         column_name=text(field.name),
         n_values=f"count({value})",
-        n_unseen=n_outside(*seen),
+        n_unseen=n_outside(learned[f"min_{kind}"], learned[f"max_{kind}"]),
         stored_type=text(learned.narrowest) if integer else "NULL",
         n_overflow=n_outside(*INTEGER_LIMITS[learned.narrowest]) if integer else "NULL",
     )

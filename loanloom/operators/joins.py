@@ -1,11 +1,13 @@
-"""Left joins of a parent with its children and with its features."""
+"""Joins of a parent with its children and its features, and filters by another table's keys."""
 
 from collections.abc import Collection, Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from loanloom.functions.naming import require_distinct
-from loanloom.operators.columns import require_columns
+from loanloom.functions.sql_text import quoted
+from loanloom.operators.columns import keep_columns, require_columns
 from loanloom.operators.skew import fan_out_join
 
 # Suffixes for a name that both sides of a join use: left, then right.
@@ -51,3 +53,31 @@ def join_features(parent: DataFrame, features: Iterable[DataFrame], key: str) ->
         require_distinct([*parent.columns, *added], "attaching the features")
         parent = parent.join(table, key, "left")
     return parent
+
+
+def join_wide_features(parent: DataFrame, features: Iterable[DataFrame], key: str) -> DataFrame:
+    """``join_features`` for tables of many columns. The key comes first in the result.
+
+    Each join copies its row column by column, so every side travels as one struct, which is
+    copied as a block. Large feature tables need the parent shuffled by key anyway; when they are
+    small enough to broadcast, that shuffle spreads the wide rows' work.
+    """
+    sides = [parent, *features]
+    columns = [[column for column in side.columns if column != key] for side in sides]
+    require_distinct([key, *chain(*columns)], "attaching the features")
+    first, *others = (
+        side.selectExpr(quoted(key), f"struct({', '.join(map(quoted, own))}) AS _side{index}")
+        for index, (side, own) in enumerate(zip(sides, columns))
+    )
+    joined = join_features(first.repartition(quoted(key)), others, key)
+    return joined.selectExpr(quoted(key), *(f"_side{index}.*" for index in range(len(sides))))
+
+
+def with_keys(table: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key occurs in ``keys``, with the table's columns in their order."""
+    return keep_columns(table.join(keep_columns(keys, key), [*key], "left_semi"), table.columns)
+
+
+def without_keys(table: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key doesn't occur in ``keys``, with the table's columns in their order."""
+    return keep_columns(table.join(keep_columns(keys, key), [*key], "left_anti"), table.columns)

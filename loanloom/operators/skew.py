@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from loanloom.functions.sql_text import quoted
-from loanloom.operators.columns import keep_columns
 from loanloom.operators.frames import aggregate, local_table, union_all
 from loanloom.session import task_count
 
@@ -27,8 +26,9 @@ MIN_HOT_ROWS = 50_000
 HOT_KEYS_PER_TASK = 4
 # Cells of 1/16 of an average task still balance when several hash to the same task.
 CELLS_PER_TASK = 16
-# Output rows per task of a join that multiplies its input.
+# Output rows per task of a join that multiplies its input, until the tasks get too many.
 JOINED_ROWS_PER_TASK = 2_000_000
+MAX_JOIN_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -123,50 +123,50 @@ def _slices(counts: Sequence[int], cells: float) -> list[int]:
 def _join_on_grid(
     parent: DataFrame, children: Sequence[DataFrame], key: str, forecast: JoinForecast
 ) -> DataFrame:
-    spark = parent.sparkSession
-    columns = [*parent.columns, *(c for child in children for c in child.columns if c != key)]
-    sides, on = [parent, *children], [key]
+    """Side ``i`` travels as ``key{i}``, ``cell{i}`` and a struct ``row{i}``, copied as a block."""
+    spark, axes = parent.sparkSession, range(1 + len(children))
+    sides = [_packed(side, key, axis) for axis, side in enumerate([parent, *children])]
     if forecast.hot_keys:
-        layout = StructType().add("_hot", parent.schema[key].dataType)
-        grids = local_table(
-            spark,
-            [(hot, slices + [1] * (len(sides) - len(slices))) for hot, slices in forecast.hot_keys],
-            layout.add("_slices", ArrayType(IntegerType())),
-        )
-        sides = [_in_cells(side, key, grids, axis, len(sides)) for axis, side in enumerate(sides)]
-        on.append("_cell")
+        layout = StructType().add("hot_key", parent.schema[key].dataType)
+        grids = local_table(spark, forecast.hot_keys, layout.add("grid", ArrayType(IntegerType())))
+        sides = [_in_cells(side, grids, axis, axes) for axis, side in enumerate(sides)]
+    on = ["key", "cell"] if forecast.hot_keys else ["key"]
 
     joined = sides[0]
     if forecast.joined_rows > max(2 * forecast.input_rows, MIN_HOT_ROWS):
         # Spark sizes tasks by their input, which says little about a join that multiplies it.
         tasks = max(task_count(spark), math.ceil(forecast.joined_rows / JOINED_ROWS_PER_TASK))
-        joined = joined.repartition(tasks, *map(quoted, on))
+        joined = joined.repartition(min(tasks, MAX_JOIN_TASKS), *(f"{name}0" for name in on))
     equals = "<=>" if forecast.null_keys_meet else "="
-    for axis, child in enumerate(sides[1:], start=1):
-        twins = {column: f"_on{index}_{axis}" for index, column in enumerate(on)}
-        match = " AND ".join(f"{quoted(column)} {equals} {twin}" for column, twin in twins.items())
-        joined = joined.join(child.withColumnsRenamed(twins), F.expr(match), "left")
+    for axis in axes[1:]:
+        match = " AND ".join(f"{name}0 {equals} {name}{axis}" for name in on)
+        joined = joined.join(sides[axis], F.expr(match), "left")
         if forecast.hot_keys:
             # A child that was sliced has rows for the key; an empty slice is not a missing match.
-            joined = joined.where(f"{twins['_cell']} IS NOT NULL OR _slices{axis} = 1")
-    return keep_columns(joined, columns)
+            joined = joined.where(f"cell{axis} IS NOT NULL OR slices{axis} = 1")
+    return joined.selectExpr(*(f"row{axis}.*" for axis in axes))
+
+
+def _packed(side: DataFrame, key: str, axis: int) -> DataFrame:
+    columns = ", ".join(quoted(column) for column in side.columns if axis == 0 or column != key)
+    return side.selectExpr(f"{quoted(key)} AS key{axis}", f"struct({columns}) AS row{axis}")
 
 
-def _in_cells(table: DataFrame, key: str, grids: DataFrame, axis: int, axes: int) -> DataFrame:
-    """Each row once for every ``_cell`` of its key's grid that needs the row's slice.
+def _in_cells(side: DataFrame, grids: DataFrame, axis: int, axes: range) -> DataFrame:
+    """Each row once for every cell of its key's grid that needs the row's slice.
 
-    The slice is a hash of the row, so a task that is run again sends it to the same cells. The
-    grids are safe to broadcast: their number is bounded by the task count, not by the data.
+    A cell's number has one digit per side: its slice of that side. A row's own digit is a hash of
+    the row, so a task that is run again sends it to the same cells. The grids are safe to
+    broadcast, as their number is bounded by the task count and not by the data.
     """
-    columns = ", ".join(map(quoted, table.columns))
-    slices = [f"_slices{other}" for other in range(axes)]
-    stride = " * ".join(["1", *slices[:axis]])
-    copies = " * ".join([stride, *slices[axis + 1 :]])
-    own_slice = f"IF({slices[axis]} = 1, 0, pmod(xxhash64({columns}), {slices[axis]}))"
-    cell = f"_copy % ({stride}) + {stride} * ({own_slice} + {slices[axis]} * (_copy div ({stride})))"
+    slices = [f"slices{other}" for other in axes]
+    lower = f"({' * '.join(['1', *slices[:axis]])})"
+    copies = " * ".join([lower, *slices[axis + 1 :]])
+    digit = f"IF({slices[axis]} = 1, 0, pmod(xxhash64(row{axis}), {slices[axis]}))"
+    cell = f"copy % {lower} + {lower} * ({digit} + {slices[axis]} * (copy div {lower}))"
     return (
-        table.join(F.broadcast(grids), F.expr(f"{quoted(key)} <=> _hot"), "left")
-        .selectExpr("*", *(f"coalesce(_slices[{i}], 1) AS {s}" for i, s in enumerate(slices)))
-        .selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS _copy")
-        .selectExpr(*map(quoted, table.columns), f"{cell} AS _cell", *([] if axis else slices[1:]))
+        side.join(F.broadcast(grids), F.expr(f"key{axis} <=> hot_key"), "left")
+        .selectExpr("*", *(f"coalesce(get(grid, {i}), 1) AS {slices[i]}" for i in axes))
+        .selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
+        .selectExpr(*side.columns, f"{cell} AS cell{axis}", *(slices[1:] if axis == 0 else ()))
     )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.sql_text import record, text
 from loanloom.jobs import job
-from loanloom.operators.aggregates import group_size
 from loanloom.operators.frames import aggregate, summary_rows, union_all, union_named
 from loanloom.operators.integrity import audit_fit, audit_links, total
 from loanloom.operators.sampling import head_fraction
-from loanloom.operators.skew import lookup_join, rows_per_key
+from loanloom.operators.skew import rows_per_key
+from loanloom.plans.history import months_per_credit
 from loanloom.plans.loading import PROTOTYPE_FRACTION
 from loanloom.plans.summaries import OUTCOME_COUNTS
 from loanloom.session import for_each
@@ -79,10 +79,8 @@ def history_route_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
 def history_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Shows which combinations of history the applicants have, and the default rate of each."""
     tables = read_tables(spark, input_dir)
-    months = group_size(tables["bureau_balance"], CREDIT, "n_months")
-    credits = lookup_join(tables["bureau"].select(APPLICANT, CREDIT), months, CREDIT)
     histories = {name: tables[name] for name in HISTORIES}
-    histories["bureau_balance"] = credits.where("n_months > 0")
+    histories["bureau_balance"] = months_per_credit(tables).where("n_months > 0")
     flags = {f"has_{name}": f"coalesce({name} > 0, false)" for name in HISTORIES}
     flagged = (
         tables[TRAINING_APPLICANTS]

@@ -18,8 +18,8 @@ def _indicator_cells(table: str, ids: str, stems: dict[str, str]) -> str:
 
 
 def _code(column: str) -> str:
-    order = f"ORDER BY {column} IS NULL, first_{column}"
-    return f"CASE WHEN {column} IS NULL THEN -1 ELSE dense_rank() OVER ({order}) - 1 END AS {column}"
+    rank = f"dense_rank() OVER (ORDER BY {column} IS NULL, first_{column})"
+    return f"CASE WHEN {column} IS NULL THEN -1 ELSE {rank} - 1 END AS {column}"
 
 
 def _first_position(column: str) -> str:

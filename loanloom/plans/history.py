@@ -5,11 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs import job
-from loanloom.operators.aggregates import group_mean
+from loanloom.operators.aggregates import group_mean, group_size
 from loanloom.operators.columns import prefix_columns
 from loanloom.operators.features import Feature, FeatureTable
 from loanloom.operators.joins import join_features
 from loanloom.operators.rollups import Rollup, mean_of_means
+from loanloom.operators.skew import lookup_join
 from loanloom.operators.vocabulary import Categories
 from loanloom.session import together
 from loanloom.sources.store import Store
@@ -90,6 +91,12 @@ def features_table(history: str) -> str:
     return f"{history}_features"
 
 
+def months_per_credit(tables: Tables) -> DataFrame:
+    """Each bureau row's two ids and ``n_months``, its number of monthly rows; null for none."""
+    months = group_size(tables["bureau_balance"], CREDIT, "n_months")
+    return lookup_join(tables["bureau"].select(APPLICANT, CREDIT), months, CREDIT)
+
+
 def roll_up_bureau(
     bureau: DataFrame, per_credit: Callable[[], FeatureTable], categories: Categories | None = None
 ) -> FeatureTable:

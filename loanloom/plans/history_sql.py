@@ -11,7 +11,11 @@ from loanloom.sources.tables_sql import (
     union,
 )
 
-BUREAU_STEMS = {"credit_active": "cr_act__", "credit_currency": "cr_ccy__", "credit_type": "cr_typ__"}
+BUREAU_STEMS = {
+    "credit_active": "cr_act__",
+    "credit_currency": "cr_ccy__",
+    "credit_type": "cr_typ__",
+}
 _LOAN_NAMES = {
     "previous_application": ("avg_prev_app_", {c: f"{c}_" for c in TEXT["previous_application"]}),
     "pos_cash": ("avg_pos_cash_", {"name_contract_status": "pos_cash_name_contract_status__"}),
@@ -43,7 +47,8 @@ def _of_applicants(rollup: str) -> str:
 
 
 def credit_rollup(months: str) -> str:
-    count = f"SELECT sk_id_bureau, 'bureau_bal_count', count(months_balance) FROM {months} GROUP BY 1"
+    count = f"""SELECT sk_id_bureau, 'bureau_bal_count', count(months_balance)
+        FROM {months} GROUP BY 1"""
     shares = indicators(months, "sk_id_bureau", {"status": "bureau_bal_status__"})
     return _means([*shares, count], "sk_id_bureau", "avg_bureau_bal_")
 
@@ -54,8 +59,9 @@ def bureau_rollup(bureau: str, months: str) -> str:
         *indicators(bureau, "sk_id_curr", BUREAU_STEMS),
         f"""SELECT sk_id_curr, feature, value
             FROM {bureau} JOIN ({credit_rollup(months)}) USING (sk_id_bureau)""",
-        f"""SELECT sk_id_curr, unnest((SELECT list(DISTINCT feature) FROM ({credit_rollup(months)}))),
-                   NULL FROM {bureau}""",
+        f"""SELECT sk_id_curr,
+                   unnest((SELECT list(DISTINCT feature) FROM ({credit_rollup(months)}))), NULL
+            FROM {bureau}""",
         f"SELECT sk_id_curr, 'avg_bureau_bal_bureau_bal_count', NULL FROM {bureau}",
         f"SELECT sk_id_curr, 'count_bureau_per_curr', count(*) FROM {bureau} GROUP BY 1",
     ]

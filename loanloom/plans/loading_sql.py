@@ -24,7 +24,8 @@ def fits(field: str, kind: str) -> str:
     return {
         "BIGINT": f"""(regexp_full_match({field}, '[+-]?[0-9]+')
                        AND try_cast({field} AS BIGINT) IS NOT NULL)""",
-        "DOUBLE": f"regexp_full_match({field}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')",
+        "DOUBLE": f"""regexp_full_match({field},
+                      '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')""",
         "BOOLEAN": f"lower({field}) IN ('true', 'false')",
         "VARCHAR": "true",
     }[kind]
@@ -32,11 +33,12 @@ def fits(field: str, kind: str) -> str:
 
 def inferred_type(field: str) -> str:
     """An aggregate over a column's fields."""
+    is_value = f"{field} NOT IN {MISSING}"
     cases = " ".join(
-        f"WHEN bool_and({fits(field, kind)}) FILTER ({field} NOT IN {MISSING}) THEN '{kind.lower()}'"
+        f"WHEN bool_and({fits(field, kind)}) FILTER ({is_value}) THEN '{kind.lower()}'"
         for kind in ("BIGINT", "DOUBLE", "BOOLEAN")
     )
-    return f"CASE {cases} WHEN bool_or({field} NOT IN {MISSING}) THEN 'string' ELSE 'double' END"
+    return f"CASE {cases} WHEN bool_or({is_value}) THEN 'string' ELSE 'double' END"
 
 
 def _fields(line: str) -> str:

@@ -28,7 +28,7 @@ from loanloom.operators.compaction import compact, learn_widths, narrow
 from loanloom.operators.encoding import apply_codes
 from loanloom.operators.features import Feature, FeatureTable, unpack
 from loanloom.operators.frames import local_table, materialized
-from loanloom.operators.joins import join_features
+from loanloom.operators.joins import join_features, join_wide_features, with_keys
 from loanloom.operators.profiling import table_shapes
 from loanloom.operators.sampling import head_fraction
 from loanloom.operators.vocabulary import learn_codes
@@ -57,7 +57,7 @@ OWN_SOURCE = "application"
 # The share of each table that a trial run reads.
 TRIAL_FRACTION = 0.001
 
-_FEATURE_LIST_SCHEMA = "position int, feature string, column_name string, kind string, source string"
+_FEATURES_SCHEMA = "position int, feature string, column_name string, kind string, source string"
 
 
 def own_features(applicants: DataFrame) -> list[Feature]:
@@ -82,9 +82,7 @@ def encode_applicants(
 def attach_histories(own: FeatureTable, histories: Mapping[str, FeatureTable]) -> FeatureTable:
     """Joins the rollups on. An applicant without history has nulls there, counts included."""
     rollups = [rollup.from_source(name) for name, rollup in histories.items()]
-    # Large rollups need this shuffle anyway. With small ones it spreads the wide rows' work.
-    applicants = own.rows.repartition(APPLICANT)
-    rows = join_features(applicants, (rollup.wide(APPLICANT) for rollup in rollups), APPLICANT)
+    rows = join_wide_features(own.rows, (rollup.wide(APPLICANT) for rollup in rollups), APPLICANT)
     return FeatureTable(rows, [f for table in (own, *rollups) for f in table.features])
 
 
@@ -108,7 +106,9 @@ def labelled_matrix(tables: Tables, with_codes: bool = True) -> FeatureTable:
     return attach_histories(own, histories)
 
 
-def store_rollups(store: Store, tables: Tables, stamps: Mapping[str, str]) -> dict[str, FeatureTable]:
+def store_rollups(
+    store: Store, tables: Tables, stamps: Mapping[str, str]
+) -> dict[str, FeatureTable]:
     """Stores the rollups side by side, reusing any that was finished from the same input."""
 
     def build(history: str) -> FeatureTable:
@@ -146,7 +146,7 @@ def store_feature_recipe(store: Store, tables: Tables, stamps: Mapping[str, str]
 
 def store_feature_list(store: Store, features: Iterable[Feature]) -> None:
     rows = [(position, *astuple(feature)) for position, feature in enumerate(features)]
-    store.write("features", local_table(store.spark, rows, _FEATURE_LIST_SCHEMA))
+    store.write("features", local_table(store.spark, rows, _FEATURES_SCHEMA))
 
 
 def read_feature_list(store: Store) -> list[Feature]:
@@ -201,9 +201,8 @@ class FeatureRecipe:
         their ids and the large rollups are scanned but not shuffled.
         """
         own = [feature for feature in self.features if feature.source == OWN_SOURCE]
-        ids = applicants.select(APPLICANT)
         histories = {
-            name: rollup.with_rows(rollup.rows.join(ids, APPLICANT, "left_semi"))
+            name: rollup.with_rows(with_keys(rollup.rows, applicants, APPLICANT))
             for name, rollup in self._histories.items()
         }
         joined = attach_histories(encode_applicants(applicants, own, self._codes), histories)

@@ -7,8 +7,8 @@ from pyspark.sql.types import StructField
 
 from loanloom.functions.missing import is_floating, is_integer
 from loanloom.functions.precision import narrowed
-from loanloom.functions.sql_text import quoted
 from loanloom.jobs import job
+from loanloom.operators.columns import cast_columns
 from loanloom.operators.compaction import compact, narrow, rounding_errors
 from loanloom.operators.frames import local_table, union_named
 from loanloom.operators.profiling import column_ranges
@@ -93,9 +93,7 @@ def compact_table(
     with Store(spark, output_dir) as store:
         stored = store.write(table, compact(original, skip=[POSITION]))
         store.note(stored_types=dict(stored.dtypes))
-    return stored.selectExpr(
-        *(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in original.dtypes)
-    )
+    return cast_columns(stored, dict(original.dtypes))
 
 
 @job

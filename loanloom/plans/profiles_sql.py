@@ -23,7 +23,9 @@ def _gaps(table: str, column: str, kind: str) -> str:
 
 
 _REAL_COLUMNS = union(
-    _gaps(table, column, kind) for table in TABLES for column, kind in exported_fields(table).items()
+    _gaps(table, column, kind)
+    for table in TABLES
+    for column, kind in exported_fields(table).items()
 )
 
 TABLE_SHAPES = union(

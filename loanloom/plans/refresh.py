@@ -3,6 +3,9 @@
 Each job first stores its base tables if the output folder lacks them. The deliveries are then
 applied in one commit, together with the list of applied files and the quarantine. So a stop
 leaves the earlier state readable, a rerun finishes the update, and no file counts twice.
+
+Every set of changes is written before it meets a large table. Spark then knows its size and
+broadcasts it if it is small, so that the large table is scanned but not shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.sql_text import quoted
 from loanloom.jobs import job
-from loanloom.operators.columns import keep_columns, nan_to_null
+from loanloom.operators.aggregates import last_per_key
+from loanloom.operators.columns import cast_columns, keep_columns, nan_to_null
 from loanloom.operators.features import Feature, FeatureTable
-from loanloom.operators.frames import aggregate, materialized, union_all
+from loanloom.operators.frames import materialized, union_all
+from loanloom.operators.joins import with_keys, without_keys
 from loanloom.plans.history import ROLLUPS, features_table, roll_up_bureau
 from loanloom.plans.matrix import (
     OWN_SOURCE,
@@ -29,12 +34,14 @@ from loanloom.sources.deliveries import (
     PAYMENT_FEED,
     RECORD_ORDER,
     load_new_files,
+    unapplied_files,
 )
 from loanloom.sources.store import Store
 from loanloom.sources.tables import (
     APPLICANT,
     APPLICANT_HISTORIES,
     CREDIT,
+    LOAN_TABLES,
     POSITION,
     read_table,
     read_tables,
@@ -43,69 +50,27 @@ from loanloom.sources.tables import (
 
 PAYMENT_FEATURES = features_table("installments")
 CREDIT_FEATURES = features_table("bureau")
-
-
-def latest_reports(reports: DataFrame) -> DataFrame:
-    """The last report of each credit. Tasks pick their own last one before the shuffle."""
-    others = ", ".join(quoted(column) for column in reports.columns if column != CREDIT)
-    last = f"max_by(struct({others}), struct({', '.join(RECORD_ORDER)})) AS report"
-    latest = aggregate(reports, [CREDIT], last).select(CREDIT, "report.*")
-    return keep_columns(latest, reports.columns)
-
-
-def merge_credit_reports(store: Store, reports: DataFrame) -> None:
-    """Lets each credit's last report replace its rows in the stored ``bureau`` table.
-
-    Stored rows remember which record they came from, so a file that is applied late cannot
-    displace a report that was received after it.
-    """
-    stored = store.read("bureau")
-    concerned = stored.join(reports.select(CREDIT), CREDIT, "left_semi")
-    rivals = concerned.where("file_id IS NOT NULL").unionByName(reports, allowMissingColumns=True)
-    winners = latest_reports(keep_columns(rivals, stored.columns))
-    winners = winners.join(reports.select("file_id"), "file_id", "left_semi")
-    changes = store.upsert("bureau", winners, [CREDIT]).select(CREDIT)
-    replaced = stored.select(CREDIT).join(changes, CREDIT, "left_semi").distinct()
-    n_changed, n_replaced = together(store.spark, changes.count, replaced.count)
-    store.note(credits_added=n_changed - n_replaced, credits_replaced=n_replaced)
+# The last report of every credit that was ever delivered, which overrides the exported rows.
+CREDIT_CORRECTIONS = "bureau_corrections"
 
 
 @job
 def bureau_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merges delivered credit reports into the stored bureau table; the last one received wins."""
-    bureau, deliveries = read_tables(spark, input_dir, ["bureau", DELIVERIES]).values()
+    deliveries = read_table(spark, input_dir, DELIVERIES)
     store = Store(spark, output_dir)
     if "bureau" not in store:
-        received_at = deliveries.schema["received_at"].dataType.simpleString()
-        target = nan_to_null(_as_delivered(bureau)).selectExpr(
-            "*",
-            f"CAST(NULL AS {received_at}) AS received_at",
-            "bigint(NULL) AS file_id",
-            "bigint(NULL) AS record_no",
-        )
+        # Delivered values may not fit a table that was narrowed, so it takes the feed's types.
+        bureau = cast_columns(read_table(spark, input_dir, "bureau"), CREDIT_FEED.fields)
+        order_types = (deliveries.schema["received_at"].dataType.simpleString(), "bigint", "bigint")
+        no_record = (f"CAST(NULL AS {kind}) AS {c}" for c, kind in zip(RECORD_ORDER, order_types))
         with store:
-            store.write("bureau", target)
+            store.write("bureau", nan_to_null(bureau).selectExpr("*", *no_record))
     with store:
         merge_credit_reports(store, load_new_files(store, deliveries, CREDIT_FEED))
     return store.read("bureau").drop("received_at", "record_no")
 
 
-def _as_delivered(table: DataFrame) -> DataFrame:
-    """Widens a table that was narrowed, since delivered values may not fit its types."""
-    types = {**CREDIT_FEED.fields, **PAYMENT_FEED.fields}
-    return table.selectExpr(
-        *(f"CAST({c} AS {types[c]}) AS {c}" if c in types else quoted(c) for c in table.columns)
-    )
-
-
-def add_payments(store: Store, deliveries: DataFrame) -> DataFrame:
-    """Adds new payment files to the stored totals, and returns the applicants that changed."""
-    stored = store.read(PAYMENT_FEATURES)
-    payments = load_new_files(store, deliveries, PAYMENT_FEED).select(*PAYMENT_FEED.fields)
-    updated = ROLLUPS["installments"].extend(stored, payments)
-    return store.upsert(PAYMENT_FEATURES, updated.rows, [APPLICANT]).select(APPLICANT)
-
-
 @job
 def installment_features_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -113,89 +78,120 @@ def installment_features_refresh(
     """Updates the stored payment features from deliveries, without reading old payments again."""
     store = Store(spark, output_dir)
     if PAYMENT_FEATURES not in store:
-        payments = _as_delivered(read_table(spark, input_dir, "installments"))
+        payments = read_table(spark, input_dir, "installments")
+        features = ROLLUPS["installments"].apply(payments, keep_totals=True)
         with store:
-            features = ROLLUPS["installments"].apply(payments, keep_totals=True)
             store.write_features(PAYMENT_FEATURES, features)
     with store:
         add_payments(store, read_table(spark, input_dir, DELIVERIES))
     return store.read_features(PAYMENT_FEATURES).wide(APPLICANT)
 
 
-def correct_credits(store: Store, bureau: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Applies new credit files to the stored bureau features; returns the applicants concerned.
+@job
+def training_matrix_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Brings a stored training matrix up to date with delivered credit reports and payments.
 
-    A report replaces rows, so totals cannot simply be added. Instead, everyone who ever held a
-    newly reported credit is rolled up again; all others keep their stored features.
+    If the exported tables have changed since the matrix was stored, it is built from them again
+    and all deliveries are applied anew. Returns one row per applicant and feature.
     """
-    reported = load_new_files(store, deliveries, CREDIT_FEED).select(CREDIT)
-    exported = bureau.drop(POSITION)
-    delivered = keep_columns(
-        store.read(CREDIT_FEED.records_table), [*exported.columns, *RECORD_ORDER]
-    )
-    holders = (
-        union_all(table.select(CREDIT, APPLICANT) for table in (exported, delivered))
-        .join(reported, CREDIT, "left_semi")
-        .select(APPLICANT)
-    )
-    corrections, concerned = together(
-        store.spark,
-        lambda: store.write("bureau_corrections", latest_reports(delivered).drop(*RECORD_ORDER)),
-        lambda: store.write("bureau_changed_applicants", holders.dropna().distinct()),
-    )
-    credits = exported.join(corrections, CREDIT, "left_anti").unionByName(corrections)
-    theirs = credits.join(concerned, APPLICANT, "left_semi")
-    redone = roll_up_bureau(
-        keep_columns(theirs, exported.columns),
-        lambda: store.read_features(features_table("bureau_balance")),
-        ROLLUPS["bureau"].learn(credits),
+    tables = read_tables(spark, input_dir, [*LOAN_TABLES, DELIVERIES])
+    deliveries, stamps = tables.pop(DELIVERIES), table_stamps(spark, input_dir)
+    store = Store(spark, output_dir)
+    if "matrix" not in store or store.report.get("inputs") != stamps:
+        with store:
+            store_training_run(store, tables, stamps)
+
+    updates = (
+        (CREDIT_FEED, lambda: correct_credits(store, tables["bureau"], deliveries)),
+        (PAYMENT_FEED, lambda: add_payments(store, deliveries)),
     )
-    # Someone who lost their last credit gets a row of nulls, which reads as having no history.
-    changes = redone.with_rows(concerned.join(redone.rows, APPLICANT, "left"))
-    _merge_features(store, CREDIT_FEATURES, changes)
-    return concerned
+    due = [step for feed, step in updates if not unapplied_files(store, deliveries, feed).isEmpty()]
+    if due:
+        with store:
+            update_matrix(store, union_all(together(spark, *due)))
+    return stored_matrix_cells(store)
 
 
-def _merge_features(store: Store, name: str, changes: FeatureTable) -> None:
-    """Upserts changed applicants. Only if a credit category came or went is the table rewritten."""
-    stored = store.read_features(name)
-    if stored.columns == changes.columns:
-        store.upsert(name, changes.wide(APPLICANT), [APPLICANT])
-        return
-    changed = materialized(changes.wide(APPLICANT), name)
-    others = _with_features(stored, changes.features).join(changed, APPLICANT, "left_anti")
-    store.write_features(name, changes.with_rows(others.unionByName(changed)))
+def winning_reports(reports: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Those reports that are the last of their credit, even against earlier winners.
 
+    A file that is applied late therefore cannot displace a report that was received after it.
+    """
+    rivals = with_keys(keep_columns(earlier, reports.columns), reports, CREDIT)
+    contest = reports.selectExpr("*", "true AS _new").union(rivals.selectExpr("*", "false"))
+    return last_per_key(contest, CREDIT, RECORD_ORDER).where("_new").drop("_new")
 
-def _with_features(stored: FeatureTable, features: Sequence[Feature]) -> DataFrame:
-    """Stored rows under a new feature list: a new category's share is 0 for all who have credits."""
-    rollup, held = ROLLUPS["bureau"], set(stored.columns)
-    new_share = f"IF({rollup.prefix}{rollup.count_name} IS NULL, NULL, double(0))"
-    values = (
-        f"{quoted(f.column) if f.column in held else new_share} AS {quoted(f.column)}"
-        for f in features
+
+def merge_credit_reports(store: Store, reports: DataFrame) -> None:
+    """Lets each credit's last report replace its rows in the stored ``bureau`` table."""
+    stored = store.read("bureau")
+    reports = keep_columns(reports.selectExpr("*", f"bigint(NULL) AS {POSITION}"), stored.columns)
+    winners = winning_reports(reports, stored.where("file_id IS NOT NULL"))
+    changes = store.upsert("bureau", winners, [CREDIT])
+    replaced = with_keys(stored.select(CREDIT), changes, CREDIT).distinct()
+    n_changed, n_replaced = together(store.spark, changes.count, replaced.count)
+    store.note(credits_added=n_changed - n_replaced, credits_replaced=n_replaced)
+
+
+def add_payments(store: Store, deliveries: DataFrame) -> DataFrame:
+    """Adds new payment files to the stored totals, and returns the applicants concerned."""
+    payments = load_new_files(store, deliveries, PAYMENT_FEED).select(*PAYMENT_FEED.fields)
+    updated = ROLLUPS["installments"].extend(store.read(PAYMENT_FEATURES), payments)
+    return store.upsert(PAYMENT_FEATURES, updated.rows, [APPLICANT]).select(APPLICANT)
+
+
+def correct_credits(store: Store, bureau: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Applies new credit files to the stored bureau features; returns the applicants concerned.
+
+    A report replaces rows, so totals cannot simply be added. Instead the old and new holders of
+    the reported credits are rolled up again, and all others keep their stored features.
+    """
+    exported = bureau.drop(POSITION)
+    reports = load_new_files(store, deliveries, CREDIT_FEED)
+    reports = keep_columns(reports, [*exported.columns, *RECORD_ORDER])
+    earlier = store.read(CREDIT_CORRECTIONS) if CREDIT_CORRECTIONS in store else reports.limit(0)
+    winners = store.upsert(CREDIT_CORRECTIONS, winning_reports(reports, earlier), [CREDIT])
+    corrections = store.read(CREDIT_CORRECTIONS).drop(*RECORD_ORDER)
+    credits = without_keys(exported, corrections, CREDIT).unionByName(corrections)
+
+    def credits_of_holders() -> tuple[DataFrame, DataFrame]:
+        links = union_all(table.select(CREDIT, APPLICANT) for table in (exported, earlier, winners))
+        found = with_keys(links, winners, CREDIT).select(APPLICANT).dropna().distinct()
+        found = materialized(found, "holders")
+        return found, materialized(with_keys(credits, found, APPLICANT), "credits")
+
+    (holders, theirs), categories = together(
+        store.spark, credits_of_holders, lambda: ROLLUPS["bureau"].learn(credits)
     )
-    return stored.rows.selectExpr(APPLICANT, *values)
+    monthly = store.read_features(features_table("bureau_balance"))
+    monthly = monthly.with_rows(with_keys(monthly.rows, theirs, CREDIT))
+    redone = roll_up_bureau(theirs, lambda: monthly, categories)
+    # Someone who lost their last credit gets a row of nulls, which reads as having no history.
+    changes = redone.with_rows(holders.join(redone.rows, APPLICANT, "left"))
+    _merge_features(store, CREDIT_FEATURES, changes, holders)
+    return holders
 
 
-def update_matrix(store: Store, changed: DataFrame) -> None:
-    """Gives the changed applicants' matrix rows the current credit and payment features."""
-    matrix = store.read_features("matrix")
+def update_matrix(store: Store, applicants: DataFrame) -> None:
+    """Gives these applicants' matrix rows the current credit and payment features."""
 
-    def of_changed(table: FeatureTable) -> FeatureTable:
-        return table.with_rows(table.wide(APPLICANT).join(changed, APPLICANT, "left_semi"))
+    def theirs(table: FeatureTable) -> FeatureTable:
+        return table.with_rows(with_keys(table.wide(APPLICANT), applicants, APPLICANT))
 
+    matrix = store.read_features("matrix")
     rollups = {
-        name: of_changed(store.read_features(features_table(name)))
+        name: theirs(store.read_features(features_table(name)))
         for name in (CREDIT_FEED.name, PAYMENT_FEED.name)
     }
     kept = FeatureTable(matrix.rows, [f for f in matrix.features if f.source not in rollups])
-    rows = attach_histories(of_changed(kept), rollups)
+    joined = attach_histories(theirs(kept), rollups)
     sources = [OWN_SOURCE, *APPLICANT_HISTORIES]
-    features = sorted(rows.features, key=lambda feature: sources.index(feature.source))
+    features = sorted(joined.features, key=lambda feature: sources.index(feature.source))
     together(
         store.spark,
-        lambda: _merge_features(store, "matrix", FeatureTable(rows.rows, features)),
+        lambda: _merge_features(store, "matrix", FeatureTable(joined.rows, features), applicants),
         lambda: store_feature_list(store, features),
     )
     shapes = store.report["shapes"]
@@ -206,27 +202,22 @@ def update_matrix(store: Store, changed: DataFrame) -> None:
     )
 
 
-@job
-def training_matrix_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Brings a stored training matrix up to date with delivered credit reports and payments.
+def _merge_features(store: Store, name: str, changes: FeatureTable, applicants: DataFrame) -> None:
+    """Upserts the applicants' rows. The table is rewritten only if a category came or went."""
+    stored = store.read_features(name)
+    if stored.columns == changes.columns:
+        store.upsert(name, changes.wide(APPLICANT), [APPLICANT])
+    else:
+        others = without_keys(_with_features(stored, changes.features), applicants, APPLICANT)
+        store.write_features(name, changes.with_rows(others.unionByName(changes.wide(APPLICANT))))
 
-    If the exported tables have changed since the matrix was stored, it is built from them again
-    and all deliveries are applied anew. Returns one row per applicant and feature.
-    """
-    tables = read_tables(spark, input_dir)
-    deliveries = read_table(spark, input_dir, DELIVERIES)
-    stamps = table_stamps(spark, input_dir)
-    store = Store(spark, output_dir)
-    if "matrix" not in store or store.report.get("inputs") != stamps:
-        with store:
-            store_training_run(store, tables, stamps)
-    with store:
-        changed = together(
-            spark,
-            lambda: correct_credits(store, tables["bureau"], deliveries),
-            lambda: add_payments(store, deliveries),
-        )
-        update_matrix(store, union_all(changed))
-    return stored_matrix_cells(store)
+
+def _with_features(stored: FeatureTable, features: Sequence[Feature]) -> DataFrame:
+    """Stored rows under a new feature list: a new category's share is 0 for all with credits."""
+    rollup, held = ROLLUPS["bureau"], set(stored.columns)
+    new_share = f"IF({rollup.prefix}{rollup.count_name} IS NULL, NULL, double(0))"
+    values = (
+        f"{quoted(f.column) if f.column in held else new_share} AS {quoted(f.column)}"
+        for f in features
+    )
+    return stored.rows.selectExpr(APPLICANT, *values)

@@ -16,7 +16,7 @@ MERGED_BUREAU = f"""
     SELECT * FROM {without_nan("bureau")} ANTI JOIN winners USING (sk_id_bureau)
     UNION ALL BY NAME SELECT * FROM winners"""
 
-REFRESHED_INSTALLMENT_FEATURES = payment_features(_ALL_PAYMENTS)
+REFRESHED_PAYMENT_FEATURES = payment_features(_ALL_PAYMENTS)
 
 REFRESHED_TRAINING_MATRIX = matrix(
     lambda name: {"bureau": f"({MERGED_BUREAU})", "installments": _ALL_PAYMENTS}.get(name, name)

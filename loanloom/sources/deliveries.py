@@ -1,4 +1,4 @@
-"""Delivered CSV files, held one per row with ``file_id``, ``feed``, ``received_at`` and ``content``.
+"""Delivered CSV files, one per row with ``file_id``, ``feed``, ``received_at`` and ``content``.
 
 Rows with the same ``file_id`` are copies of one file, which is read once.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions import csv_text
 from loanloom.functions.sql_text import quoted, text
 from loanloom.operators.inference import infer_types
+from loanloom.operators.joins import without_keys
 from loanloom.session import together
 from loanloom.sources.store import Store
 
@@ -147,15 +148,20 @@ def load_records(store: Store, files: DataFrame, feed: Feed) -> DataFrame:
     return store.append_routed(parse_records(files, feed), route, tables)[feed.records_table]
 
 
+def unapplied_files(store: Store, deliveries: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that deliver a file of this feed which the store has not yet applied."""
+    if feed.applied_files_table not in store:
+        return feed.files(deliveries)
+    return without_keys(feed.files(deliveries), store.read(feed.applied_files_table), "file_id")
+
+
 def load_new_files(store: Store, deliveries: DataFrame, feed: Feed) -> DataFrame:
     """Loads the files that the store has not yet applied, and returns their sound records.
 
     The files are marked as applied in the same commit as whatever the caller does with the
     records, so a stop can neither lose a file nor count it twice.
     """
-    files = feed.files(deliveries)
-    if feed.applied_files_table in store:
-        files = files.join(store.read(feed.applied_files_table), "file_id", "left_anti")
+    files = unapplied_files(store, deliveries, feed)
     applied = each_file_once(files.select("file_id", "received_at"))
     records, _ = together(
         store.spark,

@@ -25,6 +25,7 @@ from loanloom.errors import MissingInputError, StoreError
 from loanloom.operators.columns import keep_columns
 from loanloom.operators.features import Feature, FeatureTable
 from loanloom.operators.frames import union_all
+from loanloom.operators.joins import without_keys
 from loanloom.session import new_work_folder
 from loanloom.sources.files import Folder
 
@@ -82,8 +83,7 @@ class Store:
         if not entry.key:
             return self._scan(entry.schema, entry.parts)
         base, *changes = (self._scan(entry.schema, [part]) for part in entry.parts)
-        changed_keys = self._scan(entry.schema, entry.parts[1:]).select(*entry.key)
-        unchanged = keep_columns(base.join(changed_keys, [*entry.key], "left_anti"), base.columns)
+        unchanged = without_keys(base, self._scan(entry.schema, entry.parts[1:]), *entry.key)
         return unchanged.unionByName(_newest_rows(changes, entry.key))
 
     def read_features(self, name: str) -> FeatureTable:
@@ -154,7 +154,8 @@ class Store:
         """
         if name not in self:
             return self.write(name, rows)
-        entry, part = self._tables[name], self._write_part(name, rows)
+        entry = self._entry_to_extend(name, rows.schema)
+        part = self._write_part(name, rows)
         self._tables[name] = replace(entry, parts=[*entry.parts, part], key=key)
         if len(entry.parts) > MAX_CHANGE_PARTS:
             whole = self._write_part(name, self.read(name))
@@ -177,7 +178,7 @@ class Store:
         tables = {name: asdict(entry) for name, entry in sorted(self._tables.items())}
         state = {"version": version, "report": self.report, "tables": tables}
         if not self.folder.create_json(f"_commits/{version:08d}.json", state):
-            raise StoreError(f"another job has written to {self.root} meanwhile; run this one again")
+            raise StoreError(f"another job has written to {self.root} meanwhile; run again")
         self.version = version
 
     def _entry(self, name: str) -> _Entry:
@@ -185,19 +186,29 @@ class Store:
             raise MissingInputError(f"{self.root} holds no table {name}")
         return self._tables[name]
 
+    def _entry_to_extend(self, name: str, schema: StructType) -> _Entry:
+        entry = self._tables.get(name, _Entry(schema.json(), []))
+        stored, given = _parse_schema(entry.schema).simpleString(), schema.simpleString()
+        if stored != given:
+            raise StoreError(f"the table {name} in {self.root} holds {stored}, not {given}")
+        return entry
+
     def _write_part(self, name: str, rows: DataFrame) -> str:
         part = _new_part(name)
         rows.write.parquet(self.folder.path(part))
         return part
 
     def _add_parts(self, name: str, schema: StructType, parts: Sequence[str]) -> DataFrame:
-        entry = self._tables.get(name, _Entry(schema.json(), []))
+        entry = self._entry_to_extend(name, schema)
         self._tables[name] = replace(entry, parts=[*entry.parts, *parts])
         return self._scan(entry.schema, parts)
 
     def _scan(self, schema: str, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
-        return reader.parquet(*map(self.folder.path, parts))
+        return self.spark.read.schema(_parse_schema(schema)).parquet(*map(self.folder.path, parts))
+
+
+def _parse_schema(schema: str) -> StructType:
+    return StructType.fromJson(json.loads(schema))
 
 
 def _new_part(name: str) -> str:

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.operators.columns import require_columns
+from loanloom.operators.columns import cast_columns, require_columns
 from loanloom.session import for_each
 from loanloom.sources.files import Folder
 from loanloom.sources.store import Store
@@ -56,13 +56,18 @@ Tables = dict[str, DataFrame]
 
 
 def checked(name: str, table: DataFrame) -> DataFrame:
-    """The table with its required columns spelt in lower case; an error if one is absent."""
+    """The table as the jobs expect it, or an error if a required column is absent.
+
+    Required columns may come in any case and get their lower-case names. Narrowed ids become
+    bigint again, so that all tables, and rows that arrive later, agree on their type.
+    """
     required = REQUIRED_COLUMNS.get(name, ())
     columns = [c.lower() if c.lower() in required else c for c in table.columns]
     if columns != table.columns:
         table = table.toDF(*columns)
     require_columns(table, required, f"the table {name}")
-    return table
+    narrow = [c for c, kind in table.dtypes if c in IDS and kind in ("tinyint", "smallint", "int")]
+    return cast_columns(table, dict.fromkeys(narrow, "bigint")) if narrow else table
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

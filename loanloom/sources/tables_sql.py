@@ -109,7 +109,8 @@ def rounded(value: str, precision: str) -> str:
     """A double rounded to a precision class, by whole steps of its binade with ties to even."""
     step = f"pow(2, floor(log2(greatest(abs({value}), pow(2, -14)))) - 10)"
     below = f"floor({value} / {step})"
-    up = f"CASE sign({value} / {step} - {below} - 0.5) WHEN 0 THEN abs({below} % 2) WHEN 1 THEN 1 END"
+    up = f"""CASE sign({value} / {step} - {below} - 0.5)
+        WHEN 0 THEN abs({below} % 2) WHEN 1 THEN 1 END"""
     return f"""CASE {precision} WHEN 'half' THEN ({below} + coalesce({up}, 0)) * {step}
         WHEN 'single' THEN {value}::FLOAT::DOUBLE ELSE {value} END"""
 

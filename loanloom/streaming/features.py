@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.functions.sql_text import text_array
 from loanloom.jobs import job
 from loanloom.operators.aggregates import per_key
+from loanloom.operators.features import FeatureTable
 from loanloom.operators.frames import aggregate, materialized
+from loanloom.operators.joins import with_keys
 from loanloom.operators.skew import lookup_join
 from loanloom.operators.vocabulary import learn_categories
 from loanloom.plans.history import ROLLUPS, features_table
 from loanloom.plans.matrix import ensure_feature_recipe
-from loanloom.operators.features import FeatureTable
 from loanloom.session import together
 from loanloom.sources.store import Store
 from loanloom.sources.tables import APPLICANT, CREDIT, NEW_APPLICANTS, read_table
@@ -39,7 +40,8 @@ def stream_installment_features(
     def upsert(store: Store, changed: DataFrame) -> None:
         store.upsert(name, changed, [APPLICANT])
 
-    return run_into_store(name, features.rows, "update", upsert, output_dir, poll_seconds).read(name)
+    store = run_into_store(name, features.rows, "update", upsert, output_dir, poll_seconds)
+    return store.read(name)
 
 
 @job
@@ -65,8 +67,10 @@ def stream_bureau_status_features(
         changed = store.upsert("status_counts", batch, _STATUS_KEY)
 
         def update_holders() -> None:
-            holders = links.join(changed, CREDIT, "left_semi").select(APPLICANT).distinct()
-            theirs = materialized(links.join(holders, APPLICANT, "left_semi"), "links")
+            # Once written, these have known sizes: small ones are broadcast to the large scans.
+            holders = with_keys(links, changed, CREDIT).select(APPLICANT).distinct()
+            holders = materialized(holders, "holders")
+            theirs = materialized(with_keys(links, holders, APPLICANT), "links")
             shares = _mean_status_shares(theirs, store.read("status_counts"))
             store.upsert("status_features", shares, [APPLICANT])
 
@@ -83,9 +87,9 @@ def stream_bureau_status_features(
 
 
 def _mean_status_shares(links: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per applicant in ``links``: ``n_credits`` with months, and their mean ``shares`` by status."""
+    """Per applicant in ``links``: ``n_credits`` with months, and mean ``shares`` by status."""
     per_credit = per_key(
-        counts.join(links.select(CREDIT).distinct(), CREDIT, "left_semi"),
+        with_keys(counts, links.select(CREDIT).distinct(), CREDIT),
         CREDIT,
         "sum(n_months) AS all_months",
         "collect_list(struct(IF(has_status, status, NULL) AS status, n_months)) AS statuses",

@@ -20,7 +20,8 @@ def stream_csv_ingest(
 
     The stream remembers every file's id, so a second delivery is ignored however late it comes.
     """
-    files = each_file_once(PAYMENT_FEED.files(read_table_stream(spark, input_dir, DELIVERIES, files_per_batch)))
+    deliveries = read_table_stream(spark, input_dir, DELIVERIES, files_per_batch)
+    files = each_file_once(PAYMENT_FEED.files(deliveries))
 
     def load(store: Store, new_files: DataFrame) -> None:
         load_records(store, new_files, PAYMENT_FEED)

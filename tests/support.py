@@ -1,13 +1,24 @@
-"""Comparing results with SQL and with rows written by hand."""
+"""Helpers for comparing results, reading plans and stopping jobs midway."""
 
+import io
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+# Makes small tables join the way large ones do.
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -51,3 +62,27 @@ def rows(table: DataFrame) -> list[tuple]:
 
 def in_order(tuples) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is None, value) for value in row])
+
+
+def largest_task_share(table: DataFrame) -> float:
+    """The share of the table's rows that its busiest task produces."""
+    tasks = table.selectExpr("spark_partition_id() AS task", "hash(*)").toArrow()["task"]
+    return np.bincount(tasks).max() / len(tasks)
+
+
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        table.explain("formatted")
+    return plan.getvalue()
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, name: str) -> Iterator[None]:
+    """Expects the block to be cut short at the moment it calls ``owner.name``."""
+    with mock.patch.object(owner, name, side_effect=Stop("stopped by the test")):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
