@@ -7,14 +7,19 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path or URI."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
 class Folder:
     """A folder given as a path or URI. Nothing here deletes or overwrites a file."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self.root).getFileSystem(settings)
+        self._files, located = locate(spark, self.root)
+        self._base = self._files.makeQualified(located)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -27,6 +32,10 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def stamp(self, name: str) -> str:
         """Text that changes when the file or folder is replaced or added to."""
         summary = self._files.getContentSummary(self._at(name))
@@ -52,4 +61,4 @@ class Folder:
         return not self.exists(name) and self._files.rename(draft, self._at(name))
 
     def _at(self, name: str):
-        return self._hadoop_path(self.path(name))
+        return self._base.suffix(f"/{name}")

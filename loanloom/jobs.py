@@ -1,4 +1,4 @@
-"""What makes a function a job: its settings, and its place on the command line."""
+"""What makes a function a job: its settings, its cleanup and its place on the command line."""
 
 import importlib
 import pkgutil
@@ -8,6 +8,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.workspace import intermediate_tables
+
 Job = Callable[..., DataFrame]
 
 # Settings that hold while a job runs, unless the session has its own. None changes a result.
@@ -43,11 +45,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def job(function: Job) -> Job:
-    """Marks a function of a session and an input folder as an entry point."""
+    """Marks a function of a session and an input folder as an entry point.
+
+    Its intermediate tables are removed when it returns, so its result must not depend on them.
+    """
 
     @wraps(function)
     def run(spark: SparkSession, *args, **options) -> DataFrame:
-        with default_settings(spark, JOB_SETTINGS):
+        with default_settings(spark, JOB_SETTINGS), intermediate_tables(spark):
             return function(spark, *args, **options)
 
     _jobs[function.__name__] = run

@@ -22,7 +22,7 @@ def require_columns(table: DataFrame, columns: Iterable[str], what: str = "the t
 def keep_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The named columns, in the given order."""
     require_columns(table, columns)
-    return table.selectExpr(*map(quoted, columns))
+    return table if list(columns) == table.columns else table.selectExpr(*map(quoted, columns))
 
 
 def drop_columns(table: DataFrame, columns: Collection[str]) -> DataFrame:

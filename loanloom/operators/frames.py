@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanloom.functions.sql_text import quoted, text
-from loanloom.session import new_work_folder
 
 
 def aggregate(table: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -46,10 +45,3 @@ def local_table(
         schema = StructType.fromDDL(schema)
     named = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
-
-
-def materialized(table: DataFrame, label: str) -> DataFrame:
-    """The table, computed once into the shared work folder, where it outlives any executor."""
-    path = new_work_folder(table.sparkSession, label)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.operators.frames import materialized
+from loanloom.workspace import materialized
 
 # Up to this many rows in all, each group is numbered by one task.
 MAX_ROWS_PER_WINDOW = 100_000

@@ -15,6 +15,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loanloom.files import Folder
 from loanloom.jobs import job
 from loanloom.operators.columns import (
     keep_columns,
@@ -27,7 +28,7 @@ from loanloom.operators.columns import (
 from loanloom.operators.compaction import compact, learn_widths, narrow
 from loanloom.operators.encoding import apply_codes
 from loanloom.operators.features import Feature, FeatureTable, unpack
-from loanloom.operators.frames import local_table, materialized
+from loanloom.operators.frames import local_table
 from loanloom.operators.joins import join_features, join_wide_features, with_keys
 from loanloom.operators.profiling import table_shapes
 from loanloom.operators.sampling import head_fraction
@@ -36,7 +37,6 @@ from loanloom.plans.history import ROLLUPS, features_table, roll_up, roll_up_bur
 from loanloom.plans.loading import find_exports
 from loanloom.session import for_each, together
 from loanloom.sources.csv_exports import read_csv
-from loanloom.sources.files import Folder
 from loanloom.sources.store import Store
 from loanloom.sources.tables import (
     APPLICANT,
@@ -52,6 +52,7 @@ from loanloom.sources.tables import (
     read_tables,
     table_stamps,
 )
+from loanloom.workspace import materialized
 
 OWN_SOURCE = "application"
 # The share of each table that a trial run reads.

@@ -17,7 +17,7 @@ from loanloom.jobs import job
 from loanloom.operators.aggregates import last_per_key
 from loanloom.operators.columns import cast_columns, keep_columns, nan_to_null
 from loanloom.operators.features import Feature, FeatureTable
-from loanloom.operators.frames import materialized, union_all
+from loanloom.operators.frames import union_all
 from loanloom.operators.joins import with_keys, without_keys
 from loanloom.plans.history import ROLLUPS, features_table, roll_up_bureau
 from loanloom.plans.matrix import (
@@ -47,6 +47,7 @@ from loanloom.sources.tables import (
     read_tables,
     table_stamps,
 )
+from loanloom.workspace import materialized
 
 PAYMENT_FEATURES = features_table("installments")
 CREDIT_FEATURES = features_table("bureau")
@@ -119,7 +120,8 @@ def winning_reports(reports: DataFrame, earlier: DataFrame) -> DataFrame:
 
     A file that is applied late therefore cannot displace a report that was received after it.
     """
-    rivals = with_keys(keep_columns(earlier, reports.columns), reports, CREDIT)
+    reported = reports.select(CREDIT).distinct()
+    rivals = with_keys(keep_columns(earlier, reports.columns), reported, CREDIT)
     contest = reports.selectExpr("*", "true AS _new").union(rivals.selectExpr("*", "false"))
     return last_per_key(contest, CREDIT, RECORD_ORDER).where("_new").drop("_new")
 

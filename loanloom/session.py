@@ -1,21 +1,16 @@
-"""The Spark session, its shared work folder, and running independent jobs side by side."""
+"""The Spark session, and running independent steps side by side on it."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from loanloom.errors import StoreError
-
 T = TypeVar("T")
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # One job compiles a few hundred classes, and a stream needs the same ones in every batch.
@@ -33,21 +28,6 @@ def build_session(
     return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def new_work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the folder that all executors share, ``spark.checkpoint.dir``.
-
-    Only a session on a single machine may leave that setting out; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise StoreError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-
-
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which a shuffled step is spread."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -60,7 +40,10 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Results come in the order of the steps. If one fails, the others finish before it is raised.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [future.result() for future in futures]
 
 

@@ -22,17 +22,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.errors import MissingInputError, StoreError
+from loanloom.files import Folder
 from loanloom.operators.columns import keep_columns
 from loanloom.operators.features import Feature, FeatureTable
 from loanloom.operators.frames import union_all
 from loanloom.operators.joins import without_keys
-from loanloom.session import new_work_folder
-from loanloom.sources.files import Folder
+from loanloom.workspace import new_work_folder
 
 log = logging.getLogger(__name__)
 
-# After this many upserts a table is written out whole again, which keeps reading it cheap.
+# After this many upserts their rows are merged, which keeps reading cheap. The table itself is
+# rewritten only once they have reached this share of its size.
 MAX_CHANGE_PARTS = 8
+MAX_CHANGE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -82,9 +84,9 @@ class Store:
         entry = self._entry(name)
         if not entry.key:
             return self._scan(entry.schema, entry.parts)
-        base, *changes = (self._scan(entry.schema, [part]) for part in entry.parts)
+        base = self._scan(entry.schema, entry.parts[:1])
         unchanged = without_keys(base, self._scan(entry.schema, entry.parts[1:]), *entry.key)
-        return unchanged.unionByName(_newest_rows(changes, entry.key))
+        return unchanged.unionByName(self._changes(entry))
 
     def read_features(self, name: str) -> FeatureTable:
         return FeatureTable(self.read(name), [Feature(**f) for f in self._entry(name).features])
@@ -158,8 +160,7 @@ class Store:
         part = self._write_part(name, rows)
         self._tables[name] = replace(entry, parts=[*entry.parts, part], key=key)
         if len(entry.parts) > MAX_CHANGE_PARTS:
-            whole = self._write_part(name, self.read(name))
-            self._tables[name] = replace(entry, parts=[whole], key=())
+            self._fold_changes(name)
         return self._scan(entry.schema, [part])
 
     def start_over(self) -> None:
@@ -181,6 +182,24 @@ class Store:
             raise StoreError(f"another job has written to {self.root} meanwhile; run again")
         self.version = version
 
+    def _fold_changes(self, name: str) -> None:
+        entry = self._tables[name]
+        base, *changes = entry.parts
+        if sum(map(self.folder.size, changes)) > MAX_CHANGE_SHARE * self.folder.size(base):
+            folded = replace(entry, parts=[self._write_part(name, self.read(name))], key=())
+        else:
+            folded = replace(entry, parts=[base, self._write_part(name, self._changes(entry))])
+        self._tables[name] = folded
+
+    def _changes(self, entry: _Entry) -> DataFrame:
+        """Each changed key's row from the last upsert that has one."""
+        changes = [self._scan(entry.schema, [part]) for part in entry.parts[1:]]
+        if len(changes) == 1:
+            return changes[0]
+        rows = union_all(c.selectExpr("*", f"{i} AS _upsert") for i, c in enumerate(changes))
+        age = F.row_number().over(Window.partitionBy(*entry.key).orderBy(F.desc("_upsert")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "_upsert")
+
     def _entry(self, name: str) -> _Entry:
         if name not in self:
             raise MissingInputError(f"{self.root} holds no table {name}")
@@ -213,12 +232,3 @@ def _parse_schema(schema: str) -> StructType:
 
 def _new_part(name: str) -> str:
     return f"{name}/{uuid.uuid4().hex[:12]}"
-
-
-def _newest_rows(changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Each key's row from the last change that has one; a key has at most one per change."""
-    if len(changes) == 1:
-        return changes[0]
-    numbered = union_all(rows.selectExpr("*", f"{i} AS _change") for i, rows in enumerate(changes))
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_change")))
-    return numbered.withColumn("_age", age).where("_age = 1").drop("_age", "_change")

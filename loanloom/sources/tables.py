@@ -12,9 +12,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.files import Folder
 from loanloom.operators.columns import cast_columns, require_columns
 from loanloom.session import for_each
-from loanloom.sources.files import Folder
 from loanloom.sources.store import Store
 
 APPLICANT = "sk_id_curr"

@@ -6,7 +6,7 @@ from loanloom.functions.sql_text import text_array
 from loanloom.jobs import job
 from loanloom.operators.aggregates import per_key
 from loanloom.operators.features import FeatureTable
-from loanloom.operators.frames import aggregate, materialized
+from loanloom.operators.frames import aggregate
 from loanloom.operators.joins import with_keys
 from loanloom.operators.skew import lookup_join
 from loanloom.operators.vocabulary import learn_categories
@@ -16,6 +16,7 @@ from loanloom.session import together
 from loanloom.sources.store import Store
 from loanloom.sources.tables import APPLICANT, CREDIT, NEW_APPLICANTS, read_table
 from loanloom.streaming.runner import FILES_PER_BATCH, read_table_stream, run_into_store
+from loanloom.workspace import materialized
 
 # A stored key cannot be null, so months without a status are told apart by a flag.
 _STATUS_KEY = (CREDIT, "has_status", "status")
@@ -130,7 +131,7 @@ def stream_applicant_features(
 
     def append(store: Store, arrivals: DataFrame) -> None:
         # Spark doesn't know a micro-batch's size. Once it is written, a small one is broadcast.
-        store.append("scoring_matrix", recipe.apply(store.append("applicants", arrivals)).rows)
+        store.append("scoring_matrix", recipe.apply(materialized(arrivals, "arrivals")).rows)
 
     store = run_into_store("scoring_matrix", applicants, "append", append, root, poll_seconds)
     return FeatureTable(store.read("scoring_matrix"), recipe.features).long(APPLICANT)

@@ -4,9 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.sources.files import Folder
+from loanloom.files import Folder
 from loanloom.sources.store import Store
 from loanloom.sources.tables import checked
+from loanloom.workspace import intermediate_tables
 
 # A backlog is worked off in steps of this many files, so a stop loses one step at most.
 FILES_PER_BATCH = 1000
@@ -48,7 +49,7 @@ def run_into_store(
             # Spark saves its own state only as a batch is read, so it must still be read.
             batch.write.format("noop").mode("append").save()
             return
-        with store:
+        with intermediate_tables(spark), store:
             apply_batch(store, batch)
             store.note(**{last_batch: batch_id})
 

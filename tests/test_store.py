@@ -1,10 +1,13 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from loanloom.errors import MissingInputError, StoreError
-from loanloom.session import new_work_folder
+from loanloom.session import together
 from loanloom.sources.store import MAX_CHANGE_PARTS, Store
+from loanloom.workspace import intermediate_tables, materialized, new_work_folder
 from tests.support import Stop, rows
 
 PAIR = "k int, v string"
@@ -40,16 +43,19 @@ def test_the_second_of_two_writers_is_refused(spark, output):
         second.commit()
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_eventually(spark, table, output):
+@pytest.mark.parametrize(("n_others", "rewritten"), [(0, True), (20_000, False)])
+def test_upserts_replace_a_keys_rows_and_are_folded(spark, table, output, n_others, rewritten):
     store = Store(spark, output)
-    store.write("a", table(PAIR, (0, "twin"), (0, "twin"), (1, "twin"), (1, "twin")))
-    latest = {}
+    others = [(-1 - n, None) for n in range(n_others)]
+    store.write("a", table(PAIR, (0, "twin"), (0, "twin"), (1, "twin"), (1, "twin"), *others))
+    (base,), latest = store.paths()["a"], {}
     for change in range(MAX_CHANGE_PARTS + 2):
         key = 1 + change % 3
         latest[key] = f"change {change}"
         store.upsert("a", table(PAIR, (key, latest[key])), ["k"])
-        assert rows(store.read("a")) == [(0, "twin"), (0, "twin"), *sorted(latest.items())]
-    assert len(store.paths()["a"]) == 2
+        assert rows(store.read("a").where("k >= 0")) == [(0, "twin")] * 2 + sorted(latest.items())
+    assert store.read("a").count() == n_others + 5
+    assert len(store.paths()["a"]) <= 3 and (base not in store.paths()["a"]) == rewritten
 
 
 def test_rows_of_another_schema_are_refused(spark, table, output):
@@ -72,6 +78,21 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert new_work_folder(spark, "x") != new_work_folder(spark, "x")
 
 
+def test_only_a_blocks_own_intermediate_tables_are_removed(spark, table):
+    def written() -> Path:
+        (file,) = materialized(table(PAIR, (1, "a")), "x").inputFiles()
+        return Path(urlparse(file).path)
+
+    outside = written()
+    with intermediate_tables(spark):
+        inside = together(spark, written, written)
+        with Store(spark) as store:
+            stored = store.write("a", table(PAIR, (1, "a")))
+        assert all(path.exists() for path in inside)
+    assert not any(path.parent.exists() for path in inside)
+    assert outside.exists() and stored.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
