@@ -40,9 +40,8 @@ def one_hot(
         for value in categories[column]:
             feature = Feature(stem + value, stem + value_label(value), "indicator")
             features.append(feature)
-            indicators.append(
-                f"CAST({quoted(column)} <=> {text(value)} AS tinyint) AS {quoted(feature.column)}"
-            )
+            holds_value = f"string({quoted(column)}) <=> {text(value)}"
+            indicators.append(f"tinyint({holds_value}) AS {quoted(feature.column)}")
     require_distinct([*table.columns, *(f.column for f in features)], "the indicators")
     return FeatureTable(table.selectExpr("*", *indicators), features)
 

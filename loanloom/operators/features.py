@@ -54,6 +54,10 @@ class FeatureTable:
         """The given id columns and then the features, in their listed order."""
         return keep_columns(self.rows, [*ids, *self.columns])
 
+    def keyed_by(self, *ids: str) -> "FeatureTable":
+        """The table reduced to its wide form."""
+        return self.with_rows(self.wide(*ids))
+
     def packed(self, *ids: str, value_type: str = "double") -> DataFrame:
         """The ids and ``values``, an array of the features in their listed order."""
         values = ", ".join(f"CAST({quoted(column)} AS {value_type})" for column in self.columns)

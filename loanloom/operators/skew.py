@@ -156,13 +156,15 @@ def _in_cells(side: DataFrame, grids: DataFrame, axis: int, axes: range) -> Data
     """Each row once for every cell of its key's grid that needs the row's slice.
 
     A cell's number has one digit per side: its slice of that side. A row's own digit is a hash of
-    the row, so a task that is run again sends it to the same cells. The grids are safe to
+    the row and of its partition, which tells copies apart. Neither depends on the order of the
+    rows, so a task that is run again sends them to the same cells. The grids are safe to
     broadcast, as their number is bounded by the task count and not by the data.
     """
     slices = [f"slices{other}" for other in axes]
     lower = f"({' * '.join(['1', *slices[:axis]])})"
     copies = " * ".join([lower, *slices[axis + 1 :]])
-    digit = f"IF({slices[axis]} = 1, 0, pmod(xxhash64(row{axis}), {slices[axis]}))"
+    salt = f"xxhash64(row{axis}, spark_partition_id())"
+    digit = f"IF({slices[axis]} = 1, 0, pmod({salt}, {slices[axis]}))"
     cell = f"copy % {lower} + {lower} * ({digit} + {slices[axis]} * (copy div {lower}))"
     return (
         side.join(F.broadcast(grids), F.expr(f"key{axis} <=> hot_key"), "left")

@@ -18,10 +18,11 @@ MAX_INDICATORS = 10_000
 
 
 def text_cells(table: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
-    """The ids, ``column_name`` and ``value`` of every non-null cell of the given text columns."""
+    """The ids, ``column_name`` and ``value`` of every non-null cell of the columns, as text."""
     keys = list(map(quoted, ids))
     if columns:
-        cells = table.unpivot(keys, list(map(quoted, columns)), "column_name", "value")
+        texts = table.selectExpr(*keys, *(f"string({c}) AS {c}" for c in map(quoted, columns)))
+        cells = texts.unpivot(keys, None, "column_name", "value")
     else:
         cells = table.selectExpr(*keys, "string(NULL) AS column_name", "string(NULL) AS value")
     return cells.where("value IS NOT NULL")

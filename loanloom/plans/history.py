@@ -112,10 +112,8 @@ def roll_up_bureau(
         lambda: mean_of_means(bureau, per_credit, CREDIT, APPLICANT, rollup.prefix),
     )
     *means, count = own.features
-    both = FeatureTable(
-        join_features(own.rows, [monthly.rows], APPLICANT), [*means, *monthly.features, count]
-    )
-    return both.with_rows(both.wide(APPLICANT))
+    rows = join_features(own.rows, [monthly.rows], APPLICANT)
+    return FeatureTable(rows, [*means, *monthly.features, count]).keyed_by(APPLICANT)
 
 
 def roll_up(tables: Tables, history: str) -> FeatureTable:

@@ -1,46 +1,29 @@
 """The training matrix: one numeric row per applicant, from their application and all history.
 
-A training run stores, in one output folder:
-
-- ``matrix``: the applicant's id and one column per feature
-- ``labels``: the applicant's id and the target
-- ``features``: each feature's position, exact name, stored column, kind and source table
-- ``codes``: the integer code of every text value of the applications
-- ``<history>_features``: the rollups, which cover new applicants too
+A training run stores ``matrix``, with the applicant's id and one column per feature, and
+``labels``, with the id and the target. Beside them it stores its recipe, for scoring.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import astuple
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.files import Folder
 from loanloom.jobs import job
-from loanloom.operators.columns import (
-    keep_columns,
-    measure_fields,
-    nan_to_null,
-    require_columns,
-    split_label,
-    text_columns,
-)
+from loanloom.operators.columns import split_label
 from loanloom.operators.compaction import compact, learn_widths, narrow
-from loanloom.operators.encoding import apply_codes
-from loanloom.operators.features import Feature, FeatureTable, unpack
-from loanloom.operators.frames import local_table
-from loanloom.operators.joins import join_features, join_wide_features, with_keys
+from loanloom.operators.features import FeatureTable, unpack
+from loanloom.operators.joins import join_features
 from loanloom.operators.profiling import table_shapes
 from loanloom.operators.sampling import head_fraction
-from loanloom.operators.vocabulary import learn_codes
-from loanloom.plans.history import ROLLUPS, features_table, roll_up, roll_up_bureau
 from loanloom.plans.loading import find_exports
+from loanloom.plans.recipe import open_recipe, store_recipe
 from loanloom.session import for_each, together
 from loanloom.sources.csv_exports import read_csv
 from loanloom.sources.store import Store
 from loanloom.sources.tables import (
     APPLICANT,
-    APPLICANT_HISTORIES,
     LABEL,
     LOAN_TABLES,
     NEW_APPLICANTS,
@@ -54,173 +37,11 @@ from loanloom.sources.tables import (
 )
 from loanloom.workspace import materialized
 
-OWN_SOURCE = "application"
 # The share of each table that a trial run reads.
 TRIAL_FRACTION = 0.001
 
-_FEATURES_SCHEMA = "position int, feature string, column_name string, kind string, source string"
-
-
-def own_features(applicants: DataFrame) -> list[Feature]:
-    """The features that an application gives by itself: its numbers, and its text as codes."""
-    skip = (APPLICANT, POSITION, LABEL)
-    kinds = {field.name: "measure" for field in measure_fields(applicants, skip)}
-    kinds |= dict.fromkeys(text_columns(applicants, skip), "code")
-    return [Feature(c, c, kinds[c], OWN_SOURCE) for c in applicants.columns if c in kinds]
-
-
-def encode_applicants(
-    applicants: DataFrame, features: Sequence[Feature], codes: DataFrame, keep: Sequence[str] = ()
-) -> FeatureTable:
-    """The applicants' own features, with their id and the columns in ``keep``."""
-    columns = [APPLICANT, *keep, *(feature.column for feature in features)]
-    require_columns(applicants, columns, "the table of applicants")
-    coded = [feature.column for feature in features if feature.kind == "code"]
-    rows = apply_codes(nan_to_null(keep_columns(applicants, columns)), codes, coded)
-    return FeatureTable(rows, features)
-
-
-def attach_histories(own: FeatureTable, histories: Mapping[str, FeatureTable]) -> FeatureTable:
-    """Joins the rollups on. An applicant without history has nulls there, counts included."""
-    rollups = [rollup.from_source(name) for name, rollup in histories.items()]
-    rows = join_wide_features(own.rows, (rollup.wide(APPLICANT) for rollup in rollups), APPLICANT)
-    return FeatureTable(rows, [f for table in (own, *rollups) for f in table.features])
-
-
-def labelled_matrix(tables: Tables, with_codes: bool = True) -> FeatureTable:
-    """The matrix with the target beside it, as one plan that stores nothing.
-
-    Each table is shuffled once by applicant, and the five joins reuse that partitioning.
-    """
-    applicants = tables[TRAINING_APPLICANTS]
-    spark = applicants.sparkSession
-    if not with_codes:
-        applicants = applicants.drop(*text_columns(applicants))
-
-    def encode() -> FeatureTable:
-        codes = learn_codes(applicants, POSITION)
-        return encode_applicants(applicants, own_features(applicants), codes, keep=[LABEL])
-
-    own, histories = together(
-        spark, encode, lambda: for_each(spark, APPLICANT_HISTORIES, lambda n: roll_up(tables, n))
-    )
-    return attach_histories(own, histories)
-
-
-def store_rollups(
-    store: Store, tables: Tables, stamps: Mapping[str, str]
-) -> dict[str, FeatureTable]:
-    """Stores the rollups side by side, reusing any that was finished from the same input."""
-
-    def build(history: str) -> FeatureTable:
-        if history == "bureau":
-            return roll_up_bureau(tables["bureau"], lambda: stored("bureau_balance"))
-        # Payments keep arriving, and their totals let a refresh skip the old ones.
-        return ROLLUPS[history].apply(tables[history], keep_totals=history == "installments")
-
-    def stored(history: str) -> FeatureTable:
-        sources = ["bureau", "bureau_balance"] if history == "bureau" else [history]
-        inputs = [f"{stamps[source]} {ROLLUPS[source]}" for source in sources]
-        return store.reuse_or_write(features_table(history), inputs, lambda: build(history))
-
-    return for_each(store.spark, APPLICANT_HISTORIES, stored)
-
-
-def store_feature_recipe(store: Store, tables: Tables, stamps: Mapping[str, str]) -> FeatureTable:
-    """Stores all that turns an applicant into a matrix row: codes, rollups and the feature list.
-
-    Returns the training applicants' rows with their target, not yet computed.
-    """
-    applicants = tables[TRAINING_APPLICANTS]
-
-    def encode() -> FeatureTable:
-        codes = store.write("codes", learn_codes(applicants, POSITION))
-        return encode_applicants(applicants, own_features(applicants), codes, keep=[LABEL])
-
-    store.start_over()
-    own, histories = together(store.spark, encode, lambda: store_rollups(store, tables, stamps))
-    matrix = attach_histories(own, histories)
-    store_feature_list(store, matrix.features)
-    store.note(inputs=dict(stamps))
-    return matrix
-
-
-def store_feature_list(store: Store, features: Iterable[Feature]) -> None:
-    rows = [(position, *astuple(feature)) for position, feature in enumerate(features)]
-    store.write("features", local_table(store.spark, rows, _FEATURES_SCHEMA))
-
-
-def read_feature_list(store: Store) -> list[Feature]:
-    return [Feature(*fields) for _, *fields in sorted(store.read("features").collect())]
-
-
-def store_training_run(store: Store, tables: Tables, stamps: Mapping[str, str]) -> None:
-    """Stores the matrix, its labels and its recipe, and reports all shapes.
-
-    ``stamps`` identifies the content of each table, so that only up-to-date rollups are reused.
-    """
-    _, labels = split_label(tables[TRAINING_APPLICANTS], APPLICANT, LABEL)
-
-    def store_matrix() -> FeatureTable:
-        matrix = store_feature_recipe(store, tables, stamps)
-        stored, _ = together(
-            store.spark,
-            lambda: store.write_features("matrix", matrix.with_rows(matrix.wide(APPLICANT))),
-            lambda: store.write("labels", labels),
-        )
-        return stored
-
-    matrix, sizes = together(
-        store.spark, store_matrix, lambda: table_shapes(tables, skip=[POSITION]).collect()
-    )
-    shapes = {name: {"rows": rows, "columns": columns} for name, rows, columns in sizes}
-    shapes["matrix"] = {**shapes[TRAINING_APPLICANTS], "columns": len(matrix.rows.columns)}
-    store.note(shapes=shapes)
-
-
-def stored_matrix_cells(store: Store) -> DataFrame:
-    """The stored matrix in long form, with each applicant's target."""
-    matrix = store.read_features("matrix")
-    labelled = join_features(matrix.packed(APPLICANT), [store.read("labels")], APPLICANT)
-    return unpack(labelled, matrix.features)
-
-
-class FeatureRecipe:
-    """A training run's stored codes, rollups and feature list, ready for new applicants."""
-
-    def __init__(self, training: Store):
-        self.features = read_feature_list(training)
-        self._codes = training.read("codes")
-        self._histories = {
-            name: training.read_features(features_table(name)) for name in APPLICANT_HISTORIES
-        }
-
-    def apply(self, applicants: DataFrame) -> FeatureTable:
-        """The applicants' rows, with the training matrix's columns in the same order.
-
-        The rollups are cut down to these applicants first. Where they are few, Spark broadcasts
-        their ids and the large rollups are scanned but not shuffled.
-        """
-        own = [feature for feature in self.features if feature.source == OWN_SOURCE]
-        histories = {
-            name: rollup.with_rows(with_keys(rollup.rows, applicants, APPLICANT))
-            for name, rollup in self._histories.items()
-        }
-        joined = attach_histories(encode_applicants(applicants, own, self._codes), histories)
-        matrix = FeatureTable(joined.rows, self.features)
-        return matrix.with_rows(matrix.wide(APPLICANT))
-
-
-def ensure_feature_recipe(
-    spark: SparkSession, input_dir: str, training_dir: str | None
-) -> FeatureRecipe:
-    """The recipe that is stored in ``training_dir``; it is learned first if there is none yet."""
-    training = Store(spark, training_dir)
-    if "features" not in training:
-        with training:
-            tables = read_tables(spark, input_dir)
-            store_feature_recipe(training, tables, table_stamps(spark, input_dir))
-    return FeatureRecipe(training)
+# The matrix and its labels keep these types whatever the data's range.
+_NEVER_NARROWED = (POSITION, APPLICANT, LABEL)
 
 
 @job
@@ -248,8 +69,7 @@ def training_matrix_sampled(
     whole = read_tables(spark, input_dir)
 
     def cut(name: str) -> DataFrame:
-        head = head_fraction(whole[name], POSITION, fraction)
-        return compact(head, skip=[POSITION, APPLICANT, LABEL])
+        return compact(head_fraction(whole[name], POSITION, fraction), _NEVER_NARROWED)
 
     stamps = table_stamps(spark, input_dir)
     stamps = {name: f"{stamp} first {fraction}, narrowed" for name, stamp in stamps.items()}
@@ -264,26 +84,26 @@ def training_matrix_from_csv(
     input_dir: str,
     output_dir: str | None = None,
     schemas: Mapping[str, StructType] | None = None,
+    fraction: float = 1.0,
 ) -> DataFrame:
     """Builds and stores the training matrix from a folder of CSV exports, narrowed.
 
     A table without an entry in ``schemas`` has its types inferred. Each export is parsed into
     the work folder once, because ranges, categories and means each need a pass of their own.
     """
-    folder = Folder(spark, input_dir)
+    folder, schemas = Folder(spark, input_dir), schemas or {}
     exports = find_exports(folder, LOAN_TABLES)
 
     def read(name: str) -> DataFrame:
-        return checked(name, read_csv(spark, folder.path(exports[name]), (schemas or {}).get(name)))
+        path = folder.path(exports[name])
+        return checked(name, read_csv(spark, path, schemas.get(name), fraction=fraction))
 
     scans = for_each(spark, exports, read)
     parsed = for_each(spark, exports, lambda name: materialized(scans[name], name))
-    widths = for_each(
-        spark, exports, lambda name: learn_widths(parsed[name], skip=[POSITION, APPLICANT, LABEL])
-    )
+    widths = for_each(spark, exports, lambda name: learn_widths(parsed[name], _NEVER_NARROWED))
     tables = {name: narrow(table, widths[name]) for name, table in parsed.items()}
     stamps = {
-        name: f"{folder.stamp(file)} narrowed from {scans[name].schema.simpleString()}"
+        name: f"{folder.stamp(file)} first {fraction}, narrowed from {scans[name].dtypes}"
         for name, file in exports.items()
     }
     with Store(spark, output_dir) as store:
@@ -304,6 +124,34 @@ def scoring_matrix(
     ``training_dir`` is that run's output folder. Returns one row per applicant and feature.
     """
     applicants = read_table(spark, input_dir, NEW_APPLICANTS)
-    recipe = ensure_feature_recipe(spark, input_dir, training_dir)
     with Store(spark, output_dir) as store:
+        recipe = open_recipe(store, input_dir, training_dir)
         return store.write_features("scoring_matrix", recipe.apply(applicants)).long(APPLICANT)
+
+
+def store_training_run(store: Store, tables: Tables, stamps: Mapping[str, str]) -> None:
+    """Stores the recipe, the matrix and its labels, and reports the shapes of all tables."""
+
+    def store_matrix() -> FeatureTable:
+        matrix = store_recipe(store, tables, stamps).keyed_by(APPLICANT)
+        _, labels = split_label(tables[TRAINING_APPLICANTS], APPLICANT, LABEL)
+        together(
+            store.spark,
+            lambda: store.write_features("matrix", matrix),
+            lambda: store.write("labels", labels),
+        )
+        return matrix
+
+    matrix, sizes = together(
+        store.spark, store_matrix, lambda: table_shapes(tables, skip=[POSITION]).collect()
+    )
+    shapes = {name: {"rows": rows, "columns": columns} for name, rows, columns in sizes}
+    shapes["matrix"] = {**shapes[TRAINING_APPLICANTS], "columns": len(matrix.rows.columns)}
+    store.note(shapes=shapes)
+
+
+def stored_matrix_cells(store: Store) -> DataFrame:
+    """The stored matrix in long form, with each applicant's target."""
+    matrix = store.read_features("matrix")
+    labelled = join_features(matrix.packed(APPLICANT), [store.read("labels")], APPLICANT)
+    return unpack(labelled, matrix.features)

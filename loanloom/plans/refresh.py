@@ -20,13 +20,8 @@ from loanloom.operators.features import Feature, FeatureTable
 from loanloom.operators.frames import union_all
 from loanloom.operators.joins import with_keys, without_keys
 from loanloom.plans.history import ROLLUPS, features_table, roll_up_bureau
-from loanloom.plans.matrix import (
-    OWN_SOURCE,
-    attach_histories,
-    store_feature_list,
-    store_training_run,
-    stored_matrix_cells,
-)
+from loanloom.plans.matrix import store_training_run, stored_matrix_cells
+from loanloom.plans.recipe import OWN_SOURCE, attach_histories, store_feature_list
 from loanloom.session import together
 from loanloom.sources.deliveries import (
     CREDIT_FEED,

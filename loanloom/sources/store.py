@@ -13,7 +13,7 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -25,7 +25,7 @@ from loanloom.errors import MissingInputError, StoreError
 from loanloom.files import Folder
 from loanloom.operators.columns import keep_columns
 from loanloom.operators.features import Feature, FeatureTable
-from loanloom.operators.frames import union_all
+from loanloom.operators.frames import local_table, union_all
 from loanloom.operators.joins import without_keys
 from loanloom.workspace import new_work_folder
 
@@ -102,6 +102,10 @@ class Store:
         self._tables[name] = replace(self._tables[name], features=list(map(asdict, table.features)))
         return table.with_rows(rows)
 
+    def write_metadata(self, name: str, rows: Iterable[Sequence], schema: str) -> DataFrame:
+        """Like ``write``, for a short list of rows. They stay in one file and in their order."""
+        return self.write(name, local_table(self.spark, rows, schema).coalesce(1))
+
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Writes rows as CSV with a header, notes where, and returns what the files hold."""
         path = self.folder.path(_new_part(name))

@@ -11,7 +11,7 @@ from loanloom.operators.joins import with_keys
 from loanloom.operators.skew import lookup_join
 from loanloom.operators.vocabulary import learn_categories
 from loanloom.plans.history import ROLLUPS, features_table
-from loanloom.plans.matrix import ensure_feature_recipe
+from loanloom.plans.recipe import open_recipe
 from loanloom.session import together
 from loanloom.sources.store import Store
 from loanloom.sources.tables import APPLICANT, CREDIT, NEW_APPLICANTS, read_table
@@ -125,13 +125,13 @@ def stream_applicant_features(
     ``training_dir`` is that run's output folder; by default the recipe is stored once in a
     subfolder of the output. Returns one row per applicant and feature.
     """
-    root = Store(spark, output_dir).root
-    recipe = ensure_feature_recipe(spark, input_dir, training_dir or f"{root}/recipe")
+    output = Store(spark, output_dir)
+    recipe = open_recipe(output, input_dir, training_dir)
     applicants = read_table_stream(spark, input_dir, NEW_APPLICANTS, files_per_batch)
 
     def append(store: Store, arrivals: DataFrame) -> None:
         # Spark doesn't know a micro-batch's size. Once it is written, a small one is broadcast.
         store.append("scoring_matrix", recipe.apply(materialized(arrivals, "arrivals")).rows)
 
-    store = run_into_store("scoring_matrix", applicants, "append", append, root, poll_seconds)
+    store = run_into_store("applicants", applicants, "append", append, output.root, poll_seconds)
     return FeatureTable(store.read("scoring_matrix"), recipe.features).long(APPLICANT)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.errors import MissingInputError
 from loanloom.files import Folder
 from loanloom.sources.store import Store
 from loanloom.sources.tables import checked
@@ -17,11 +18,13 @@ def read_table_stream(
     spark: SparkSession, input_dir: str, name: str, files_per_batch: int
 ) -> DataFrame:
     """The rows of ``<name>.parquet`` as they arrive."""
-    folder = Folder(spark, input_dir)
-    schema = spark.read.parquet(folder.path(f"{name}.parquet")).schema
+    folder, file = Folder(spark, input_dir), f"{name}.parquet"
+    if not folder.exists(file):
+        raise MissingInputError(f"{folder.root} holds no {file} to stream from")
+    schema = spark.read.parquet(folder.path(file)).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source wants a folder or a pattern. As a pattern, a single file will do too.
-    return checked(name, reader.parquet(folder.path(f"{{{name}.parquet}}")))
+    return checked(name, reader.parquet(folder.path("{" + file + "}")))
 
 
 def run_into_store(

@@ -34,6 +34,12 @@ def test_known_categories_fix_the_columns_for_new_rows(table):
     assert rows(encoded.rows) == [("B", 0, 1), ("New", 0, 0)]
 
 
+def test_categories_that_were_read_as_numbers_can_be_encoded(table):
+    encoded = one_hot(table("status tinyint", (0,), (1,)), {"status": "is_"})
+    assert encoded.columns == ["is_0", "is_1"]
+    assert rows(encoded.rows) == [(0, 1, 0), (1, 0, 1)]
+
+
 def test_an_indicator_may_not_take_an_existing_name(table):
     with pytest.raises(NameClashError, match="c_X"):
         one_hot(table("c string, c_x int", ("X", 1)))
