@@ -41,7 +41,7 @@ class Folder:
         summary = self._files.getContentSummary(self._at(name))
         listing = self._files.listFiles(self._at(name), True)
         modified = listing.next().getModificationTime() if listing.hasNext() else 0
-        return f"{self.path(name)}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
+        return f"{self._at(name)}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
 
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._at(name))

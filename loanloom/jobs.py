@@ -20,6 +20,8 @@ JOB_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Indicators and shares are mostly zeros, so a small shuffle block can still be much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Routing rows to a table and its quarantine then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams keep state for every applicant and file. RocksDB holds it on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

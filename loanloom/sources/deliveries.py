@@ -22,6 +22,10 @@ CAUSES = ("wrong_length", "missing_id", "bad_value")
 RECORD_ORDER = ("received_at", "file_id", "record_no")
 QUARANTINE_COLUMNS = ("file_id", "record_no", "cause", "record")
 
+# How a large file is cut up, so that many tasks share the work of parsing it.
+MIN_PIECE_RECORDS = 5_000
+MAX_PIECES_PER_FILE = 128
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -89,11 +93,30 @@ PAYMENT_FEED = Feed(
 )
 FEEDS = (CREDIT_FEED, PAYMENT_FEED)
 
-_RECORDS = csv_text.records("CAST(content AS string)")
+
+def pieces_once(deliveries: DataFrame) -> DataFrame:
+    """The files as pieces of ``records``, from number ``start`` on, with the file's ``header``.
+
+    One shuffle both drops the copies of a file and spreads a large file over many tasks.
+    """
+    ids = ("feed", "received_at", "file_id")
+    length = f"greatest({MIN_PIECE_RECORDS}, int(size(records) div {MAX_PIECES_PER_FILE}) + 1)"
+    pieces = f"""transform(
+        sequence(0, greatest(size(records) - 1, 0), {length}),
+        first -> struct(first AS start, get(records, 0) AS header,
+                        slice(records, first + 1, {length}) AS records))"""
+    return (
+        deliveries.selectExpr(*ids, f"{csv_text.records('string(content)')} AS records")
+        .selectExpr(*ids, f"inline({pieces})")
+        .dropDuplicates(["file_id", "start"])
+    )
 
 
-def each_file_once(deliveries: DataFrame) -> DataFrame:
-    return deliveries.dropDuplicates(["file_id"])
+def _numbered_records(pieces: DataFrame, *columns: str) -> DataFrame:
+    """Each ``record`` with its ``fields`` and ``record_no``, in which the header is 0."""
+    records = pieces.selectExpr(*columns, "start", "posexplode(records) AS (place, record)")
+    fields = csv_text.fields("record")
+    return records.selectExpr("*", "bigint(start + place) AS record_no", f"{fields} AS fields")
 
 
 def count_lines(deliveries: DataFrame) -> DataFrame:
@@ -102,16 +125,12 @@ def count_lines(deliveries: DataFrame) -> DataFrame:
     return deliveries.selectExpr("file_id", "feed", f"{lines} AS n_lines").distinct()
 
 
-def parse_records(files: DataFrame, feed: Feed) -> DataFrame:
-    """One typed row per record of the files, numbered from 1 after the header.
+def parse_records(pieces: DataFrame, feed: Feed) -> DataFrame:
+    """One typed row per record, numbered from 1 after its file's header.
 
     ``cause`` is null for a sound record. A damaged one also keeps its text in ``record``.
     """
-    records = (
-        files.selectExpr("received_at", "file_id", f"posexplode({_RECORDS}) AS (line, record)")
-        .where("line > 0")
-        .selectExpr("*", "bigint(line) AS record_no", f"{csv_text.fields('record')} AS fields")
-    )
+    records = _numbered_records(pieces, "received_at", "file_id").where("record_no > 0")
     values, misfits = [], ["false"]
     for index, (name, data_type) in enumerate(feed.fields.items()):
         field = f"get(fields, {index})"
@@ -135,7 +154,7 @@ def parse_records(files: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def load_records(store: Store, files: DataFrame, feed: Feed) -> DataFrame:
+def load_records(store: Store, pieces: DataFrame, feed: Feed) -> DataFrame:
     """Appends the sound records to the feed's table and the damaged ones to its quarantine.
 
     The files are parsed once for both. Returns the sound records that were added.
@@ -145,7 +164,7 @@ def load_records(store: Store, files: DataFrame, feed: Feed) -> DataFrame:
         feed.records_table: [*RECORD_ORDER, *feed.fields],
         feed.quarantine_table: QUARANTINE_COLUMNS,
     }
-    return store.append_routed(parse_records(files, feed), route, tables)[feed.records_table]
+    return store.append_routed(parse_records(pieces, feed), route, tables)[feed.records_table]
 
 
 def unapplied_files(store: Store, deliveries: DataFrame, feed: Feed) -> DataFrame:
@@ -162,10 +181,10 @@ def load_new_files(store: Store, deliveries: DataFrame, feed: Feed) -> DataFrame
     records, so a stop can neither lose a file nor count it twice.
     """
     files = unapplied_files(store, deliveries, feed)
-    applied = each_file_once(files.select("file_id", "received_at"))
+    applied = files.select("file_id", "received_at").distinct()
     records, _ = together(
         store.spark,
-        lambda: load_records(store, each_file_once(files), feed),
+        lambda: load_records(store, pieces_once(files), feed),
         lambda: store.append(feed.applied_files_table, applied),
     )
     return records
@@ -173,20 +192,14 @@ def load_new_files(store: Store, deliveries: DataFrame, feed: Feed) -> DataFrame
 
 def infer_feed_types(deliveries: DataFrame) -> DataFrame:
     """The type of every header column of every feed, from all records of the header's length."""
-    header = csv_text.fields("get(records, 0)")
-    records = (
-        each_file_once(deliveries)
-        .selectExpr("feed", f"{_RECORDS} AS records")
-        .selectExpr("feed", "records", f"{header} AS header")
-        .selectExpr("feed", "header", "posexplode_outer(records) AS (line, record)")
-        .selectExpr("feed", "header", "line", f"{csv_text.fields('record')} AS fields")
-    )
+    pieces = pieces_once(deliveries).selectExpr("*", f"{csv_text.fields('header')} AS names")
+    records = _numbered_records(pieces, "feed", "names")
     cells = records.selectExpr(
-        "*", "posexplode(IF(size(fields) = size(header), fields, NULL)) AS (index, field)"
+        "*", "posexplode(IF(size(fields) = size(names), fields, NULL)) AS (index, field)"
     ).selectExpr(
         "feed",
-        "header[index] AS column_name",
+        "names[index] AS column_name",
         "index + 1 AS position",
-        "IF(line = 0, NULL, field) AS field",
+        "IF(record_no = 0, NULL, field) AS field",
     )
     return infer_types(cells, ["feed", "column_name", "position"])

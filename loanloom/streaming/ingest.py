@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs import job
-from loanloom.sources.deliveries import DELIVERIES, PAYMENT_FEED, each_file_once, load_records
+from loanloom.sources.deliveries import DELIVERIES, PAYMENT_FEED, load_records, pieces_once
 from loanloom.sources.store import Store
 from loanloom.streaming.runner import FILES_PER_BATCH, read_table_stream, run_into_store
 
@@ -21,10 +21,10 @@ def stream_csv_ingest(
     The stream remembers every file's id, so a second delivery is ignored however late it comes.
     """
     deliveries = read_table_stream(spark, input_dir, DELIVERIES, files_per_batch)
-    files = each_file_once(PAYMENT_FEED.files(deliveries))
+    pieces = pieces_once(PAYMENT_FEED.files(deliveries))
 
-    def load(store: Store, new_files: DataFrame) -> None:
-        load_records(store, new_files, PAYMENT_FEED)
+    def load(store: Store, new_pieces: DataFrame) -> None:
+        load_records(store, new_pieces, PAYMENT_FEED)
 
-    store = run_into_store("payment_files", files, "append", load, output_dir, poll_seconds)
+    store = run_into_store("payment_files", pieces, "append", load, output_dir, poll_seconds)
     return store.read(PAYMENT_FEED.records_table).drop("received_at")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.errors import MissingInputError
+from loanloom.errors import MissingInputError, StoreError
 from loanloom.files import Folder
 from loanloom.sources.store import Store
 from loanloom.sources.tables import checked
@@ -48,10 +48,13 @@ def run_into_store(
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(spark, root)
-        if batch_id <= store.report.get(last_batch, -1):
+        applied = store.report.get(last_batch, -1)
+        if batch_id == applied:
             # Spark saves its own state only as a batch is read, so it must still be read.
             batch.write.format("noop").mode("append").save()
             return
+        if batch_id != applied + 1:
+            raise StoreError(f"{root} holds batch {applied}, but its stream is at {batch_id}")
         with intermediate_tables(spark), store:
             apply_batch(store, batch)
             store.note(**{last_batch: batch_id})

@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 import pytest
 
 from loanloom.plans import loading, loading_sql, matrix, matrix_sql, refresh, refresh_sql
+from loanloom.sources import deliveries
 from loanloom.sources.deliveries import CREDIT_FEED, PAYMENT_FEED
 from loanloom.sources.store import Store
 from tests.awkward_tables import build_tables, write_tables
@@ -40,6 +41,16 @@ def test_the_quarantine_keeps_each_damaged_record_with_its_first_cause(spark, tm
     ]
 
 
+def test_files_that_are_cut_into_pieces_give_the_same_results(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(deliveries, "MIN_PIECE_RECORDS", 2)
+    for job, sql in (
+        (loading.csv_scan, loading_sql.SOUND_CREDIT_RECORDS),
+        (loading.csv_validation, loading_sql.RECORD_COUNTS_BY_FILE),
+        (loading.csv_schema_inference, loading_sql.FEED_COLUMN_TYPES),
+    ):
+        assert_same_table(job(spark, awkward_folder), run_sql(awkward_folder, sql))
+
+
 @pytest.mark.parametrize(
     ("job", "feed", "sql"),
     [

@@ -1,6 +1,8 @@
 """Every stream gives its batch result, whatever the arrival order, batch size and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,3 +74,34 @@ def test_a_batch_writes_only_the_applicants_that_it_changed(spark, tmp_path, out
         features.stream_installment_features(spark, str(tmp_path), output)
     _, change = Store(spark, output).paths()["installments_features"]
     assert spark.read.parquet(change).count() == 1
+
+
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path, output):
+    statements = build_tables()["credit_card"]
+    inbox, folder = tmp_path / "credit_card.parquet", str(tmp_path)
+
+    def wait_for_commit(version: int) -> None:
+        deadline = time.monotonic() + 120
+        while Store(spark, output).version < version:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    write_tables(inbox, {"first": statements[:5], "_second": statements[5:]})
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(profiles.stream_column_ranges, spark, folder, output, poll_seconds=1)
+        try:
+            wait_for_commit(1)
+            (inbox / "_second.parquet").rename(inbox / "second.parquet")
+            wait_for_commit(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_same_table(running.result(), run_sql(folder, results_sql.CARD_RANGES))
+
+
+def test_a_stream_out_of_step_with_its_tables_refuses_to_go_on(spark, awkward_folder, output):
+    with Store(spark, output) as store:
+        store.note(card_ranges_last_batch=5)
+    with pytest.raises(Exception, match="holds batch 5, but its stream is at 0"):
+        profiles.stream_column_ranges(spark, awkward_folder, output)
