@@ -3,7 +3,8 @@
 Cross-validation and feature comparisons need many models of the same rows. Fitting each with
 MLlib takes its own cached copy and some forty passes. Here one pass sums the gradients and
 Hessians of all the models, and about six passes reach the optimum. Only those sums, whose size
-depends on the number of features alone, leave the executors.
+depends on the number of features alone, leave the executors. A model with too many features for a
+Hessian is left to MLlib.
 """
 
 import math
@@ -11,18 +12,24 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.models import logistic_model
-from loanloom.models.logistic_model import LogisticModel, as_matrix
+from loanloom.models.logistic_model import LogisticModel, as_arrays, as_matrix
 from loanloom.operators.frames import aggregate
 
 # The model's code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(logistic_model)
 
+# Up to here a task's sums for one model stay under 2 MB.
+MAX_NEWTON_FEATURES = 700
+
 
 @dataclass(frozen=True)
 class Learner:
@@ -37,7 +44,7 @@ class Learner:
     penalty: float = 0.005
     clip: float = math.inf
     tolerance: float = 1e-5
-    max_iterations: int = 100
+    max_iterations: int = 300
 
 
 @dataclass(frozen=True)
@@ -69,11 +76,16 @@ def fit_logistic(examples: DataFrame, trials: Sequence[Trial], learner: Learner)
     """
     moments = _moments_by_fold(examples)
     fits = [_first_guess(trial, moments, learner.clip) for trial in trials]
-    for _ in range(learner.max_iterations):
-        unfinished = [fit for fit in fits if fit.has_both_labels and not fit.converged]
-        if not unfinished:
-            break
-        for fit, terms in zip(unfinished, _sum_loss_terms(examples, unfinished)):
+
+    def unfinished() -> list[Fit]:
+        learnable = (fit for fit in fits if fit.has_both_labels and not fit.converged)
+        return [fit for fit in learnable if fit.iterations < learner.max_iterations]
+
+    for fit in unfinished():
+        if len(fit.model.positions) > MAX_NEWTON_FEATURES:
+            _fit_with_mllib(examples, fit, learner)
+    while going := unfinished():
+        for fit, terms in zip(going, _sum_loss_terms(examples, going)):
             _take_step(fit, terms / fit.n_examples, learner)
     return fits
 
@@ -83,14 +95,13 @@ def probabilities(models: Sequence[LogisticModel]) -> Column:
 
     def score(values: pa.Array) -> pa.Array:
         rows = as_matrix(values)
-        scores = np.column_stack([model.probabilities(rows) for model in models])
-        return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(models)), scores.ravel())
+        return as_arrays(np.column_stack([model.probabilities(rows) for model in models]))
 
     return F.arrow_udf(score, "array<double>")("values")
 
 
-def _moments_by_fold(examples: DataFrame):
-    """A small pandas table of counts, extremes, mean and variance per fold and feature."""
+def _moments_by_fold(examples: DataFrame) -> pd.DataFrame:
+    """Counts, extremes, mean and variance per fold and feature."""
     cells = examples.selectExpr("fold", "label", "posexplode(values) AS (position, value)")
     moments = aggregate(
         cells,
@@ -106,13 +117,13 @@ def _moments_by_fold(examples: DataFrame):
     return moments.toArrow().to_pandas().sort_values(["position", "fold"]).set_index("position")
 
 
-def _first_guess(trial: Trial, moments, clip: float) -> Fit:
+def _first_guess(trial: Trial, moments: pd.DataFrame, clip: float) -> Fit:
     """Standardises by the trial's own folds, drops constant features, starts at the base rate."""
     folds = moments[moments.fold != trial.held_out_fold]
     n_examples, n_positive = folds.drop_duplicates("fold")[["n_examples", "n_positive"]].sum()
     folds = folds[folds.index.isin(trial.positions) & (folds.n > 0)]
 
-    def pooled(values):
+    def pooled(values: pd.Series) -> pd.Series:
         return (values * folds.n).groupby(level=0).sum() / folds.n.groupby(level=0).sum()
 
     means = pooled(folds.centre)
@@ -175,3 +186,23 @@ def _take_step(fit: Fit, mean_terms: np.ndarray, learner: Learner) -> None:
         fit.converged = bool(np.abs(move).max() < learner.tolerance)
     fit.model = replace(fit.model, coefficients=coefficients + move)
     fit.iterations += 1
+
+
+def _fit_with_mllib(examples: DataFrame, fit: Fit, learner: Learner) -> None:
+    """The same optimum by L-BFGS, which takes more passes but no Hessian."""
+    model = fit.model
+
+    def standardise(values: pa.Array) -> pa.Array:
+        return as_arrays(model.inputs(as_matrix(values))[:, 1:])
+
+    own = examples.where(~F.col("fold").eqNullSafe(fit.trial.held_out_fold))
+    features = array_to_vector(F.arrow_udf(standardise, "array<double>")("values"))
+    fitted = LogisticRegression(
+        regParam=2 * learner.penalty,
+        standardization=False,
+        tol=learner.tolerance**2,
+        maxIter=learner.max_iterations,
+    ).fit(own.select("label", features.alias("features")))
+    fit.model = replace(model, coefficients=np.r_[fitted.intercept, fitted.coefficients.toArray()])
+    fit.iterations = fitted.summary.totalIterations
+    fit.converged = fit.iterations < learner.max_iterations

@@ -11,6 +11,11 @@ def as_matrix(values: pa.Array) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
 
 
+def as_arrays(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column with one array per row."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """Weights for standardised features.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanloom.workspace import materialized
@@ -28,7 +28,7 @@ def number_rows(table: DataFrame, group: Sequence[str], orders: Mapping[str, str
     return table
 
 
-def _row_index(window):
+def _row_index(window: WindowSpec) -> Column:
     return F.row_number().over(window).cast("bigint") - 1
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
 
+from loanloom.models import logistic
 from loanloom.models.boosting import fit_boosted_trees, with_vectors
 from loanloom.models.evaluation import area_under_curve
 from loanloom.models.logistic import Learner, Trial, fit_logistic
@@ -32,9 +33,11 @@ def descend(values: np.ndarray, labels: np.ndarray, known: np.ndarray) -> np.nda
     inputs = np.c_[np.ones(len(values)), scaled.fillna(0)]
     own, weights = inputs[known], np.zeros(inputs.shape[1])
     step = 1 / (np.linalg.norm(own, 2) ** 2 / len(own) / 4 + 0.01)
-    for _ in range(60_000):
+    gradient = np.ones(1)
+    while np.abs(gradient).max() > 1e-13:
         errors = (1 + np.tanh(own @ weights / 2)) / 2 - labels[known]
-        weights -= step * (own.T @ errors / len(own) + 0.01 * np.r_[0, weights[1:]])
+        gradient = own.T @ errors / len(own) + 0.01 * np.r_[0, weights[1:]]
+        weights -= step * gradient
     return (1 + np.tanh(inputs @ weights / 2)) / 2
 
 
@@ -77,6 +80,15 @@ def test_models_fitted_together_reach_their_own_optima(spark, planted):
         np.testing.assert_allclose(fit.model.probabilities(values), expected, atol=1e-8)
 
 
+def test_a_model_too_wide_for_a_hessian_reaches_the_same_optimum(spark, planted, monkeypatch):
+    examples, trials = examples_of(spark, *planted), [Trial(range(5), 1), Trial([0])]
+    expected = fit_logistic(examples, trials, Learner(clip=3))
+    monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", 1)
+    for fit, by_newton in zip(fit_logistic(examples, trials, Learner(clip=3)), expected):
+        assert fit.converged
+        np.testing.assert_allclose(fit.model.coefficients, by_newton.model.coefficients, atol=1e-5)
+
+
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, planted):
     (fit,) = fit_logistic(examples_of(spark, *planted), [Trial([0])], Learner(max_iterations=1))
     assert (fit.iterations, fit.converged) == (1, False)

@@ -77,8 +77,9 @@ def test_a_batch_writes_only_the_applicants_that_it_changed(spark, tmp_path, out
 
 
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path, output):
-    statements = build_tables()["credit_card"]
-    inbox, folder = tmp_path / "credit_card.parquet", str(tmp_path)
+    tables = build_tables()
+    statements = tables.pop("credit_card")
+    inbox, folder = tmp_path / "credit_card.parquet", write_tables(tmp_path, tables)
 
     def wait_for_commit(version: int) -> None:
         deadline = time.monotonic() + 120
