@@ -74,7 +74,10 @@ def join_wide_features(parent: DataFrame, features: Iterable[DataFrame], key: st
 
 
 def with_keys(table: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key occurs in ``keys``, with the table's columns in their order."""
+    """The rows whose key occurs in ``keys``, with the table's columns in their order.
+
+    Spark broadcasts few keys. With many, adaptive execution splits the table's hot partitions.
+    """
     return keep_columns(table.join(keep_columns(keys, key), [*key], "left_semi"), table.columns)
 
 

@@ -32,7 +32,11 @@ _BOTH_APPLICANTS = (TRAINING_APPLICANTS, NEW_APPLICANTS)
 
 @job
 def key_integrity(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Audits every link between tables: null keys, orphans, childless parents, largest group."""
+    """Audits every link between tables: null keys, orphans, childless parents, largest group.
+
+    Joins and rollups drop null keys and orphans silently; this shows how much that is. Returns one
+    row per child table and key column.
+    """
     tables = read_tables(spark, input_dir, [*LOAN_TABLES, NEW_APPLICANTS])
     applicants = union_all(tables[name].select(APPLICANT) for name in _BOTH_APPLICANTS)
     links = (
@@ -51,6 +55,8 @@ def history_route_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
     """Finds applicants whose history rows name one applicant while their loan names another.
 
     The features group such rows by their own applicant; the wide table goes through the loan.
+    Returns one row per history table and applicant concerned, counting the rows that reach them
+    by both routes, only directly, or only through the loan.
     """
     tables = read_tables(spark, input_dir, ["previous_application", *LOAN_HISTORIES])
     rows = union_named(
@@ -60,6 +66,7 @@ def history_route_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
     claims = f"""array(
         struct(direct AS {APPLICANT}, IF(direct <=> owner, 'both', 'direct_only') AS route),
         struct(nullif(owner, direct) AS {APPLICANT}, 'loan_only' AS route))"""
+    # Counting first leaves a loan with one row per applicant it names, however long its history.
     routed = (
         aggregate(rows, ["table_name", LOAN, "direct"], "count(*) AS n")
         .join(owners, LOAN, "left")
@@ -77,7 +84,11 @@ def history_route_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def history_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Shows which combinations of history the applicants have, and the default rate of each."""
+    """Shows which combinations of history the applicants have, and the default rate of each.
+
+    An applicant without rows in a table has null in all its features, so these combinations explain
+    most gaps in the matrix. Returns one row per combination of ``has_`` flags.
+    """
     tables = read_tables(spark, input_dir)
     histories = {name: tables[name] for name in HISTORIES}
     histories["bureau_balance"] = months_per_credit(tables).where("n_months > 0")
@@ -95,7 +106,11 @@ def history_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 def sample_coverage(
     spark: SparkSession, input_dir: str, fraction: float = PROTOTYPE_FRACTION
 ) -> DataFrame:
-    """Measures how much of its parents' history a prototype keeps when each table is cut alone."""
+    """Measures how much of its parents' history a prototype keeps when each table is cut alone.
+
+    A history row is wanted if its parent is in the prototype. Returns one row per history table,
+    where ``coverage`` is the share of the wanted rows that its own cut keeps.
+    """
     tables = read_tables(spark, input_dir)
     cuts = for_each(spark, tables, lambda name: head_fraction(tables[name], POSITION, fraction))
 
@@ -125,6 +140,10 @@ def sample_coverage(
 
 @job
 def new_applicant_fit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Checks the new applicants against the ranges, types and categories of the training ones."""
+    """Checks the new applicants against the ranges, types and categories of the training ones.
+
+    Returns one row per column. ``n_unseen`` counts values that a model has never met, and
+    ``n_overflow`` those that the column's narrowed integer type could not hold.
+    """
     known, new = read_tables(spark, input_dir, _BOTH_APPLICANTS).values()
     return audit_fit(known, new, skip=[APPLICANT, POSITION])

@@ -62,7 +62,11 @@ def split_label(spark: SparkSession, input_dir: str, output_dir: str | None = No
 def category_vocabulary(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learns and stores the values of every text column, in indicator order and in code order."""
+    """Learns and stores the values of every text column, in indicator order and in code order.
+
+    Returns one row per table, column and value. ``sorted_index`` is the place of its indicator, and
+    ``first_seen_code`` its label code.
+    """
     vocabularies = learn_vocabularies(read_tables(spark, input_dir), POSITION)
     with Store(spark, output_dir) as store:
         return store.write("vocabularies", vocabularies)
@@ -107,7 +111,10 @@ def bureau_encoded(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 @job
 def label_encode(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replaces the applicants' text by codes in order of first appearance, and stores the codes."""
+    """Replaces the applicants' text by codes in order of first appearance, and stores the codes.
+
+    Codes start at 0 and null gives -1. Returns one row per applicant.
+    """
     applicants = read_table(spark, input_dir, TRAINING_APPLICANTS)
     with Store(spark, output_dir) as store:
         codes = store.write("codes", learn_codes(applicants, POSITION))

@@ -147,7 +147,10 @@ def _store_rollup(
 def bureau_balance_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Per outside credit, the share of each monthly status and the number of months."""
+    """Per outside credit, the share of each monthly status and the number of months.
+
+    Stores one row per credit; returns one row per credit and feature.
+    """
     return _store_rollup(spark, input_dir, output_dir, "bureau_balance")
 
 
@@ -155,7 +158,11 @@ def bureau_balance_features(
 def bureau_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Per applicant, the means over their outside credits, each credit weighing the same."""
+    """Per applicant, the means over their outside credits, each credit weighing the same.
+
+    Months are first rolled up to credits, then credits to applicants: a mean of means. Stores one
+    row per applicant; returns one row per applicant and feature.
+    """
     tables = read_tables(spark, input_dir, ["bureau", "bureau_balance"])
     with Store(spark, output_dir) as store:
         stored = store.write_features(features_table("bureau"), roll_up(tables, "bureau"))
@@ -166,7 +173,11 @@ def bureau_features(
 def previous_application_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Per applicant, the means, text value shares and number of their earlier applications."""
+    """Per applicant, the means, text value shares and number of their earlier applications.
+
+    Columns are chosen by type. Stores one row per applicant; returns one row per applicant and
+    feature.
+    """
     return _store_rollup(spark, input_dir, output_dir, "previous_application")
 
 
@@ -174,7 +185,10 @@ def previous_application_features(
 def pos_cash_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Per applicant, the means, status shares and number of their monthly loan statements."""
+    """Per applicant, the means, status shares and number of their monthly loan statements.
+
+    Stores one row per applicant; returns one row per applicant and feature.
+    """
     return _store_rollup(spark, input_dir, output_dir, "pos_cash")
 
 
@@ -182,7 +196,10 @@ def pos_cash_features(
 def credit_card_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Per applicant, the means, status shares and number of their monthly card statements."""
+    """Per applicant, the means, status shares and number of their monthly card statements.
+
+    Stores one row per applicant; returns one row per applicant and feature.
+    """
     return _store_rollup(spark, input_dir, output_dir, "credit_card")
 
 
@@ -190,7 +207,10 @@ def credit_card_features(
 def installment_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Per applicant, the mean of every payment measure and the number of payments."""
+    """Per applicant, the mean of every payment measure and the number of payments.
+
+    Missed payments count too. Stores and returns one row per applicant.
+    """
     features = ROLLUPS["installments"].apply(read_table(spark, input_dir, "installments"))
     with Store(spark, output_dir) as store:
         return store.write_features(features_table("installments"), features).wide(APPLICANT)
@@ -198,6 +218,10 @@ def installment_features(
 
 @job
 def previous_loan_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per applicant, the means over their earlier loans, each loan weighing the same."""
+    """Per applicant, the means over their earlier loans, each loan weighing the same.
+
+    In the other rollups a long loan outweighs a short one. Here statements and payments are
+    averaged per loan first. Returns one row per applicant and feature.
+    """
     tables = read_tables(spark, input_dir, ["previous_application", *LOAN_HISTORIES])
     return roll_up_loans(tables).long(APPLICANT)

@@ -16,7 +16,6 @@ from loanloom.operators.compaction import compact, learn_widths, narrow
 from loanloom.operators.features import FeatureTable, unpack
 from loanloom.operators.joins import join_features
 from loanloom.operators.profiling import table_shapes
-from loanloom.operators.sampling import head_fraction
 from loanloom.plans.loading import find_exports
 from loanloom.plans.recipe import open_recipe, store_recipe
 from loanloom.session import for_each, together
@@ -31,6 +30,7 @@ from loanloom.sources.tables import (
     TRAINING_APPLICANTS,
     Tables,
     checked,
+    read_first_parts,
     read_table,
     read_tables,
     table_stamps,
@@ -66,15 +66,12 @@ def training_matrix_sampled(
     fraction: float = TRIAL_FRACTION,
 ) -> DataFrame:
     """A trial run of the training matrix on the first fraction of each table, narrowed."""
-    whole = read_tables(spark, input_dir)
-
-    def cut(name: str) -> DataFrame:
-        return compact(head_fraction(whole[name], POSITION, fraction), _NEVER_NARROWED)
-
+    cuts = read_first_parts(spark, input_dir, fraction)
+    tables = for_each(spark, cuts, lambda name: compact(cuts[name], _NEVER_NARROWED))
     stamps = table_stamps(spark, input_dir)
     stamps = {name: f"{stamp} first {fraction}, narrowed" for name, stamp in stamps.items()}
     with Store(spark, output_dir) as store:
-        store_training_run(store, for_each(spark, whole, cut), stamps)
+        store_training_run(store, tables, stamps)
     return stored_matrix_cells(store)
 
 

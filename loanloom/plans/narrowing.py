@@ -50,7 +50,10 @@ def _store_narrowed(
 def narrow_integers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stores every integer column in the smallest type that strictly contains its range."""
+    """Stores every integer column in the smallest type that strictly contains its range.
+
+    No value changes. Returns one row per table and integer column, with its range and new type.
+    """
     return _store_narrowed(spark, input_dir, output_dir, is_integer).selectExpr(
         "table_name",
         "column_name",
@@ -62,7 +65,11 @@ def narrow_integers(
 
 @job
 def narrow_floats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stores every floating column rounded to half, single or double precision, by its range."""
+    """Stores every floating column rounded to half, single or double precision, by its range.
+
+    Half and single columns are stored as 32-bit floats. Returns one row per table and floating
+    column, with its precision and rounded range.
+    """
 
     def rounded(extreme: str) -> str:
         # Rounding keeps the order, so the extremes of the stored values need no second pass.
@@ -98,7 +105,11 @@ def compact_table(
 
 @job
 def compaction_error(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measures how far narrowing moves each floating column's values and per-applicant means."""
+    """Measures how far narrowing moves each floating column's values and per-applicant means.
+
+    Run it before deciding to build features from narrowed tables. Returns one row per history table
+    and floating column.
+    """
     tables = read_tables(spark, input_dir, APPLICANT_HISTORIES)
     errors = for_each(spark, tables, lambda name: rounding_errors(tables[name], APPLICANT))
     return union_named(errors)

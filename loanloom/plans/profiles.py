@@ -35,20 +35,30 @@ def _profile_each(
 
 @job
 def table_shape(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Reports the number of rows and columns of every exported table."""
+    """Reports the number of rows and columns of every exported table.
+
+    The order column ``file_pos`` is no field of an export and isn't counted.
+    """
     return profiling.table_shapes(read_tables(spark, input_dir, EXPORTED_TABLES), skip=[POSITION])
 
 
 @job
 def column_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Gives the lowest value, highest value and gaps of every numeric column."""
+    """Gives the lowest value, highest value and gaps of every numeric column.
+
+    These ranges decide how far a column can be narrowed. Returns one row per table and column.
+    """
     ranges = _profile_each(spark, input_dir, lambda t: profiling.column_ranges(t, [POSITION]))
     return ranges.drop("is_integer", "narrowest")
 
 
 @job
 def column_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Joins the data dictionary to the real columns, to show undocumented and stale entries."""
+    """Joins the data dictionary to the real columns, to show undocumented and stale entries.
+
+    Returns one row per table and column that is real, described or both. An undocumented column has
+    ``n_entries`` 0; a stale entry has no ``data_type``. The first description counts.
+    """
     key = ["table_name", "column_name"]
     real = _profile_each(spark, input_dir, lambda t: profiling.column_gaps(t, [POSITION]))
     entries = aggregate(
@@ -62,7 +72,10 @@ def column_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def approx_distinct_values(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimates every column's distinct values, to foresee indicator widths and group counts."""
+    """Estimates every column's distinct values, to foresee indicator widths and group counts.
+
+    Returns one row per table and column; estimates are well within 5% of the true number.
+    """
     return _profile_each(spark, input_dir, lambda t: sketches.distinct_counts(t, [POSITION]))
 
 
@@ -70,7 +83,11 @@ def approx_distinct_values(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_column_quantiles(
     spark: SparkSession, input_dir: str, rank_error: float = 0.001
 ) -> DataFrame:
-    """Estimates five quantiles of every measure, to show the outliers that ranges hide."""
+    """Estimates five quantiles of every measure, to show the outliers that ranges hide.
+
+    Returns one row per table, measure and ``pct``, with a value whose rank is within ``rank_error``
+    of it.
+    """
     skip = [POSITION, LABEL, *IDS]
     return _profile_each(
         spark, input_dir, lambda t: sketches.quantiles(t, QUANTILE_PERCENTS, rank_error, skip)
@@ -79,7 +96,11 @@ def approx_column_quantiles(
 
 @job
 def approx_heavy_keys(spark: SparkSession, input_dir: str, share: float = 0.01) -> DataFrame:
-    """Finds the applicants who hold a large share of a history table, without a shuffle by key."""
+    """Finds the applicants who hold a large share of a history table, without a shuffle by key.
+
+    Such applicants dominate joins. Everyone with at least ``share`` of a table's rows is reported,
+    and no one with less than half of that.
+    """
     return _profile_each(
         spark, input_dir, lambda t: sketches.heavy_keys(t, APPLICANT, share), APPLICANT_HISTORIES
     )

@@ -52,7 +52,11 @@ CREDIT_CORRECTIONS = "bureau_corrections"
 
 @job
 def bureau_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merges delivered credit reports into the stored bureau table; the last one received wins."""
+    """Merges delivered credit reports into the stored bureau table; the last one received wins.
+
+    A report replaces all rows of its credit, or adds the credit. Returns the merged table, in which
+    delivered rows have a ``file_id`` and exported ones a ``file_pos``.
+    """
     deliveries = read_table(spark, input_dir, DELIVERIES)
     store = Store(spark, output_dir)
     if "bureau" not in store:
@@ -71,7 +75,11 @@ def bureau_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
 def installment_features_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Updates the stored payment features from deliveries, without reading old payments again."""
+    """Updates the stored payment features from deliveries, without reading old payments again.
+
+    Sums and counts are stored beside the means, so the result equals a full rebuild. Returns one
+    row per applicant.
+    """
     store = Store(spark, output_dir)
     if PAYMENT_FEATURES not in store:
         payments = read_table(spark, input_dir, "installments")
@@ -127,7 +135,7 @@ def merge_credit_reports(store: Store, reports: DataFrame) -> None:
     reports = keep_columns(reports.selectExpr("*", f"bigint(NULL) AS {POSITION}"), stored.columns)
     winners = winning_reports(reports, stored.where("file_id IS NOT NULL"))
     changes = store.upsert("bureau", winners, [CREDIT])
-    replaced = with_keys(stored.select(CREDIT), changes, CREDIT).distinct()
+    replaced = with_keys(stored.select(CREDIT).distinct(), changes, CREDIT)
     n_changed, n_replaced = together(store.spark, changes.count, replaced.count)
     store.note(credits_added=n_changed - n_replaced, credits_replaced=n_replaced)
 

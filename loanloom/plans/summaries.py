@@ -36,7 +36,10 @@ def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def default_rate_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Gives the default rate for every value of every text column of the applicants."""
+    """Gives the default rate for every value of every text column of the applicants.
+
+    Returns one row per column and value. The rate is among the applicants with a known outcome.
+    """
     applicants = read_table(spark, input_dir, TRAINING_APPLICANTS)
     cells = text_cells(applicants, text_columns(applicants), [LABEL])
     return aggregate(cells, ["column_name", "value"], *OUTCOME_COUNTS)
@@ -65,7 +68,10 @@ def category_shares(
     key: str = "channel",
     column: str = "outcome",
 ) -> DataFrame:
-    """Gives each category's share per key: by default, application outcomes per sales channel."""
+    """Gives each category's share per key: by default, application outcomes per sales channel.
+
+    Returns every combination of key and category, with share 0 where it never occurs.
+    """
     return aggregates.category_shares(read_table(spark, input_dir, table), key, column)
 
 

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.files import Folder
 from loanloom.operators.columns import cast_columns, require_columns
+from loanloom.operators.sampling import head_fraction
 from loanloom.session import for_each
 from loanloom.sources.store import Store
+from loanloom.workspace import materialized
 
 APPLICANT = "sk_id_curr"
 CREDIT = "sk_id_bureau"
@@ -83,6 +85,19 @@ def read_tables(spark: SparkSession, input_dir: str, names: Iterable[str] = LOAN
     return for_each(spark, names, lambda name: read_table(spark, input_dir, name))
 
 
+def read_first_parts(spark: SparkSession, input_dir: str, fraction: float) -> Tables:
+    """The loan tables, each cut on its own to its first fraction.
+
+    The cuts are written out, so that the passes that follow don't scan the whole tables again.
+    """
+    whole = read_tables(spark, input_dir)
+
+    def cut(name: str) -> DataFrame:
+        return materialized(head_fraction(whole[name], POSITION, fraction), name)
+
+    return whole if fraction == 1 else for_each(spark, whole, cut)
+
+
 def table_stamps(spark: SparkSession, input_dir: str) -> dict[str, str]:
     """For each loan table, text that changes whenever its files do."""
     folder, stored = Folder(spark, input_dir), Store(spark, input_dir).paths()

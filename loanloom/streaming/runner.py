@@ -22,7 +22,9 @@ def read_table_stream(
     if not folder.exists(file):
         raise MissingInputError(f"{folder.root} holds no {file} to stream from")
     schema = spark.read.parquet(folder.path(file)).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a late file that is a week older than the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(schema).options(**options)
     # The file source wants a folder or a pattern. As a pattern, a single file will do too.
     return checked(name, reader.parquet(folder.path("{" + file + "}")))
 

@@ -1,5 +1,6 @@
 """Every stream gives its batch result, whatever the arrival order, batch size and restarts."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -56,6 +57,8 @@ def test_stops_around_a_commit_lose_and_double_nothing(
 
     arrive(9, 12)
     arrive(12, None)
+    a_year_ago = time.time() - 365 * 86400
+    os.utime(inbox / "from-12.parquet", (a_year_ago, a_year_ago))
     assert_same_table(job(spark, folder, output, files_per_batch=1), run_sql(folder, sql))
     assert Store(spark, output).version == 4
 
