@@ -118,29 +118,28 @@ def _moments_by_fold(examples: DataFrame) -> pd.DataFrame:
 
 
 def _first_guess(trial: Trial, moments: pd.DataFrame, clip: float) -> Fit:
-    """Standardises by the trial's own folds, drops constant features, starts at the base rate."""
+    """The model without weights that gives everyone the base rate of the trial's own folds."""
     folds = moments[moments.fold != trial.held_out_fold]
     n_examples, n_positive = folds.drop_duplicates("fold")[["n_examples", "n_positive"]].sum()
-    folds = folds[folds.index.isin(trial.positions) & (folds.n > 0)]
+    positions, means, deviations = _pool_folds(folds[folds.index.isin(trial.positions)])
+    coefficients = np.zeros(1 + len(positions))
+    coefficients[0] = math.log((n_positive + 0.5) / (n_examples - n_positive + 0.5))
+    model = LogisticModel(positions, means, deviations, coefficients, clip)
+    return Fit(trial, model, int(n_examples), has_both_labels=bool(0 < n_positive < n_examples))
+
+
+def _pool_folds(moments: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions, means and deviations of the features that are neither empty nor constant."""
+    folds = moments[moments.n > 0]
+    by_feature = folds.groupby("position")
 
     def pooled(values: pd.Series) -> pd.Series:
-        return (values * folds.n).groupby(level=0).sum() / folds.n.groupby(level=0).sum()
+        return (values * folds.n).groupby("position").sum() / by_feature.n.sum()
 
     means = pooled(folds.centre)
-    variances = pooled(folds.spread + (folds.centre - means.reindex(folds.index)) ** 2)
-    varying = folds.low.groupby(level=0).min() < folds.high.groupby(level=0).max()
-    positions = means.index[varying & (variances > 0)]
-
-    coefficients = np.zeros(1 + len(positions))
-    coefficients[0] = math.log((n_positive + 0.5) / (n_examples - n_positive + 0.5))
-    model = LogisticModel(
-        positions.to_numpy(int),
-        means[positions].to_numpy(float),
-        np.sqrt(variances[positions].to_numpy(float)),
-        coefficients,
-        clip,
-    )
-    return Fit(trial, model, int(n_examples), has_both_labels=bool(0 < n_positive < n_examples))
+    deviations = pooled(folds.spread + (folds.centre - means.reindex(folds.index)) ** 2) ** 0.5
+    varying = means.index[(by_feature.low.min() < by_feature.high.max()) & (deviations > 0)]
+    return varying.to_numpy(int), means[varying].to_numpy(), deviations[varying].to_numpy()
 
 
 def _sum_loss_terms(examples: DataFrame, fits: Sequence[Fit]) -> list[np.ndarray]:

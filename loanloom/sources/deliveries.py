@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import csv_text
 from loanloom.functions.sql_text import quoted, text
+from loanloom.operators.frames import aggregate
 from loanloom.operators.inference import infer_types
 from loanloom.operators.joins import without_keys
 from loanloom.session import together
@@ -131,7 +132,7 @@ def parse_records(pieces: DataFrame, feed: Feed) -> DataFrame:
     ``cause`` is null for a sound record. A damaged one also keeps its text in ``record``.
     """
     records = _numbered_records(pieces, "received_at", "file_id").where("record_no > 0")
-    values, misfits = [], ["false"]
+    values, misfits = [], []
     for index, (name, data_type) in enumerate(feed.fields.items()):
         field = f"get(fields, {index})"
         values.append(f"{csv_text.parsed(field, data_type)} AS {quoted(name)}")
@@ -190,6 +191,27 @@ def load_new_files(store: Store, deliveries: DataFrame, feed: Feed) -> DataFrame
     return records
 
 
+def tally_records(deliveries: DataFrame, feed: Feed) -> DataFrame:
+    """Each damaged record, and per file one row with a null ``cause`` for its ``n`` sound ones."""
+    records = parse_records(pieces_once(feed.files(deliveries)), feed).selectExpr(
+        "file_id", "IF(cause IS NULL, NULL, record_no) AS record_no", "cause", "record"
+    )
+    return aggregate(records, QUARANTINE_COLUMNS, "count(*) AS n")
+
+
+def count_by_cause(deliveries: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Per file: how often it was delivered, and its records in all, by cause and sound."""
+    conditions = {
+        "n_records": "true",
+        **{f"n_{cause}": f"cause = '{cause}'" for cause in CAUSES},
+        "n_sound": "cause IS NULL",
+    }
+    sums = (f"sum(IF({condition}, n, 0)) AS {name}" for name, condition in conditions.items())
+    files = aggregate(deliveries, ["file_id", "feed"], "count(*) AS n_deliveries")
+    counts = aggregate(tallies, ["file_id"], *sums)
+    return files.join(counts, "file_id", "left").fillna(0, list(conditions))
+
+
 def infer_feed_types(deliveries: DataFrame) -> DataFrame:
     """The type of every header column of every feed, from all records of the header's length."""
     pieces = pieces_once(deliveries).selectExpr("*", f"{csv_text.fields('header')} AS names")

@@ -95,20 +95,21 @@ def _mean_status_shares(links: DataFrame, counts: DataFrame) -> DataFrame:
         "sum(n_months) AS all_months",
         "collect_list(struct(IF(has_status, status, NULL) AS status, n_months)) AS statuses",
     )
-    per_status = aggregate(
+    # A credit has one row per status from here on, and is counted at the first of them.
+    credit_shares = (
         lookup_join(links, per_credit, CREDIT)
         .selectExpr(APPLICANT, "all_months", "posexplode(statuses) AS (place, entry)")
-        .selectExpr("*", "entry.*"),
-        [APPLICANT, "status"],
-        "sum(n_months / all_months) AS share_sum",
-        "count_if(place = 0) AS n_first",
+        .selectExpr(APPLICANT, "entry.status", "entry.n_months / all_months AS share", "place")
+    )
+    per_status = aggregate(
+        credit_shares, [APPLICANT, "status"], "sum(share) AS total", "count_if(place = 0) AS n"
     )
-    sums = "collect_list(struct(status, share_sum)) FILTER (WHERE status IS NOT NULL)"
-    return per_key(
-        per_status, APPLICANT, "sum(n_first) AS n_credits", f"map_from_entries({sums}) AS sums"
-    ).selectExpr(
-        APPLICANT, "n_credits", "transform_values(sums, (_, total) -> total / n_credits) AS shares"
+    totals = "collect_list(struct(status, total)) FILTER (WHERE status IS NOT NULL)"
+    per_applicant = per_key(
+        per_status, APPLICANT, "sum(n) AS n_credits", f"map_from_entries({totals}) AS totals"
     )
+    shares = "transform_values(totals, (_, total) -> total / n_credits)"
+    return per_applicant.selectExpr(APPLICANT, "n_credits", f"{shares} AS shares")
 
 
 @job
