@@ -23,7 +23,8 @@ CAUSES = ("wrong_length", "missing_id", "bad_value")
 RECORD_ORDER = ("received_at", "file_id", "record_no")
 QUARANTINE_COLUMNS = ("file_id", "record_no", "cause", "record")
 
-# How a large file is cut up, so that many tasks share the work of parsing it.
+# How a large file is cut up, so that many tasks share the work of parsing it. A stream remembers
+# the pieces it has loaded, so these must not change while its saved state is in use.
 MIN_PIECE_RECORDS = 5_000
 MAX_PIECES_PER_FILE = 128
 
