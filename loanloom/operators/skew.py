@@ -135,8 +135,9 @@ def _join_on_grid(
     joined = sides[0]
     if forecast.joined_rows > max(2 * forecast.input_rows, MIN_HOT_ROWS):
         # Spark sizes tasks by their input, which says little about a join that multiplies it.
-        tasks = max(task_count(spark), math.ceil(forecast.joined_rows / JOINED_ROWS_PER_TASK))
-        joined = joined.repartition(min(tasks, MAX_JOIN_TASKS), *(f"{name}0" for name in on))
+        waves = math.ceil(forecast.joined_rows / JOINED_ROWS_PER_TASK / task_count(spark))
+        tasks = min(waves * task_count(spark), MAX_JOIN_TASKS)
+        joined = joined.repartition(tasks, *(f"{name}0" for name in on))
     equals = "<=>" if forecast.null_keys_meet else "="
     for axis in axes[1:]:
         match = " AND ".join(f"{name}0 {equals} {name}{axis}" for name in on)

@@ -95,6 +95,7 @@ def training_matrix_from_csv(
         path = folder.path(exports[name])
         return checked(name, read_csv(spark, path, schemas.get(name), fraction=fraction))
 
+    # All headers are checked before any export is written out.
     scans = for_each(spark, exports, read)
     parsed = for_each(spark, exports, lambda name: materialized(scans[name], name))
     widths = for_each(spark, exports, lambda name: learn_widths(parsed[name], _NEVER_NARROWED))

@@ -10,7 +10,7 @@ from loanloom.sources.store import Store
 from loanloom.sources.tables import checked
 from loanloom.workspace import intermediate_tables
 
-# A backlog is worked off in steps of this many files, so a stop loses one step at most.
+# A backlog is worked off in steps of this many files, so a restart repeats one step at most.
 FILES_PER_BATCH = 1000
 
 
@@ -66,5 +66,9 @@ def run_into_store(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    writer.start(checkpointLocation=f"{root}/_streams/{name}").awaitTermination()
+    query = writer.start(checkpointLocation=f"{root}/_streams/{name}")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     return Store(spark, root)
