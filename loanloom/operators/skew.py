@@ -57,7 +57,10 @@ def rows_per_key(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
 def fan_out_join(
     parent: DataFrame, children: Sequence[DataFrame], key: str, match_null_keys: bool = False
 ) -> DataFrame:
-    """Left-joins each child onto the parent in turn. Keys may repeat on every side."""
+    """Left-joins each child onto the parent in turn. Keys may repeat on every side.
+
+    Hot rows are sliced by all their columns, so select the ones you need beforehand.
+    """
     forecast = forecast_join([parent, *children], key, match_null_keys)
     return _join_on_grid(parent, children, key, forecast)
 
