@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.jobs import job
 from loanloom.operators import profiling, sketches
 from loanloom.operators.frames import aggregate, union_named
-from loanloom.sources.dictionary import DICTIONARY, parse_dictionary
+from loanloom.sources.dictionary import read_dictionary
 from loanloom.sources.tables import (
     APPLICANT,
     APPLICANT_HISTORIES,
@@ -16,7 +16,6 @@ from loanloom.sources.tables import (
     LABEL,
     LOAN_TABLES,
     POSITION,
-    read_table,
     read_tables,
 )
 
@@ -62,7 +61,7 @@ def column_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     key = ["table_name", "column_name"]
     real = _profile_each(spark, input_dir, lambda t: profiling.column_gaps(t, [POSITION]))
     entries = aggregate(
-        parse_dictionary(read_table(spark, input_dir, DICTIONARY)).dropna(subset=key),
+        read_dictionary(spark, input_dir).dropna(subset=key),
         key,
         "count(*) AS n_entries",
         "min_by(description, line_no) AS description",

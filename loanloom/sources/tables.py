@@ -51,7 +51,6 @@ REQUIRED_COLUMNS = {
     "credit_card": (LOAN, APPLICANT, MONTH, "name_contract_status"),
     "installments": (LOAN, APPLICANT),
     "csv_files": ("file_id", "feed", "received_at", "content"),
-    "column_descriptions": ("line_no", "raw_line"),
 }
 
 Tables = dict[str, DataFrame]
