@@ -8,6 +8,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.session import prepare_session
 from loanloom.workspace import intermediate_tables
 
 Job = Callable[..., DataFrame]
@@ -54,6 +55,7 @@ def job(function: Job) -> Job:
 
     @wraps(function)
     def run(spark: SparkSession, *args, **options) -> DataFrame:
+        prepare_session(spark)
         with default_settings(spark, JOB_SETTINGS), intermediate_tables(spark):
             return function(spark, *args, **options)
 
@@ -65,5 +67,6 @@ def all_jobs() -> dict[str, Job]:
     """Every job of the library by name."""
     for package in map(importlib.import_module, _JOB_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            importlib.import_module(module.name)
+            if not module.name.endswith("_sql"):
+                importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))

@@ -1,5 +1,8 @@
 """The Spark session, and running independent steps side by side on it."""
 
+import atexit
+import shutil
+import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -9,6 +12,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from loanloom.workspace import LOCAL_FOLDER_SETTING, shared_folder
+
 T = TypeVar("T")
 
 _SESSION_SETTINGS = {
@@ -25,7 +30,20 @@ def build_session(
     builder = SparkSession.builder.appName("loanloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    prepare_session(spark)
+    return spark
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Gives a session on a single machine a work folder, unless it names a shared one.
+
+    That folder is new, and is removed when Python ends. A cluster's session is left as it is.
+    """
+    if spark.sparkContext.master.partition("[")[0] == "local" and not shared_folder(spark):
+        own_folder = tempfile.mkdtemp(prefix="loanloom-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        spark.conf.set(LOCAL_FOLDER_SETTING, own_folder)
 
 
 def task_count(spark: SparkSession) -> int:

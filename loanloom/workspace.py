@@ -1,6 +1,5 @@
 """Intermediate tables in the folder that all executors share, ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,22 +11,26 @@ from loanloom.errors import StoreError
 from loanloom.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Takes its place in a session on a single machine that was started without it.
+LOCAL_FOLDER_SETTING = "spark.loanloom.localFolder"
 
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 
-def new_work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder.
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder that the session names for intermediate tables, if any."""
+    return (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get(LOCAL_FOLDER_SETTING, None)
+    )
+
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+def new_work_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    shared = shared_folder(spark)
     if not shared:
-        if not context.master.startswith("local"):
-            raise StoreError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
-        shared = context.getCheckpointDir()
+        raise StoreError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
