@@ -3,13 +3,14 @@
 Cross-validation and feature comparisons need many models of the same rows. Fitting each with
 MLlib takes its own cached copy and some forty passes. Here one pass sums the gradients and
 Hessians of all the models, and about six passes reach the optimum. Only those sums, whose size
-depends on the number of features alone, leave the executors. A model with too many features for a
-Hessian is left to MLlib.
+depends on the number of features alone, leave the executors. For thousands of features, where a
+Hessian gets too large, a learner can ask for MLlib's L-BFGS instead.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import Literal
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,6 @@ from loanloom.operators.frames import aggregate
 # The model's code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(logistic_model)
 
-# Up to here a task's sums for one model stay under 2 MB.
-MAX_NEWTON_FEATURES = 700
-
 
 @dataclass(frozen=True)
 class Learner:
@@ -38,13 +36,17 @@ class Learner:
     Attributes:
         penalty: the mean loss is minimised plus this times the sum of the squared weights.
         clip: standardised values are limited to this many deviations either way.
-        tolerance: the fit has converged once no coefficient moves by more than this.
+        tolerance: a fit has converged once no entry of that objective's gradient exceeds this,
+            whatever the solver.
+        solver: with ``newton``, a task's sums take 4 bytes times the square of the number of
+            features for each model. ``lbfgs`` needs no such memory, but some ten times the passes.
     """
 
     penalty: float = 0.005
     clip: float = math.inf
-    tolerance: float = 1e-5
+    tolerance: float = 1e-6
     max_iterations: int = 300
+    solver: Literal["newton", "lbfgs"] = "newton"
 
 
 @dataclass(frozen=True)
@@ -81,9 +83,10 @@ def fit_logistic(examples: DataFrame, trials: Sequence[Trial], learner: Learner)
         learnable = (fit for fit in fits if fit.has_both_labels and not fit.converged)
         return [fit for fit in learnable if fit.iterations < learner.max_iterations]
 
-    for fit in unfinished():
-        if len(fit.model.positions) > MAX_NEWTON_FEATURES:
+    if learner.solver == "lbfgs":
+        for fit in unfinished():
             _fit_with_mllib(examples, fit, learner)
+        return fits
     while going := unfinished():
         for fit, terms in zip(going, _sum_loss_terms(examples, going)):
             _take_step(fit, terms / fit.n_examples, learner)
@@ -142,7 +145,9 @@ def _pool_folds(moments: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return varying.to_numpy(int), means[varying].to_numpy(), deviations[varying].to_numpy()
 
 
-def _sum_loss_terms(examples: DataFrame, fits: Sequence[Fit]) -> list[np.ndarray]:
+def _sum_loss_terms(
+    examples: DataFrame, fits: Sequence[Fit], with_hessian: bool = True
+) -> list[np.ndarray]:
     """One pass: each task sums its own rows, and a shuffle adds the tasks' sums term by term."""
     work = [(fit.model, fit.trial.held_out_fold) for fit in fits]
 
@@ -153,7 +158,8 @@ def _sum_loss_terms(examples: DataFrame, fits: Sequence[Fit]) -> list[np.ndarray
             labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
             for index, (model, held_out_fold) in enumerate(work):
                 own = slice(None) if held_out_fold is None else folds != held_out_fold
-                sums[index] = sums.get(index, 0) + model.loss_terms(values[own], labels[own])
+                terms = model.loss_terms(values[own], labels[own], with_hessian)
+                sums[index] = sums.get(index, 0) + terms
         for index, terms in sums.items():
             places = {"model": np.full(len(terms), index), "term": np.arange(len(terms))}
             yield pa.record_batch({**places, "part": terms})
@@ -176,17 +182,24 @@ def _take_step(fit: Fit, mean_terms: np.ndarray, learner: Learner) -> None:
         fit.last_step = fit.last_step / 2
         move = -fit.last_step
     else:
-        gradient = mean_terms[1 : 1 + size] + 2 * penalties * coefficients
+        gradient = _test_convergence(fit, mean_terms, learner)
         upper = np.zeros((size, size))
         upper[np.triu_indices(size)] = mean_terms[1 + size :]
         hessian = upper + np.triu(upper, 1).T + np.diag(2 * penalties)
         move = fit.last_step = -np.linalg.solve(hessian, gradient)
         fit.loss = float(loss)
-        fit.converged = bool(np.abs(move).max() < learner.tolerance)
     fit.model = replace(fit.model, coefficients=coefficients + move)
     fit.iterations += 1
 
 
+def _test_convergence(fit: Fit, mean_terms: np.ndarray, learner: Learner) -> np.ndarray:
+    """Notes whether the fit has converged, and returns the gradient by which that is judged."""
+    weights = fit.model.coefficients[1:]
+    gradient = mean_terms[1 : 2 + len(weights)] + 2 * learner.penalty * np.r_[0, weights]
+    fit.converged = bool(np.abs(gradient).max() <= learner.tolerance)
+    return gradient
+
+
 def _fit_with_mllib(examples: DataFrame, fit: Fit, learner: Learner) -> None:
     """The same optimum by L-BFGS, which takes more passes but no Hessian."""
     model = fit.model
@@ -204,4 +217,5 @@ def _fit_with_mllib(examples: DataFrame, fit: Fit, learner: Learner) -> None:
     ).fit(own.select("label", features.alias("features")))
     fit.model = replace(model, coefficients=np.r_[fitted.intercept, fitted.coefficients.toArray()])
     fit.iterations = fitted.summary.totalIterations
-    fit.converged = fit.iterations < learner.max_iterations
+    (terms,) = _sum_loss_terms(examples, [fit], with_hessian=False)
+    _test_convergence(fit, terms / fit.n_examples, learner)

@@ -46,13 +46,15 @@ class LogisticModel:
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         return _sigmoid(self.inputs(values) @ self.coefficients)
 
-    def loss_terms(self, values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def loss_terms(self, values: np.ndarray, labels: np.ndarray, with_hessian: bool) -> np.ndarray:
         """The rows' summed loss, its gradient and its Hessian's upper triangle, in one vector."""
         inputs = self.inputs(values)
         margins = inputs @ self.coefficients
         chances = _sigmoid(margins)
         loss = np.sum(np.logaddexp(0, margins) - labels * margins)
         gradient = inputs.T @ (chances - labels)
+        if not with_hessian:
+            return np.concatenate([[loss], gradient])
         inputs *= np.sqrt(chances * (1 - chances))[:, None]
         hessian = inputs.T @ inputs
         return np.concatenate([[loss], gradient, hessian[np.triu_indices_from(hessian)]])

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from loanloom.models import logistic
 from loanloom.models.boosting import fit_boosted_trees, with_vectors
 from loanloom.models.evaluation import area_under_curve
 from loanloom.models.logistic import Learner, Trial, fit_logistic
@@ -80,17 +79,19 @@ def test_models_fitted_together_reach_their_own_optima(spark, planted):
         np.testing.assert_allclose(fit.model.probabilities(values), expected, atol=1e-8)
 
 
-def test_a_model_too_wide_for_a_hessian_reaches_the_same_optimum(spark, planted, monkeypatch):
+def test_both_solvers_reach_the_same_optimum(spark, planted):
     examples, trials = examples_of(spark, *planted), [Trial(range(5), 1), Trial([0])]
     expected = fit_logistic(examples, trials, Learner(clip=3))
-    monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", 1)
-    for fit, by_newton in zip(fit_logistic(examples, trials, Learner(clip=3)), expected):
+    found = fit_logistic(examples, trials, Learner(clip=3, solver="lbfgs"))
+    for fit, by_newton in zip(found, expected):
         assert fit.converged
         np.testing.assert_allclose(fit.model.coefficients, by_newton.model.coefficients, atol=1e-5)
 
 
-def test_a_fit_that_runs_out_of_iterations_says_so(spark, planted):
-    (fit,) = fit_logistic(examples_of(spark, *planted), [Trial([0])], Learner(max_iterations=1))
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, planted, solver):
+    learner = Learner(max_iterations=1, solver=solver)
+    (fit,) = fit_logistic(examples_of(spark, *planted), [Trial([0])], learner)
     assert (fit.iterations, fit.converged) == (1, False)
 
 
