@@ -5,11 +5,12 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from loanloom.functions.missing import present
-from loanloom.functions.sql_text import quoted, text_array
+from loanloom.functions.sql_text import quoted
 from loanloom.operators.columns import measure_fields, require_columns
 from loanloom.operators.frames import aggregate
-from loanloom.operators.skew import lookup_join
-from loanloom.operators.vocabulary import learn_categories
+from loanloom.operators.skew import forecast_from_counts, lookup_join
+from loanloom.operators.vocabulary import distinct_values, with_each_value
+from loanloom.workspace import materialized
 
 
 def per_key(table: DataFrame, key: str, *aggregates: str) -> DataFrame:
@@ -48,18 +49,15 @@ def category_shares(table: DataFrame, key: str, column: str) -> DataFrame:
 
     Rows with null in the column count in the denominator.
     """
-    values = learn_categories(table, [column])[column]
-    category = quoted(column)
-    counts = per_key(
-        aggregate(table, [key, column], "count(*) AS _n"),
-        key,
-        "sum(_n) AS _n_rows",
-        f"""map_from_entries(
-                collect_list(struct({category}, _n)) FILTER (WHERE {category} IS NOT NULL)
-            ) AS _counts""",
-    )
-    return counts.selectExpr("*", f"explode({text_array(values)}) AS {category}").selectExpr(
-        quoted(key), category, f"coalesce(_counts[{category}], 0) / _n_rows AS share"
+    require_columns(table, [key, column])
+    cells = table.selectExpr(f"{quoted(key)} AS key", f"string({quoted(column)}) AS value")
+    counts = aggregate(cells, ["key", "value"], "count(*) AS n")
+    sizes = per_key(counts, "key", "sum(n) AS n_rows")
+    return (
+        with_each_value(sizes, distinct_values(cells, "value"))
+        .join(counts, ["key", "value"], "left")
+        .selectExpr("key", "value", "coalesce(n, 0) / n_rows")
+        .toDF(key, column, "share")
     )
 
 
@@ -72,6 +70,12 @@ def last_per_key(table: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 def attach_group_count(table: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """Writes the key's count of ``column`` onto each of its rows; null for a null key.
 
-    A window would hand the largest group to one task, so the counts are joined back instead.
+    A window would hand the largest group to one task, so the counts are joined back instead. They
+    are written to the shared folder, where they also show which keys are hot.
     """
-    return lookup_join(table, group_count(table, key, [column]).toDF(key, name), key)
+    require_columns(table, [key, column])
+    totals = "count(*) AS _n_rows", f"count({present(table.schema[column])}) AS {quoted(name)}"
+    counts = materialized(aggregate(table, [key], *totals), "counts", outlives_job=True)
+    forecast = forecast_from_counts(counts.selectExpr(quoted(key), "_n_rows"))
+    keyed = counts.where(f"{present(table.schema[key])} IS NOT NULL")
+    return lookup_join(table, keyed.drop("_n_rows"), key, forecast)

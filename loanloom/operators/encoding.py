@@ -9,7 +9,7 @@ from loanloom.functions.sql_text import quoted, text, text_array
 from loanloom.operators.columns import require_columns, text_columns
 from loanloom.operators.features import Feature, FeatureTable
 from loanloom.operators.skew import lookup_join
-from loanloom.operators.vocabulary import Categories, learn_categories
+from loanloom.operators.vocabulary import Categories, learn_categories, with_each_value
 
 # The code of null and of any value that the vocabulary lacks.
 UNKNOWN_CODE = -1
@@ -35,15 +35,43 @@ def one_hot(
     require_columns(table, stems)
     if categories is None:
         categories = learn_categories(table, list(stems))
-    features, indicators = [], []
-    for column, stem in stems.items():
-        for value in categories[column]:
-            feature = Feature(stem + value, stem + value_label(value), "indicator")
-            features.append(feature)
-            holds_value = f"string({quoted(column)}) <=> {text(value)}"
-            indicators.append(f"tinyint({holds_value}) AS {quoted(feature.column)}")
-    require_distinct([*table.columns, *(f.column for f in features)], "the indicators")
-    return FeatureTable(table.selectExpr("*", *indicators), features)
+    features = indicator_features(stems, categories)
+    require_distinct([*table.columns, *(f.column for f in features.values())], "the indicators")
+    indicators = (
+        f"tinyint({holds_value(*category)}) AS {quoted(feature.column)}"
+        for category, feature in features.items()
+    )
+    return FeatureTable(table.selectExpr("*", *indicators), list(features.values()))
+
+
+def one_hot_cells(
+    table: DataFrame, ids: Sequence[str], column: str, stem: str, values: DataFrame
+) -> DataFrame:
+    """The long form of ``one_hot``: the ids, ``indicator`` and 0 or 1 as ``value``.
+
+    ``values`` is the vocabulary, a single text column of any size.
+    """
+    require_columns(table, [*ids, column])
+    rows = table.selectExpr(*map(quoted, ids), f"string({quoted(column)}) AS _own")
+    return with_each_value(rows, values.toDF("_value")).selectExpr(
+        *map(quoted, ids), f"{text(stem)} || _value AS indicator", "tinyint(_own <=> _value) AS value"
+    )
+
+
+def indicator_features(
+    stems: Mapping[str, str], categories: Categories
+) -> dict[tuple[str, str], Feature]:
+    """The indicator of each column and value, in the order of the stems and their categories."""
+    return {
+        (column, value): Feature(stem + value, stem + value_label(value), "indicator")
+        for column, stem in stems.items()
+        for value in categories[column]
+    }
+
+
+def holds_value(column: str, value: str) -> str:
+    """Whether the column, read as text, has exactly this value. It is never null."""
+    return f"string({quoted(column)}) <=> {text(value)}"
 
 
 def apply_codes(table: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:

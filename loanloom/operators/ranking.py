@@ -1,4 +1,4 @@
-"""Numbering the rows of each group, however large a group is."""
+"""Numbering and adding up the rows of each group in order, however large a group is."""
 
 from collections.abc import Mapping, Sequence
 
@@ -16,31 +16,31 @@ def number_rows(table: DataFrame, group: Sequence[str], orders: Mapping[str, str
 
     A sort column must not repeat a value within a group.
     """
-    few = table.limit(MAX_ROWS_PER_WINDOW + 1).toArrow()
-    if few.num_rows <= MAX_ROWS_PER_WINDOW:
-        numbers = {
-            name: _row_index(Window.partitionBy(*group).orderBy(order))
-            for name, order in orders.items()
-        }
-        return table.sparkSession.createDataFrame(few, table.schema).withColumns(numbers)
+    table = materialized(table, "unnumbered")
+    if table.count() <= MAX_ROWS_PER_WINDOW:
+        windows = {name: Window.partitionBy(*group).orderBy(by) for name, by in orders.items()}
+        return table.withColumns({name: _before(F.lit(1), w) for name, w in windows.items()})
     for name, order in orders.items():
-        table = _number_by_ranges(table, group, order, name)
+        table = with_total_before(table, group, order, F.lit(1), name)
     return table
 
 
-def _row_index(window: WindowSpec) -> Column:
-    return F.row_number().over(window).cast("bigint") - 1
-
-
-def _number_by_ranges(table: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
-    """Numbers each range of the sort order by itself, starting after the ranges before it.
+def with_total_before(
+    table: DataFrame, group: Sequence[str], order: str, amount: Column, name: str
+) -> DataFrame:
+    """Adds the sum of ``amount`` over the group's earlier rows; ``order`` has no ties in a group.
 
+    Each range of the order is added up by itself, starting from the totals of the ranges before it.
     Spark picks the range limits from a sample, so the ranges are written before they are used.
     """
     ranged = table.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id())
     ranged = materialized(ranged, "ranges")
     piece = [*group, "_range"]
-    rows_before = F.sum("count").over(Window.partitionBy(*group).orderBy("_range")) - F.col("count")
-    starts = ranged.groupBy(*piece).count().select(*piece, rows_before.alias("_start"))
-    number = F.col("_start") + _row_index(Window.partitionBy(*piece).orderBy(order))
-    return ranged.join(starts, piece).select(*table.columns, number.alias(name))
+    start = _before(F.col("_total"), Window.partitionBy(*group).orderBy("_range"))
+    starts = ranged.groupBy(*piece).agg(F.sum(amount).alias("_total")).withColumn("_start", start)
+    total = F.col("_start") + _before(amount, Window.partitionBy(*piece).orderBy(order))
+    return ranged.join(starts, piece).select(*table.columns, total.alias(name))
+
+
+def _before(amount: Column, in_order: WindowSpec) -> Column:
+    return F.sum(amount).over(in_order) - amount

@@ -1,9 +1,10 @@
-"""Rolling a history table up to one feature row per key, in a single aggregation."""
+"""Rolling a history table up to one feature row per key."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions.missing import present
 from loanloom.functions.naming import require_distinct
@@ -16,12 +17,20 @@ from loanloom.operators.columns import (
     require_columns,
     text_columns,
 )
-from loanloom.operators.encoding import default_stems, one_hot
+from loanloom.operators.encoding import default_stems, holds_value, indicator_features
 from loanloom.operators.features import Feature, FeatureTable
+from loanloom.operators.frames import aggregate, local_table
 from loanloom.operators.skew import forecast_join, lookup_join
-from loanloom.operators.vocabulary import Categories, learn_categories
+from loanloom.operators.vocabulary import Categories, learn_categories, text_cells
 from loanloom.session import together
 
+# Up to this many values are counted within the aggregation of the measures, which compares every
+# row with each of them. More are counted by grouping, at a cost per row that they don't affect.
+MAX_COMPARED_VALUES = 32
+
+# The indicator of each column and value.
+Indicators = Mapping[tuple[str, str], Feature]
+
 
 @dataclass(frozen=True)
 class Rollup:
@@ -46,21 +55,22 @@ class Rollup:
 
     def learn(self, table: DataFrame) -> Categories:
         """The categories of the whole table, rows without a key included."""
+        require_columns(table, self._stems(table))
         return learn_categories(table, list(self._stems(table)))
 
     def apply(
         self, table: DataFrame, categories: Categories | None = None, keep_totals: bool = False
     ) -> FeatureTable:
         """One row per key. ``keep_totals`` also keeps the sums and counts that ``extend`` needs."""
-        items = self._items(table, categories)
-        return self._means(self._totals(items), items.features, keep_totals)
+        totals = self._totals(table, self.learn(table) if categories is None else categories)
+        return self._means(totals.rows, totals.features, keep_totals)
 
     def extend(self, stored: DataFrame, new_rows: DataFrame) -> FeatureTable:
         """The up-to-date rows of the keys that got new history, from their stored totals."""
         if self._stems(new_rows):
             raise ValueError("a rollup with categories can change its columns; apply it again")
-        items = self._items(new_rows, {})
-        added = self._totals(items)
+        items = self._totals(new_rows, {})
+        added = items.rows
         touched = stored.join(keep_columns(added, [self.key]), self.key, "left_semi")
         sums = (f"sum({c}) AS {c}" for c in map(quoted, added.columns[1:]))
         totals = per_key(added.unionByName(keep_columns(touched, added.columns)), self.key, *sums)
@@ -71,24 +81,23 @@ class Rollup:
             return default_stems(text_columns(table, skip=[self.key, *self.skip]))
         return self.stems
 
-    def _items(self, table: DataFrame, categories: Categories | None) -> FeatureTable:
+    def _totals(self, table: DataFrame, categories: Categories) -> FeatureTable:
+        """The sums and counts per key, with the measures and indicators that they stand for."""
         require_columns(table, [self.key, self.counted])
-        fields = measure_fields(table, skip=[self.key, self.counted, *self.skip])
-        encoded = one_hot(table, self._stems(table), categories)
-        measures = [Feature.of_column(field.name) for field in fields]
-        return FeatureTable(encoded.rows, [*measures, *encoded.features])
-
-    def _totals(self, items: FeatureTable) -> DataFrame:
-        schema = {field.name: field for field in items.rows.schema}
-        totals = ["count(*) AS _n_rows", f"count({present(schema[self.counted])}) AS _n_counted"]
-        for item in items.features:
-            value = present(schema[item.column])
-            if item.kind == "indicator":
-                totals.append(f"count_if({value} = 1) AS {_sum_of(item)}")
-            else:
-                totals.append(f"sum(double({value})) AS {_sum_of(item)}")
-                totals.append(f"count({value}) AS {_count_of(item)}")
-        return per_key(items.rows, self.key, *totals)
+        stems = self._stems(table)
+        indicators = indicator_features(stems, categories)
+        counted = present(table.schema[self.counted])
+        measures, totals = [], ["count(*) AS _n_rows", f"count({counted}) AS _n_counted"]
+        for field in measure_fields(table, skip=[self.key, self.counted, *self.skip, *stems]):
+            measures.append(Feature.of_column(field.name))
+            totals.append(f"sum(double({present(field)})) AS {_sum_of(measures[-1])}")
+            totals.append(f"count({present(field)}) AS {_count_of(measures[-1])}")
+        if len(indicators) <= MAX_COMPARED_VALUES:
+            totals += [f"count_if({holds_value(*c)}) AS {_sum_of(f)}" for c, f in indicators.items()]
+            rows = per_key(table, self.key, *totals)
+        else:
+            rows = _with_value_counts(per_key(table, self.key, *totals), table, indicators)
+        return FeatureTable(rows, [*measures, *indicators.values()])
 
     def _means(
         self, totals: DataFrame, items: Sequence[Feature], keep_totals: bool
@@ -110,6 +119,28 @@ class Rollup:
         return FeatureTable(rows, features)
 
 
+def _with_value_counts(totals: DataFrame, table: DataFrame, indicators: Indicators) -> DataFrame:
+    """Counts the rows by key, column and value, and spreads them into columns once per key."""
+    key, columns = totals.columns[0], list(dict.fromkeys(column for column, _ in indicators))
+    places = local_table(
+        table.sparkSession,
+        [(*category, place) for place, category in enumerate(indicators)],
+        "column_name string, value string, _place int",
+    )
+    # The places are as many as the columns of the result, which bounds the broadcast.
+    cells = text_cells(table, columns, [key]).join(F.broadcast(places), ["column_name", "value"])
+    counts = aggregate(cells, [key, "_place"], "count(*) AS n")
+    found = per_key(counts, key, "sort_array(collect_list(struct(_place, n))) AS found")
+    zeros_before = "array_repeat(0L, entry._place - coalesce(get(found, i - 1)._place, -1) - 1)"
+    dense = f"flatten(transform(found, (entry, i) -> array_append({zeros_before}, entry.n)))"
+    spread = (
+        f"coalesce(get(_counts, {place}), 0) AS {_sum_of(feature)}"
+        for place, feature in enumerate(indicators.values())
+    )
+    joined = totals.join(found.selectExpr(quoted(key), f"{dense} AS _counts"), key, "left")
+    return joined.selectExpr(*map(quoted, totals.columns), *spread)
+
+
 def _sum_of(item: Feature) -> str:
     return quoted(f"_sum_{item.column}")
 

@@ -29,39 +29,49 @@ CELLS_PER_TASK = 16
 # Output rows per task of a join that multiplies its input, until the tasks get too many.
 JOINED_ROWS_PER_TASK = 2_000_000
 MAX_JOIN_TASKS = 100_000
+# Columns whose names start like this number the rows of a source table.
+ROW_ID = "file_pos"
 
 
 @dataclass(frozen=True)
 class JoinForecast:
     """The size of a join, and the slices per side of each hot key."""
 
-    input_rows: int
+    input_rows: float
     joined_rows: float
     null_keys_meet: bool
     hot_keys: list[tuple[Any, list[int]]]
 
 
-def rows_per_key(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+def rows_per_key(
+    tables: Mapping[str, DataFrame], key: str, weights: Mapping[str, str] | None = None
+) -> DataFrame:
     """Per key, null included, its number of rows in each table, under that table's name.
 
-    This takes one pre-aggregated shuffle of the key column, however many tables there are.
+    ``weights`` says for some tables how many rows each of theirs stands for. This takes one
+    pre-aggregated shuffle of the key column, however many tables there are.
     """
     keys = union_all(
-        table.selectExpr(quoted(key), f"{side} AS _side")
-        for side, table in enumerate(tables.values())
+        table.selectExpr(quoted(key), f"{side} AS _side", f"{(weights or {}).get(name, 1)} AS _n")
+        for side, (name, table) in enumerate(tables.items())
     )
-    counts = (f"count_if(_side = {side}) AS {quoted(name)}" for side, name in enumerate(tables))
+    counts = (f"sum(IF(_side = {i}, _n, 0)) AS {quoted(name)}" for i, name in enumerate(tables))
     return aggregate(keys, [key], *counts)
 
 
 def fan_out_join(
-    parent: DataFrame, children: Sequence[DataFrame], key: str, match_null_keys: bool = False
+    parent: DataFrame,
+    children: Sequence[DataFrame],
+    key: str,
+    match_null_keys: bool = False,
+    forecast: JoinForecast | None = None,
 ) -> DataFrame:
     """Left-joins each child onto the parent in turn. Keys may repeat on every side.
 
-    Hot rows are sliced by all their columns, so select the ones you need beforehand.
+    Without a ``forecast``, the sides are read once more to count their keys. Hot rows are sliced by
+    their row ids; a side that has none is sliced by all its columns, so select those beforehand.
     """
-    forecast = forecast_join([parent, *children], key, match_null_keys)
+    forecast = forecast or forecast_join([parent, *children], key, match_null_keys)
     return _join_on_grid(parent, children, key, forecast)
 
 
@@ -79,16 +89,22 @@ def forecast_join(
     sides: Sequence[DataFrame], key: str, match_null_keys: bool = False
 ) -> JoinForecast:
     """Finds a left join's size and its few largest keys, in one job over the key columns."""
-    names = [f"n{side}" for side in range(len(sides))]
-    keys = {name: side.selectExpr(f"{quoted(key)} AS key") for name, side in zip(names, sides)}
+    keys = {f"n{i}": side.selectExpr(f"{quoted(key)} AS key") for i, side in enumerate(sides)}
+    return forecast_from_counts(rows_per_key(keys, "key"), match_null_keys)
+
+
+def forecast_from_counts(counts: DataFrame, match_null_keys: bool = False) -> JoinForecast:
+    """The same from a table of each key and its number of rows on every side, parent first."""
+    names = [f"n{side}" for side in range(len(counts.columns) - 1)]
+    counts = counts.toDF("key", *names)
     if not match_null_keys:
-        keys.update({name: keys[name].where("key IS NOT NULL") for name in names[1:]})
+        matching = (f"IF(key IS NULL, 0, {name}) AS {name}" for name in names[1:])
+        counts = counts.selectExpr("key", "n0", *matching)
     n_input = " + ".join(names)
     n_joined = " * ".join(["double(n0)", *(f"greatest({name}, 1)" for name in names[1:])])
-    tasks = task_count(sides[0].sparkSession)
+    tasks = task_count(counts.sparkSession)
     sizes = (
-        rows_per_key(keys, "key")
-        .selectExpr("*", f"IF({n_joined} > {MIN_HOT_ROWS}, struct(*), NULL) AS large")
+        counts.selectExpr("*", f"IF({n_joined} > {MIN_HOT_ROWS}, struct(*), NULL) AS large")
         .rollup("large")
         .agg(
             F.expr("grouping(large) = 1 AS is_total"),
@@ -148,7 +164,8 @@ def _join_on_grid(
         if forecast.hot_keys:
             # A child that was sliced has rows for the key; an empty slice is not a missing match.
             joined = joined.where(f"cell{axis} IS NOT NULL OR slices{axis} = 1")
-    return joined.selectExpr(*(f"row{axis}.*" for axis in axes))
+    own = (f"key0 AS {quoted(c)}" if c == key else f"row0.{quoted(c)}" for c in parent.columns)
+    return joined.selectExpr(*own, *(f"row{axis}.*" for axis in axes[1:]))
 
 
 def _packed(side: DataFrame, key: str, axis: int) -> DataFrame:
@@ -160,14 +177,16 @@ def _in_cells(side: DataFrame, grids: DataFrame, axis: int, axes: range) -> Data
     """Each row once for every cell of its key's grid that needs the row's slice.
 
     A cell's number has one digit per side: its slice of that side. A row's own digit is a hash of
-    the row and of its partition, which tells copies apart. Neither depends on the order of the
-    rows, so a task that is run again sends them to the same cells. The grids are safe to
-    broadcast, as their number is bounded by the task count and not by the data.
+    its row ids, or else of the row and of its partition, which tells copies apart. Neither depends
+    on the order of the rows, so a task that is run again sends them to the same cells. The grids
+    are safe to broadcast, as their number is bounded by the task count and not by the data.
     """
     slices = [f"slices{other}" for other in axes]
     lower = f"({' * '.join(['1', *slices[:axis]])})"
     copies = " * ".join([lower, *slices[axis + 1 :]])
-    salt = f"xxhash64(row{axis}, spark_partition_id())"
+    columns = side.schema[f"row{axis}"].dataType.names
+    row_ids = [f"row{axis}.{quoted(column)}" for column in columns if column.startswith(ROW_ID)]
+    salt = f"xxhash64({', '.join(row_ids or [f'row{axis}', 'spark_partition_id()'])})"
     digit = f"IF({slices[axis]} = 1, 0, pmod({salt}, {slices[axis]}))"
     cell = f"copy % {lower} + {lower} * ({digit} + {slices[axis]} * (copy div {lower}))"
     return (

@@ -3,18 +3,25 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.errors import TooManyCategoriesError
 from loanloom.functions.sql_text import quoted
 from loanloom.operators.columns import text_columns
 from loanloom.operators.frames import aggregate, union_named
 from loanloom.operators.ranking import number_rows
+from loanloom.session import task_count
 
 # The sorted values of each text column.
 Categories = Mapping[str, Sequence[str]]
 
-# The most indicator columns that one table may get. Codes have no such limit.
+# The most indicator columns that one wide table may get, unless the session's setting says more.
+# This guards against free text. Codes and results in long form have no limit.
 MAX_INDICATORS = 10_000
+MAX_INDICATORS_SETTING = "spark.loanloom.maxIndicators"
+
+# A vocabulary of up to this size is broadcast; a larger one is joined in pages of about this size.
+VOCABULARY_PAGE_BYTES = 4 << 20
 
 
 def text_cells(table: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
@@ -32,19 +39,48 @@ def learn_categories(table: DataFrame, columns: Sequence[str]) -> Categories:
     """The values that will become columns, in code point order, from one scan of the table."""
     if not columns:
         return {}
-    found = text_cells(table, columns).distinct().take(MAX_INDICATORS + 1)
+    return collect_categories(text_cells(table, columns).distinct(), columns)
+
+
+def collect_categories(vocabulary: DataFrame, columns: Sequence[str]) -> Categories:
+    """The same from a table with one row per ``column_name`` and ``value``."""
+    limit = int(vocabulary.sparkSession.conf.get(MAX_INDICATORS_SETTING, str(MAX_INDICATORS)))
+    found = vocabulary.select("column_name", "value").take(limit + 1)
     categories = {column: [] for column in columns}
     for column, value in sorted(found):
         categories[column].append(value)
-    if len(found) > MAX_INDICATORS:
+    if len(found) > limit:
         widest = max(columns, key=lambda column: len(categories[column]))
         raise TooManyCategoriesError(
-            f"more than {MAX_INDICATORS} indicator columns would be needed, most for {widest}; "
-            "leave that column out or give it label codes"
+            f"more than {limit} indicator columns would be needed, most for {widest}; "
+            f"leave that column out, give it label codes or raise {MAX_INDICATORS_SETTING}"
         )
     return categories
 
 
+def distinct_values(table: DataFrame, column: str) -> DataFrame:
+    """The column's non-null values as text, each once, under the column's name."""
+    return table.selectExpr(f"string({quoted(column)}) AS {quoted(column)}").dropna().distinct()
+
+
+def with_each_value(table: DataFrame, values: DataFrame) -> DataFrame:
+    """Each row of the table once for each of ``values``, a single text column of any size.
+
+    Beyond one page, the rows are sent to each page of values, so that many tasks share the grid.
+    """
+    value = quoted(values.columns[0])
+    n_bytes = aggregate(values, [], f"sum(octet_length({value}) + 16)").first()[0] or 0
+    is_small = n_bytes <= VOCABULARY_PAGE_BYTES
+    n_pages = 1 if is_small else n_bytes // VOCABULARY_PAGE_BYTES + task_count(table.sparkSession)
+    paged = values.selectExpr(value, f"int(pmod(xxhash64({value}), {n_pages})) AS _page")
+    pages = aggregate(paged, ["_page"], f"collect_list({value}) AS _values")
+    return (
+        table.selectExpr("*", f"explode(sequence(0, {n_pages - 1})) AS _page")
+        .join(F.broadcast(pages) if is_small else pages, "_page")
+        .selectExpr(*map(quoted, table.columns), f"explode(_values) AS {value}")
+    )
+
+
 def count_values(table: DataFrame, order_by: str) -> DataFrame:
     """Per text column and value: ``n_rows`` and ``first_pos``, its lowest ``order_by``."""
     return aggregate(

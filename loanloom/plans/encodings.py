@@ -2,19 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.errors import MissingInputError
+from loanloom.functions.sql_text import text
 from loanloom.jobs import job
 from loanloom.operators import columns, encoding
 from loanloom.operators.features import Feature, FeatureTable
-from loanloom.operators.vocabulary import learn_codes, learn_vocabularies
+from loanloom.operators.vocabulary import distinct_values, learn_codes, learn_vocabularies
 from loanloom.plans.history import NOT_MEASURES, ROLLUPS
 from loanloom.session import together
 from loanloom.sources.store import Store
 from loanloom.sources.tables import (
     APPLICANT,
     CREDIT,
+    IDS,
     LABEL,
     LOAN,
     MONTH,
+    NEW_APPLICANTS,
     POSITION,
     TRAINING_APPLICANTS,
     read_table,
@@ -73,11 +77,34 @@ def category_vocabulary(
 
 
 @job
-def one_hot(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Gives each monthly bureau row a 0/1 indicator for every status, one row per indicator."""
-    months = read_table(spark, input_dir, "bureau_balance")
-    encoded = encoding.one_hot(months, ROLLUPS["bureau_balance"].stems)
-    return encoded.long(POSITION, CREDIT, name="indicator", value_type="tinyint")
+def one_hot(
+    spark: SparkSession,
+    input_dir: str,
+    table: str = "bureau_balance",
+    column: str = "status",
+    stem: str | None = None,
+    vocabulary_dir: str | None = None,
+) -> DataFrame:
+    """Gives each row a 0/1 indicator for every value of a column: by default, the monthly status.
+
+    An indicator's name is the ``stem``, by default that of the table's features, and the value.
+    ``vocabulary_dir`` is an output folder of ``category_vocabulary``; its values are used instead of
+    the table's own, so that an unseen value gives only zeros. Returns one row per row and indicator.
+    """
+    rows = read_table(spark, input_dir, table)
+    columns.require_columns(rows, [column], f"the table {table}")
+    if stem is None:
+        stems = ROLLUPS[table].stems if table in ROLLUPS else None
+        stem = {**encoding.default_stems([column]), **(stems or {})}[column]
+    values = distinct_values(rows, column)
+    if vocabulary_dir:
+        source = TRAINING_APPLICANTS if table == NEW_APPLICANTS else table
+        is_wanted = f"table_name = {text(source)} AND column_name = {text(column)}"
+        values = Store(spark, vocabulary_dir).read("vocabularies").where(is_wanted).select("value")
+        if values.isEmpty():
+            raise MissingInputError(f"{vocabulary_dir} holds no values of {source}.{column}")
+    ids = [name for name in (POSITION, *IDS) if name in rows.columns]
+    return encoding.one_hot_cells(rows, ids, column, stem, values)
 
 
 @job
@@ -101,7 +128,8 @@ def bureau_encoded(spark: SparkSession, input_dir: str, output_dir: str | None =
     bureau = columns.nan_to_null(read_table(spark, input_dir, "bureau"))
     stems = ROLLUPS["bureau"].stems
     indicators = encoding.one_hot(bureau, stems)
-    measures = [Feature.of_column(f.name) for f in columns.measure_fields(bureau, NOT_MEASURES)]
+    fields = columns.measure_fields(bureau, skip=[*NOT_MEASURES, *stems])
+    measures = [Feature.of_column(field.name) for field in fields]
     encoded = FeatureTable(
         columns.drop_columns(indicators.rows, stems), [*measures, *indicators.features]
     )

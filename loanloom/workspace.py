@@ -34,11 +34,15 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialized(table: DataFrame, label: str) -> DataFrame:
-    """The table, computed once into a new work folder, where it outlives any executor."""
+def materialized(table: DataFrame, label: str, outlives_job: bool = False) -> DataFrame:
+    """The table, computed once into a new work folder, where it outlives any executor.
+
+    ``outlives_job`` keeps the folder when the job ends, for a table that its result still reads.
+    """
     path = new_work_folder(table.sparkSession, label)
     table.write.parquet(path)
-    _written_in_scope.get([]).append(path)
+    if not outlives_job:
+        _written_in_scope.get([]).append(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

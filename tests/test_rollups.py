@@ -2,12 +2,12 @@ import math
 
 import pytest
 
-from loanloom.operators import aggregates
+from loanloom.operators import aggregates, rollups
 from loanloom.operators.columns import prefix_columns
 from loanloom.operators.encoding import one_hot
 from loanloom.operators.rollups import Rollup
 from loanloom.plans.history import roll_up
-from tests.support import assert_same_table, rows
+from tests.support import assert_same_table, plan_of, rows
 
 HISTORY = "key bigint, id bigint, kind string, amount double"
 PAYMENTS = [
@@ -103,3 +103,18 @@ def test_hundreds_of_categories_roll_up(spark):
     assert rows(shares.groupBy("key", "value").count()) == [
         (key, share, 300) for key in (0, 1) for share in (0.0, 2 / 600)
     ]
+
+
+def test_counting_by_groups_gives_what_comparing_each_value_does(history, monkeypatch):
+    rollup, known = Rollup("key", "id", "n"), {"kind": ["A", "Absent", "C"]}
+    compared = rollup.apply(history, known, keep_totals=True)
+    monkeypatch.setattr(rollups, "MAX_COMPARED_VALUES", 0)
+    grouped = rollup.apply(history, known, keep_totals=True)
+    assert "Expand" in plan_of(grouped.rows) and "Expand" not in plan_of(compared.rows)
+    assert_same_table(grouped.rows, compared.rows)
+
+
+def test_a_category_that_was_read_as_a_number_is_not_averaged(table):
+    months = table("key int, id int, status tinyint", (1, 1, 0), (1, 2, 5))
+    features = Rollup("key", "id", "n", stems={"status": "is_"}).apply(months)
+    assert (features.columns, rows(features.rows)) == (["is_0", "is_5", "n"], [(1, 0.5, 0.5, 2)])
