@@ -7,7 +7,7 @@ import sys
 from collections.abc import Sequence
 
 from loanloom.errors import LoanloomError
-from loanloom.jobs import all_jobs
+from loanloom.jobs import all_jobs, job_settings
 from loanloom.session import build_session
 from loanloom.sources.store import Store
 
@@ -18,7 +18,10 @@ OPTIONS = {
     "fraction": {"type": float, "help": "the share of each table to keep, from its start"},
     "table": {"help": "the table to work on"},
     "key": {"help": "the column to group by"},
-    "column": {"help": "the text column to take shares of"},
+    "column": {"help": "the text column to work on"},
+    "stem": {"help": "what stands before the value in an indicator's name"},
+    "vocabulary_dir": {"help": "the output folder of category_vocabulary"},
+    "schema": {"help": "the streamed table's columns as DDL, to start before its first file"},
     "suffixes": {"nargs": 2, "metavar": ("LEFT", "RIGHT"), "help": "for names on both sides"},
     "rank_error": {"type": float, "help": "how far a quantile's rank may be off"},
     "share": {"type": float, "help": "the share of a table from which a key is heavy"},
@@ -50,6 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
                     **OPTIONS[option],
                 )
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="NAME=VALUE", help="a session setting"
+        )
         command.add_argument("--rows", type=int, default=20, help="how many result rows to print")
         command.add_argument("--save-result", help="a new folder for the whole result, as Parquet")
     return parser
@@ -60,16 +66,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run, master, rows, result_dir = map(options.pop, ("run", "master", "rows", "save_result"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
-    spark = build_session(master)
+    spark = build_session(master, dict(setting.split("=", 1) for setting in options.pop("conf")))
     try:
         result = run(spark, **options)
     except LoanloomError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    if result_dir:
-        result.write.parquet(result_dir)
-        result = spark.read.parquet(result_dir)
-    result.show(rows, truncate=60)
+    with job_settings(spark):
+        if result_dir:
+            result.write.parquet(result_dir)
+            result = spark.read.parquet(result_dir)
+        result.show(rows, truncate=60)
     return 0
 
 

@@ -17,7 +17,7 @@ class Folder:
     """A folder given as a path or URI. Nothing here deletes or overwrites a file."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = str(root).rstrip("/")
+        self._spark, self.root = spark, str(root).rstrip("/")
         self._files, located = locate(spark, self.root)
         self._base = self._files.makeQualified(located)
 
@@ -32,16 +32,21 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names of all files and folders that match a glob pattern, in alphabetical order."""
+        found = self._files.globStatus(self._at(pattern))
+        return [status.getPath().getName() for status in found or ()]
+
     def size(self, name: str) -> int:
         """The bytes in a file or folder."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
     def stamp(self, name: str) -> str:
-        """Text that changes when the file or folder is replaced or added to."""
-        summary = self._files.getContentSummary(self._at(name))
-        listing = self._files.listFiles(self._at(name), True)
-        modified = listing.next().getModificationTime() if listing.hasNext() else 0
-        return f"{self._at(name)}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
+        """A digest of the path, length and modification time of every file of a file or folder."""
+        listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        digests = "count(*)", "bit_xor(xxhash64(path, length, modificationTime))"
+        n_files, digest = listing.load(self.path(name)).selectExpr(*digests).first()
+        return f"{self._at(name)}:{n_files}:{digest}"
 
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._at(name))

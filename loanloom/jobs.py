@@ -3,7 +3,7 @@
 import importlib
 import pkgutil
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings of the jobs. A job's result is lazy, so compute it within these too."""
+    return default_settings(spark, JOB_SETTINGS)
+
+
 def job(function: Job) -> Job:
     """Marks a function of a session and an input folder as an entry point.
 
@@ -56,7 +61,7 @@ def job(function: Job) -> Job:
     @wraps(function)
     def run(spark: SparkSession, *args, **options) -> DataFrame:
         prepare_session(spark)
-        with default_settings(spark, JOB_SETTINGS), intermediate_tables(spark):
+        with job_settings(spark), intermediate_tables(spark):
             return function(spark, *args, **options)
 
     _jobs[function.__name__] = run

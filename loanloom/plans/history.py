@@ -143,6 +143,13 @@ def _store_rollup(
         return store.write_features(features_table(history), features).long(rollup.key)
 
 
+def store_payment_features(store: Store, input_dir: str) -> FeatureTable:
+    """Stores the rollup of the payments, with the totals that let a refresh skip the old ones."""
+    payments = read_table(store.spark, input_dir, "installments")
+    features = ROLLUPS["installments"].apply(payments, keep_totals=True)
+    return store.write_features(features_table("installments"), features, bucket_by=APPLICANT)
+
+
 @job
 def bureau_balance_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -211,9 +218,8 @@ def installment_features(
 
     Missed payments count too. Stores and returns one row per applicant.
     """
-    features = ROLLUPS["installments"].apply(read_table(spark, input_dir, "installments"))
     with Store(spark, output_dir) as store:
-        return store.write_features(features_table("installments"), features).wide(APPLICANT)
+        return store_payment_features(store, input_dir).wide(APPLICANT)
 
 
 @job

@@ -4,8 +4,9 @@ Each job first stores its base tables if the output folder lacks them. The deliv
 applied in one commit, together with the list of applied files and the quarantine. So a stop
 leaves the earlier state readable, a rerun finishes the update, and no file counts twice.
 
-Every set of changes is written before it meets a large table. Spark then knows its size and
-broadcasts it if it is small, so that the large table is scanned but not shuffled.
+The large tables are stored in buckets, and an update reads only those that its changes touch.
+Every set of changes is written first. Spark then knows its size and broadcasts it if it is small.
+A run that finds no new file writes nothing.
 """
 
 from collections.abc import Sequence
@@ -17,17 +18,19 @@ from loanloom.jobs import job
 from loanloom.operators.aggregates import last_per_key
 from loanloom.operators.columns import cast_columns, keep_columns, nan_to_null
 from loanloom.operators.features import Feature, FeatureTable
-from loanloom.operators.frames import union_all
+from loanloom.operators.frames import aggregate, union_all
 from loanloom.operators.joins import with_keys, without_keys
-from loanloom.plans.history import ROLLUPS, features_table, roll_up_bureau
+from loanloom.operators.vocabulary import Categories, collect_categories, text_cells
+from loanloom.plans.history import ROLLUPS, features_table, roll_up_bureau, store_payment_features
 from loanloom.plans.matrix import store_training_run, stored_matrix_cells
 from loanloom.plans.recipe import OWN_SOURCE, attach_histories, store_feature_list
-from loanloom.session import together
+from loanloom.session import for_each, together
 from loanloom.sources.deliveries import (
     CREDIT_FEED,
     DELIVERIES,
     PAYMENT_FEED,
     RECORD_ORDER,
+    is_up_to_date,
     load_new_files,
     unapplied_files,
 )
@@ -48,6 +51,13 @@ PAYMENT_FEATURES = features_table("installments")
 CREDIT_FEATURES = features_table("bureau")
 # The last report of every credit that was ever delivered, which overrides the exported rows.
 CREDIT_CORRECTIONS = "bureau_corrections"
+# The exported rows by their holder; each one's holder and categories by its credit; and how many
+# current rows have each category. The first update of a matrix stores these for all later ones.
+CREDITS_BY_HOLDER = "bureau_by_applicant"
+CREDIT_LINKS = "bureau_by_credit"
+CATEGORY_COUNTS = "bureau_category_counts"
+
+_CATEGORIES = list(ROLLUPS["bureau"].stems)
 
 
 @job
@@ -65,9 +75,11 @@ def bureau_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
         order_types = (deliveries.schema["received_at"].dataType.simpleString(), "bigint", "bigint")
         no_record = (f"CAST(NULL AS {kind}) AS {c}" for c, kind in zip(RECORD_ORDER, order_types))
         with store:
-            store.write("bureau", nan_to_null(bureau).selectExpr("*", *no_record))
-    with store:
-        merge_credit_reports(store, load_new_files(store, deliveries, CREDIT_FEED))
+            exported = nan_to_null(bureau).selectExpr("*", *no_record)
+            store.write("bureau", exported.hint("rebalance", CREDIT), bucket_by=CREDIT)
+    if not is_up_to_date(store, deliveries, CREDIT_FEED):
+        with store:
+            merge_credit_reports(store, load_new_files(store, deliveries, CREDIT_FEED))
     return store.read("bureau").drop("received_at", "record_no")
 
 
@@ -80,14 +92,14 @@ def installment_features_refresh(
     Sums and counts are stored beside the means, so the result equals a full rebuild. Returns one
     row per applicant.
     """
+    deliveries = read_table(spark, input_dir, DELIVERIES)
     store = Store(spark, output_dir)
     if PAYMENT_FEATURES not in store:
-        payments = read_table(spark, input_dir, "installments")
-        features = ROLLUPS["installments"].apply(payments, keep_totals=True)
         with store:
-            store.write_features(PAYMENT_FEATURES, features)
-    with store:
-        add_payments(store, read_table(spark, input_dir, DELIVERIES))
+            store_payment_features(store, input_dir)
+    if not is_up_to_date(store, deliveries, PAYMENT_FEED):
+        with store:
+            add_payments(store, deliveries)
     return store.read_features(PAYMENT_FEATURES).wide(APPLICANT)
 
 
@@ -131,7 +143,7 @@ def winning_reports(reports: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def merge_credit_reports(store: Store, reports: DataFrame) -> None:
     """Lets each credit's last report replace its rows in the stored ``bureau`` table."""
-    stored = store.read("bureau")
+    stored = store.read("bureau", reports.select(CREDIT).distinct())
     reports = keep_columns(reports.selectExpr("*", f"bigint(NULL) AS {POSITION}"), stored.columns)
     winners = winning_reports(reports, stored.where("file_id IS NOT NULL"))
     changes = store.upsert("bureau", winners, [CREDIT])
@@ -143,7 +155,8 @@ def merge_credit_reports(store: Store, reports: DataFrame) -> None:
 def add_payments(store: Store, deliveries: DataFrame) -> DataFrame:
     """Adds new payment files to the stored totals, and returns the applicants concerned."""
     payments = load_new_files(store, deliveries, PAYMENT_FEED).select(*PAYMENT_FEED.fields)
-    updated = ROLLUPS["installments"].extend(store.read(PAYMENT_FEATURES), payments)
+    stored = store.read(PAYMENT_FEATURES, payments.select(APPLICANT).distinct())
+    updated = ROLLUPS["installments"].extend(stored, payments)
     return store.upsert(PAYMENT_FEATURES, updated.rows, [APPLICANT]).select(APPLICANT)
 
 
@@ -154,24 +167,28 @@ def correct_credits(store: Store, bureau: DataFrame, deliveries: DataFrame) -> D
     the reported credits are rolled up again, and all others keep their stored features.
     """
     exported = bureau.drop(POSITION)
+    if CREDIT_LINKS not in store:
+        _index_credits(store, exported)
     reports = load_new_files(store, deliveries, CREDIT_FEED)
     reports = keep_columns(reports, [*exported.columns, *RECORD_ORDER])
     earlier = store.read(CREDIT_CORRECTIONS) if CREDIT_CORRECTIONS in store else reports.limit(0)
     winners = store.upsert(CREDIT_CORRECTIONS, winning_reports(reports, earlier), [CREDIT])
-    corrections = store.read(CREDIT_CORRECTIONS).drop(*RECORD_ORDER)
-    credits = without_keys(exported, corrections, CREDIT).unionByName(corrections)
+    replaced = without_keys(store.read(CREDIT_LINKS, winners.select(CREDIT)), earlier, CREDIT)
+    outdated = with_keys(earlier, winners, CREDIT)
+    changed = union_all([_links(winners, 1), _links(replaced, -1), _links(outdated, -1)])
+    changed = materialized(changed, "changed-credits")
 
     def credits_of_holders() -> tuple[DataFrame, DataFrame]:
-        links = union_all(table.select(CREDIT, APPLICANT) for table in (exported, earlier, winners))
-        found = with_keys(links, winners, CREDIT).select(APPLICANT).dropna().distinct()
-        found = materialized(found, "holders")
-        return found, materialized(with_keys(credits, found, APPLICANT), "credits")
+        found = materialized(changed.select(APPLICANT).dropna().distinct(), "holders")
+        corrections = store.read(CREDIT_CORRECTIONS).drop(*RECORD_ORDER)
+        unchanged = without_keys(store.read(CREDITS_BY_HOLDER, found), corrections, CREDIT)
+        credits = unchanged.unionByName(with_keys(corrections, found, APPLICANT))
+        return found, materialized(credits, "credits")
 
     (holders, theirs), categories = together(
-        store.spark, credits_of_holders, lambda: ROLLUPS["bureau"].learn(credits)
+        store.spark, credits_of_holders, lambda: _count_categories(store, changed)
     )
-    monthly = store.read_features(features_table("bureau_balance"))
-    monthly = monthly.with_rows(with_keys(monthly.rows, theirs, CREDIT))
+    monthly = store.read_features(features_table("bureau_balance"), theirs.select(CREDIT))
     redone = roll_up_bureau(theirs, lambda: monthly, categories)
     # Someone who lost their last credit gets a row of nulls, which reads as having no history.
     changes = redone.with_rows(holders.join(redone.rows, APPLICANT, "left"))
@@ -179,19 +196,39 @@ def correct_credits(store: Store, bureau: DataFrame, deliveries: DataFrame) -> D
     return holders
 
 
-def update_matrix(store: Store, applicants: DataFrame) -> None:
-    """Gives these applicants' matrix rows the current credit and payment features."""
+def _links(credits: DataFrame, n_rows: int) -> DataFrame:
+    """Each credit row's ids and categories, and by how much it changes their counts."""
+    categories = (f"string({column}) AS {column}" for column in _CATEGORIES)
+    return credits.selectExpr(CREDIT, APPLICANT, *categories, f"{n_rows} AS n_rows")
 
-    def theirs(table: FeatureTable) -> FeatureTable:
-        return table.with_rows(with_keys(table.wide(APPLICANT), applicants, APPLICANT))
 
-    matrix = store.read_features("matrix")
-    rollups = {
-        name: theirs(store.read_features(features_table(name)))
-        for name in (CREDIT_FEED.name, PAYMENT_FEED.name)
-    }
+def _index_credits(store: Store, exported: DataFrame) -> None:
+    links, held = _links(exported, 1), exported.dropna(subset=APPLICANT)
+    together(
+        store.spark,
+        lambda: store.write(CREDITS_BY_HOLDER, held.hint("rebalance", APPLICANT), APPLICANT),
+        lambda: store.write(CREDIT_LINKS, links.drop("n_rows").hint("rebalance", CREDIT), CREDIT),
+        lambda: _count_categories(store, links),
+    )
+
+
+def _count_categories(store: Store, links: DataFrame) -> Categories:
+    """Adds the links to the stored counts, and returns the categories that then have any rows."""
+    cells = text_cells(links, _CATEGORIES, ["n_rows"])
+    if CATEGORY_COUNTS in store:
+        cells = cells.unionByName(store.read(CATEGORY_COUNTS))
+    counts = aggregate(cells, ["column_name", "value"], "sum(n_rows) AS n_rows")
+    return collect_categories(store.write(CATEGORY_COUNTS, counts.where("n_rows > 0")), _CATEGORIES)
+
+
+def update_matrix(store: Store, applicants: DataFrame) -> None:
+    """Gives these applicants' matrix rows the current credit and payment features."""
+    names = "matrix", CREDIT_FEATURES, PAYMENT_FEATURES
+    theirs = for_each(store.spark, names, lambda name: store.read_features(name, applicants))
+    matrix, credits, payments = theirs.values()
+    rollups = {CREDIT_FEED.name: credits, PAYMENT_FEED.name: payments}
     kept = FeatureTable(matrix.rows, [f for f in matrix.features if f.source not in rollups])
-    joined = attach_histories(theirs(kept), rollups)
+    joined = attach_histories(kept.keyed_by(APPLICANT), rollups)
     sources = [OWN_SOURCE, *APPLICANT_HISTORIES]
     features = sorted(joined.features, key=lambda feature: sources.index(feature.source))
     together(
@@ -214,7 +251,8 @@ def _merge_features(store: Store, name: str, changes: FeatureTable, applicants:
         store.upsert(name, changes.wide(APPLICANT), [APPLICANT])
     else:
         others = without_keys(_with_features(stored, changes.features), applicants, APPLICANT)
-        store.write_features(name, changes.with_rows(others.unionByName(changes.wide(APPLICANT))))
+        whole = changes.with_rows(others.unionByName(changes.wide(APPLICANT)))
+        store.write_features(name, whole, bucket_by=APPLICANT)
 
 
 def _with_features(stored: FeatureTable, features: Sequence[Feature]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions import csv_text
 from loanloom.functions.sql_text import quoted, text
@@ -27,6 +28,10 @@ QUARANTINE_COLUMNS = ("file_id", "record_no", "cause", "record")
 # the pieces it has loaded, so these must not change while its saved state is in use.
 MIN_PIECE_RECORDS = 5_000
 MAX_PIECES_PER_FILE = 128
+# A file of up to this size is parsed by the task that reads it.
+MAX_UNSHUFFLED_BYTES = 1 << 20
+# The ids of up to this many repeated files are broadcast. With more, all files are shuffled.
+MAX_REPEATED_FILES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -99,19 +104,29 @@ FEEDS = (CREDIT_FEED, PAYMENT_FEED)
 def pieces_once(deliveries: DataFrame) -> DataFrame:
     """The files as pieces of ``records``, from number ``start`` on, with the file's ``header``.
 
-    One shuffle both drops the copies of a file and spreads a large file over many tasks.
+    A small file that was delivered once stays where it is read. The others take one shuffle, which
+    both drops the copies of a file and spreads a large file over many tasks. A stream shuffles all,
+    because it has to remember every file.
     """
+    if not deliveries.isStreaming:
+        repeated = deliveries.groupBy("file_id").count().where("count > 1")
+        if repeated.count() <= MAX_REPEATED_FILES:
+            files = deliveries.join(F.broadcast(repeated), "file_id", "left")
+            stays = f"count IS NULL AND octet_length(content) <= {MAX_UNSHUFFLED_BYTES}"
+            shuffled = _pieces(files.where(f"NOT ({stays})")).dropDuplicates(["file_id", "start"])
+            return _pieces(files.where(stays)).unionByName(shuffled)
+    return _pieces(deliveries).dropDuplicates(["file_id", "start"])
+
+
+def _pieces(deliveries: DataFrame) -> DataFrame:
     ids = ("feed", "received_at", "file_id")
     length = f"greatest({MIN_PIECE_RECORDS}, int(size(records) div {MAX_PIECES_PER_FILE}) + 1)"
     pieces = f"""transform(
         sequence(0, greatest(size(records) - 1, 0), {length}),
         first -> struct(first AS start, get(records, 0) AS header,
                         slice(records, first + 1, {length}) AS records))"""
-    return (
-        deliveries.selectExpr(*ids, f"{csv_text.records('string(content)')} AS records")
-        .selectExpr(*ids, f"inline({pieces})")
-        .dropDuplicates(["file_id", "start"])
-    )
+    files = deliveries.selectExpr(*ids, f"{csv_text.records('string(content)')} AS records")
+    return files.selectExpr(*ids, f"inline({pieces})")
 
 
 def _numbered_records(pieces: DataFrame, *columns: str) -> DataFrame:
@@ -176,6 +191,11 @@ def unapplied_files(store: Store, deliveries: DataFrame, feed: Feed) -> DataFram
     return without_keys(feed.files(deliveries), store.read(feed.applied_files_table), "file_id")
 
 
+def is_up_to_date(store: Store, deliveries: DataFrame, feed: Feed) -> bool:
+    """Whether the store has loaded this feed before, and no file has come since."""
+    return feed.applied_files_table in store and unapplied_files(store, deliveries, feed).isEmpty()
+
+
 def load_new_files(store: Store, deliveries: DataFrame, feed: Feed) -> DataFrame:
     """Loads the files that the store has not yet applied, and returns their sound records.
 

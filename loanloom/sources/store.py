@@ -7,6 +7,8 @@ goes to a new subfolder instead, and a small JSON file, written last, names the
     <root>/_commits/00000001.json
 
 A job that stops midway leaves the last commit readable. Nothing is ever deleted.
+
+A table that is later read a few keys at a time is partitioned by a hash bucket of that key.
 """
 
 import hashlib
@@ -23,10 +25,11 @@ from pyspark.sql.types import StructType
 
 from loanloom.errors import MissingInputError, StoreError
 from loanloom.files import Folder
+from loanloom.functions.sql_text import quoted
 from loanloom.operators.columns import keep_columns
 from loanloom.operators.features import Feature, FeatureTable
 from loanloom.operators.frames import local_table, union_all
-from loanloom.operators.joins import without_keys
+from loanloom.operators.joins import with_keys, without_keys
 from loanloom.workspace import new_work_folder
 
 log = logging.getLogger(__name__)
@@ -35,6 +38,12 @@ log = logging.getLogger(__name__)
 # rewritten only once they have reached this share of its size.
 MAX_CHANGE_PARTS = 8
 MAX_CHANGE_SHARE = 0.25
+# Beyond this many appends the smaller half of them is merged, which keeps commits short.
+MAX_APPENDED_PARTS = 64
+
+# The number of buckets of a new table. By default there is about one for each core.
+BUCKETS_SETTING = "spark.loanloom.buckets"
+BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
@@ -45,6 +54,14 @@ class _Entry:
     parts: Sequence[str]
     key: Sequence[str] = ()
     features: Sequence[dict] = ()
+    bucket_by: str | None = None
+    n_buckets: int = 1
+
+    @property
+    def bucket(self) -> str:
+        """A row's bucket. A shuffle by the key uses the same hash, so it has gathered them."""
+        kind = _parse_schema(self.schema)[self.bucket_by].dataType.simpleString()
+        return f"pmod(hash(CAST({quoted(self.bucket_by)} AS {kind})), {self.n_buckets}) AS {BUCKET}"
 
 
 class Store:
@@ -79,26 +96,40 @@ class Store:
         """The Parquet folders that each table is read from."""
         return {name: list(map(self.folder.path, e.parts)) for name, e in self._tables.items()}
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows."""
-        entry = self._entry(name)
-        if not entry.key:
-            return self._scan(entry.schema, entry.parts)
-        base = self._scan(entry.schema, entry.parts[:1])
-        unchanged = without_keys(base, self._scan(entry.schema, entry.parts[1:]), *entry.key)
-        return unchanged.unionByName(self._changes(entry))
-
-    def read_features(self, name: str) -> FeatureTable:
-        return FeatureTable(self.read(name), [Feature(**f) for f in self._entry(name).features])
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Creates or replaces a table and returns what it then holds."""
-        self._tables[name] = _Entry(rows.schema.json(), [self._write_part(name, rows)])
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or those that match ``keys``, a table of one of its columns.
+
+        If the table is in buckets by that column, only the buckets of those keys are scanned.
+        """
+        entry, buckets = self._entry(name), None
+        if keys is not None and keys.columns == [entry.bucket_by]:
+            buckets = [bucket for (bucket,) in keys.selectExpr(entry.bucket).distinct().collect()]
+        rows = self._scan(entry, entry.parts[:1] if entry.key else entry.parts, buckets)
+        if entry.key:
+            rows = without_keys(rows, self._scan(entry, entry.parts[1:], buckets), *entry.key)
+            rows = rows.unionByName(self._changes(entry, buckets))
+        return rows if keys is None else with_keys(rows, keys, *keys.columns)
+
+    def read_features(self, name: str, keys: DataFrame | None = None) -> FeatureTable:
+        features = [Feature(**feature) for feature in self._entry(name).features]
+        return FeatureTable(self.read(name, keys), features)
+
+    def write(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Creates or replaces a table and returns what it then holds.
+
+        Rows to put in buckets should come from a shuffle by that column, or the files get many.
+        """
+        entry = _Entry(rows.schema.json(), [])
+        if bucket_by:
+            entry = replace(entry, bucket_by=bucket_by, n_buckets=_bucket_count(self.spark))
+        self._tables[name] = replace(entry, parts=[self._write_part(name, entry, rows)])
         return self.read(name)
 
-    def write_features(self, name: str, table: FeatureTable) -> FeatureTable:
+    def write_features(
+        self, name: str, table: FeatureTable, bucket_by: str | None = None
+    ) -> FeatureTable:
         """Like ``write``, and keeps the features' exact names with the table."""
-        rows = self.write(name, table.rows)
+        rows = self.write(name, table.rows, bucket_by)
         self._tables[name] = replace(self._tables[name], features=list(map(asdict, table.features)))
         return table.with_rows(rows)
 
@@ -106,15 +137,19 @@ class Store:
         """Like ``write``, for a short list of rows. They stay in one file and in their order."""
         return self.write(name, local_table(self.spark, rows, schema).coalesce(1))
 
+    def new_path(self, name: str) -> str:
+        """An unused subfolder, for an output that is no table."""
+        return self.folder.path(_new_part(name))
+
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Writes rows as CSV with a header, notes where, and returns what the files hold."""
-        path = self.folder.path(_new_part(name))
+        path = self.new_path(name)
         rows.write.csv(path, header=True)
         self.note(**{name: path})
         return self.spark.read.csv(path, rows.schema, header=True)
 
     def reuse_or_write(
-        self, name: str, inputs: Sequence[str], build: Callable[[], FeatureTable]
+        self, name: str, inputs: Sequence[str], build: Callable[[], FeatureTable], bucket_by: str
     ) -> FeatureTable:
         """Builds a feature table unless an earlier run, even a stopped one, finished it.
 
@@ -128,13 +163,14 @@ class Store:
                 log.info("reusing the finished table %s", name)
                 self._tables[name] = entry
                 return self.read_features(name)
-        table = self.write_features(name, build())
+        table = self.write_features(name, build(), bucket_by)
         self.folder.create_json(receipt, asdict(self._tables[name]))
         return table
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Adds rows to a table, creating it if need be, and returns the added rows."""
-        return self._add_parts(name, rows.schema, [self._write_part(name, rows)])
+        part = self._write_part(name, self._entry_to_extend(name, rows.schema), rows)
+        return self._add_parts(name, rows.schema, [part])
 
     def append_routed(
         self, rows: DataFrame, route: str, tables: Mapping[str, Sequence[str]]
@@ -152,20 +188,22 @@ class Store:
             added[name] = self._add_parts(name, keep_columns(rows, columns).schema, parts)
         return added
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], bucket_by: str | None = None
+    ) -> DataFrame:
         """Lets each row replace all stored rows with its key, and returns the new rows.
 
         ``rows`` has one row per key and no null keys. Only they are written, so the cost follows
-        the size of the change, not of the table.
+        the size of the change, not of the table. ``bucket_by`` applies if the table is new.
         """
         if name not in self:
-            return self.write(name, rows)
+            return self.write(name, rows, bucket_by)
         entry = self._entry_to_extend(name, rows.schema)
-        part = self._write_part(name, rows)
+        part = self._write_part(name, entry, rows)
         self._tables[name] = replace(entry, parts=[*entry.parts, part], key=key)
         if len(entry.parts) > MAX_CHANGE_PARTS:
             self._fold_changes(name)
-        return self._scan(entry.schema, [part])
+        return self._scan(entry, [part])
 
     def start_over(self) -> None:
         """Leaves the folder's earlier tables and report out of the next commit."""
@@ -190,14 +228,15 @@ class Store:
         entry = self._tables[name]
         base, *changes = entry.parts
         if sum(map(self.folder.size, changes)) > MAX_CHANGE_SHARE * self.folder.size(base):
-            folded = replace(entry, parts=[self._write_part(name, self.read(name))], key=())
+            whole = self._write_part(name, entry, self.read(name))
+            self._tables[name] = replace(entry, parts=[whole], key=())
         else:
-            folded = replace(entry, parts=[base, self._write_part(name, self._changes(entry))])
-        self._tables[name] = folded
+            merged = self._write_part(name, entry, self._changes(entry))
+            self._tables[name] = replace(entry, parts=[base, merged])
 
-    def _changes(self, entry: _Entry) -> DataFrame:
+    def _changes(self, entry: _Entry, buckets: Sequence[int] | None = None) -> DataFrame:
         """Each changed key's row from the last upsert that has one."""
-        changes = [self._scan(entry.schema, [part]) for part in entry.parts[1:]]
+        changes = [self._scan(entry, [part], buckets) for part in entry.parts[1:]]
         if len(changes) == 1:
             return changes[0]
         rows = union_all(c.selectExpr("*", f"{i} AS _upsert") for i, c in enumerate(changes))
@@ -216,18 +255,39 @@ class Store:
             raise StoreError(f"the table {name} in {self.root} holds {stored}, not {given}")
         return entry
 
-    def _write_part(self, name: str, rows: DataFrame) -> str:
-        part = _new_part(name)
-        rows.write.parquet(self.folder.path(part))
+    def _write_part(self, name: str, entry: _Entry, rows: DataFrame) -> str:
+        part, writer = _new_part(name), rows.write
+        if entry.bucket_by:
+            writer = rows.selectExpr("*", entry.bucket).write.partitionBy(BUCKET)
+        writer.parquet(self.folder.path(part))
         return part
 
-    def _add_parts(self, name: str, schema: StructType, parts: Sequence[str]) -> DataFrame:
+    def _add_parts(self, name: str, schema: StructType, added: Sequence[str]) -> DataFrame:
         entry = self._entry_to_extend(name, schema)
-        self._tables[name] = replace(entry, parts=[*entry.parts, *parts])
-        return self._scan(entry.schema, parts)
-
-    def _scan(self, schema: str, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(_parse_schema(schema)).parquet(*map(self.folder.path, parts))
+        parts = [*entry.parts, *added]
+        if len(parts) > MAX_APPENDED_PARTS:
+            parts.sort(key=self.folder.size, reverse=True)
+            smaller = slice(len(parts) // 2, None)
+            parts[smaller] = [self._write_part(name, entry, self._scan(entry, parts[smaller]))]
+        self._tables[name] = replace(entry, parts=parts)
+        return self._scan(entry, added)
+
+    def _scan(
+        self, entry: _Entry, parts: Sequence[str], buckets: Sequence[int] | None = None
+    ) -> DataFrame:
+        schema, paths = _parse_schema(entry.schema), map(self.folder.path, parts)
+        if not entry.bucket_by:
+            return self.spark.read.schema(schema).parquet(*paths)
+        rows = union_all(map(self.spark.read.schema(schema.add(BUCKET, "integer")).parquet, paths))
+        return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    """By default near the cores, and a divisor of the shuffle partitions, so each fills one bucket."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    default = next((n for n in range(cores, cores // 2, -1) if partitions % n == 0), cores)
+    return int(spark.conf.get(BUCKETS_SETTING, str(default)))
 
 
 def _parse_schema(schema: str) -> StructType:

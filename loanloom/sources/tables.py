@@ -97,11 +97,14 @@ def read_first_parts(spark: SparkSession, input_dir: str, fraction: float) -> Ta
     return whole if fraction == 1 else for_each(spark, whole, cut)
 
 
-def table_stamps(spark: SparkSession, input_dir: str) -> dict[str, str]:
-    """For each loan table, text that changes whenever its files do."""
+def table_stamps(
+    spark: SparkSession, input_dir: str, names: Iterable[str] = LOAN_TABLES
+) -> dict[str, str]:
+    """For each table, text that changes whenever its files do."""
     folder, stored = Folder(spark, input_dir), Store(spark, input_dir).paths()
-    files = {name: f"{name}.parquet" for name in LOAN_TABLES}
-    return {
-        name: folder.stamp(file) if folder.exists(file) else " ".join(stored[name])
-        for name, file in files.items()
-    }
+
+    def stamp(name: str) -> str:
+        file = f"{name}.parquet"
+        return folder.stamp(file) if folder.exists(file) else " ".join(stored.get(name, ()))
+
+    return for_each(spark, names, stamp)

@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.sql_text import text_array
 from loanloom.jobs import job
 from loanloom.operators.aggregates import per_key
 from loanloom.operators.features import FeatureTable
 from loanloom.operators.frames import aggregate
-from loanloom.operators.joins import with_keys
 from loanloom.operators.skew import lookup_join
-from loanloom.operators.vocabulary import learn_categories
+from loanloom.operators.vocabulary import with_each_value
 from loanloom.plans.history import ROLLUPS, features_table
 from loanloom.plans.recipe import open_recipe
-from loanloom.session import together
+from loanloom.session import for_each, together
 from loanloom.sources.store import Store
-from loanloom.sources.tables import APPLICANT, CREDIT, NEW_APPLICANTS, read_table
+from loanloom.sources.tables import APPLICANT, CREDIT, NEW_APPLICANTS, read_table, table_stamps
 from loanloom.streaming.runner import FILES_PER_BATCH, read_table_stream, run_into_store
 from loanloom.workspace import materialized
 
@@ -29,13 +27,14 @@ def stream_installment_features(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Keeps each applicant's payment features current.
 
     The state is a few sums per applicant, and a batch writes only the applicants it changed.
     """
     name = features_table("installments")
-    payments = read_table_stream(spark, input_dir, "installments", files_per_batch)
+    payments = read_table_stream(spark, input_dir, "installments", files_per_batch, schema)
     features = ROLLUPS["installments"].apply(payments)
 
     def upsert(store: Store, changed: DataFrame) -> None:
@@ -52,45 +51,57 @@ def stream_bureau_status_features(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Keeps each applicant's mean of per-credit status shares current.
 
     The state counts months per credit and status. A batch recomputes only the holders of the
-    credits it touched. Their shares are stored as a map, so a new status changes no other row.
+    credits it touched, and reads only their buckets of the counts and of the credits' links. Their
+    shares are stored as a map, so a new status changes no other row.
     """
     links = read_table(spark, input_dir, "bureau").select(APPLICANT, CREDIT).dropna()
-    months = read_table_stream(spark, input_dir, "bureau_balance", files_per_batch).selectExpr(
+    stamps = table_stamps(spark, input_dir, ["bureau"])
+    months = read_table_stream(spark, input_dir, "bureau_balance", files_per_batch, schema)
+    months = months.selectExpr(
         CREDIT, "status IS NOT NULL AS has_status", "coalesce(status, '') AS status"
     )
     counts = aggregate(months.dropna(), _STATUS_KEY, "count(*) AS n_months")
 
     def update(store: Store, batch: DataFrame) -> None:
-        changed = store.upsert("status_counts", batch, _STATUS_KEY)
+        def store_links(key: str) -> None:
+            store.write(f"links_by_{key}", links.hint("rebalance", key), bucket_by=key)
+
+        if store.report.get("inputs") != stamps:
+            for_each(spark, links.columns, store_links)
+            store.note(inputs=stamps)
+        batch = batch.hint("rebalance", CREDIT)
+        changed = store.upsert("status_counts", batch, _STATUS_KEY, bucket_by=CREDIT)
 
         def update_holders() -> None:
-            # Once written, these have known sizes: small ones are broadcast to the large scans.
-            holders = with_keys(links, changed, CREDIT).select(APPLICANT).distinct()
-            holders = materialized(holders, "holders")
-            theirs = materialized(with_keys(links, holders, APPLICANT), "links")
-            shares = _mean_status_shares(theirs, store.read("status_counts"))
-            store.upsert("status_features", shares, [APPLICANT])
+            # Once written, these have known sizes: small ones are broadcast to the scans.
+            holders = store.read(f"links_by_{CREDIT}", changed.select(CREDIT)).select(APPLICANT)
+            holders = materialized(holders.distinct(), "holders")
+            theirs = materialized(store.read(f"links_by_{APPLICANT}", holders), "links")
+            their_counts = store.read("status_counts", theirs.select(CREDIT).distinct())
+            store.upsert("status_features", _mean_status_shares(theirs, their_counts), [APPLICANT])
 
         statuses = changed.where("has_status").select("status").distinct()
         together(spark, update_holders, lambda: store.upsert("statuses", statuses, ["status"]))
 
     store = run_into_store("status_features", counts, "update", update, output_dir, poll_seconds)
-    seen = learn_categories(store.read("statuses"), ["status"])["status"]
+    features = store.read("status_features")
+    shares = features.selectExpr(APPLICANT, "explode(shares) AS (status, share)")
     return (
-        store.read("status_features")
-        .selectExpr("*", f"explode({text_array(seen)}) AS status")
-        .selectExpr(APPLICANT, "status", "n_credits", "coalesce(shares[status], 0) AS mean_share")
+        with_each_value(features.drop("shares"), store.read("statuses"))
+        .join(shares, [APPLICANT, "status"], "left")
+        .selectExpr(APPLICANT, "status", "n_credits", "coalesce(share, 0) AS mean_share")
     )
 
 
 def _mean_status_shares(links: DataFrame, counts: DataFrame) -> DataFrame:
     """Per applicant in ``links``: ``n_credits`` with months, and mean ``shares`` by status."""
     per_credit = per_key(
-        with_keys(counts, links.select(CREDIT).distinct(), CREDIT),
+        counts,
         CREDIT,
         "sum(n_months) AS all_months",
         "collect_list(struct(IF(has_status, status, NULL) AS status, n_months)) AS statuses",
@@ -120,6 +131,7 @@ def stream_applicant_features(
     training_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Appends a model-ready row for each arriving applicant, from a training run's recipe.
 
@@ -127,8 +139,8 @@ def stream_applicant_features(
     subfolder of the output. Returns one row per applicant and feature.
     """
     output = Store(spark, output_dir)
-    recipe = open_recipe(output, input_dir, training_dir)
-    applicants = read_table_stream(spark, input_dir, NEW_APPLICANTS, files_per_batch)
+    recipe = open_recipe(output, input_dir, training_dir, resume="scoring_matrix" in output)
+    applicants = read_table_stream(spark, input_dir, NEW_APPLICANTS, files_per_batch, schema)
 
     def append(store: Store, arrivals: DataFrame) -> None:
         # Spark doesn't know a micro-batch's size. Once it is written, a small one is broadcast.

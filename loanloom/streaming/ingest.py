@@ -15,12 +15,13 @@ def stream_csv_ingest(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Loads payment files into a typed table as they arrive, and quarantines damaged records.
 
     The stream remembers every file's id, so a second delivery is ignored however late it comes.
     """
-    deliveries = read_table_stream(spark, input_dir, DELIVERIES, files_per_batch)
+    deliveries = read_table_stream(spark, input_dir, DELIVERIES, files_per_batch, schema)
     pieces = pieces_once(PAYMENT_FEED.files(deliveries))
 
     def load(store: Store, new_pieces: DataFrame) -> None:

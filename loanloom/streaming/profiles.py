@@ -20,9 +20,10 @@ def stream_column_ranges(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Tracks the ranges of arriving card statements and the narrowest types that hold them."""
-    statements = read_table_stream(spark, input_dir, "credit_card", files_per_batch)
+    statements = read_table_stream(spark, input_dir, "credit_card", files_per_batch, schema)
     ranges = column_ranges(statements, skip=[POSITION]).drop("is_integer", "n_missing")
 
     def replace(store: Store, profile: DataFrame) -> None:
@@ -39,13 +40,14 @@ def stream_label_codes(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: float | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Keeps the codes and label counts of the applicants' text values current.
 
     Codes follow the order in the export, not of arrival. One late row can shift all of a
     column's codes, so every batch numbers the whole vocabulary again.
     """
-    applicants = read_table_stream(spark, input_dir, TRAINING_APPLICANTS, files_per_batch)
+    applicants = read_table_stream(spark, input_dir, TRAINING_APPLICANTS, files_per_batch, schema)
     counts = aggregate(
         text_cells(applicants, text_columns(applicants), [POSITION, LABEL]),
         ["column_name", "value"],

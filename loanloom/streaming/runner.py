@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.errors import MissingInputError, StoreError
 from loanloom.files import Folder
+from loanloom.operators.frames import local_table
 from loanloom.sources.store import Store
 from loanloom.sources.tables import checked
 from loanloom.workspace import intermediate_tables
@@ -15,13 +16,13 @@ FILES_PER_BATCH = 1000
 
 
 def read_table_stream(
-    spark: SparkSession, input_dir: str, name: str, files_per_batch: int
+    spark: SparkSession, input_dir: str, name: str, files_per_batch: int, schema: str | None = None
 ) -> DataFrame:
-    """The rows of ``<name>.parquet`` as they arrive."""
+    """The rows of ``<name>.parquet`` as they arrive. Given a DDL ``schema``, it may start empty."""
     folder, file = Folder(spark, input_dir), f"{name}.parquet"
     if not folder.exists(file):
         raise MissingInputError(f"{folder.root} holds no {file} to stream from")
-    schema = spark.read.parquet(folder.path(file)).schema
+    schema = schema or spark.read.parquet(folder.path(file)).schema
     # By default Spark would skip a late file that is a week older than the newest one.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     reader = spark.readStream.schema(schema).options(**options)
@@ -45,11 +46,10 @@ def run_into_store(
     batch again; the number shows that it has been applied.
     """
     spark = stream.sparkSession
-    root = Store(spark, output_dir).root
-    last_batch = f"{name}_last_batch"
+    store = Store(spark, output_dir)
+    root, last_batch = store.root, f"{name}_last_batch"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        store = Store(spark, root)
         applied = store.report.get(last_batch, -1)
         if batch_id == applied:
             # Spark saves its own state only as a batch is read, so it must still be read.
@@ -71,4 +71,8 @@ def run_into_store(
         query.awaitTermination()
     finally:
         query.stop()
-    return Store(spark, root)
+    committed = Store(spark, root)
+    if last_batch not in committed.report:
+        # Nothing has arrived yet. The tables are those of an empty batch, and stay uncommitted.
+        apply_batch(committed, local_table(spark, [], stream.schema))
+    return committed

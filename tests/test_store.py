@@ -99,3 +99,22 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(StoreError, match="spark.checkpoint.dir"):
         new_work_folder(cluster, "x")
+
+
+def test_many_appends_are_merged_into_few_parts(spark, table, output, monkeypatch):
+    monkeypatch.setattr("loanloom.sources.store.MAX_APPENDED_PARTS", 3)
+    store = Store(spark, output)
+    for key in range(7):
+        assert rows(store.append("a", table(PAIR, (key, "v")))) == [(key, "v")]
+    assert rows(store.read("a")) == [(key, "v") for key in range(7)]
+    assert len(store.paths()["a"]) <= 3
+
+
+def test_a_table_in_buckets_is_read_whole_or_by_key_after_upserts(spark, table, output):
+    store = Store(spark, output)
+    store.write("a", table(PAIR, (None, "none"), *((key, "old") for key in range(20))), "k")
+    store.upsert("a", table(PAIR, (3, "new"), (30, "new")), ["k"])
+    store.upsert("a", table(PAIR), ["k"])
+    wanted = table("k bigint", (3,), (4,), (30,), (99,))
+    assert rows(store.read("a", wanted)) == [(3, "new"), (4, "old"), (30, "new")]
+    assert rows(store.read("a", table("k int"))) == [] and store.read("a").count() == 22

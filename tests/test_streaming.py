@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanloom.plans import history_sql, matrix_sql
 from loanloom.sources.store import Store
@@ -109,3 +110,16 @@ def test_a_stream_out_of_step_with_its_tables_refuses_to_go_on(spark, awkward_fo
         store.note(card_ranges_last_batch=5)
     with pytest.raises(Exception, match="holds batch 5, but its stream is at 0"):
         profiles.stream_column_ranges(spark, awkward_folder, output)
+
+
+@pytest.mark.parametrize("streamed", STREAMS)
+def test_a_stream_with_a_schema_starts_on_an_empty_inbox(spark, tmp_path, output, streamed):
+    job, sql = STREAMS[streamed]
+    tables = build_tables()
+    table, inbox = tables.pop(streamed), tmp_path / f"{streamed}.parquet"
+    folder, schema = write_tables(tmp_path, tables), from_arrow_schema(table.schema, True).toDDL()
+    inbox.mkdir()
+    before_any_file = job(spark, folder, output, schema=schema)
+    assert before_any_file.count() == 0
+    write_tables(inbox, {"first": table})
+    assert_same_table(job(spark, folder, output, schema=schema), run_sql(folder, sql))
