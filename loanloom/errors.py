@@ -9,6 +9,10 @@ class MissingInputError(LoanloomError):
     """A table, file or column that a job needs is absent."""
 
 
+class DamagedExportError(LoanloomError):
+    """A CSV export cannot be cut into records."""
+
+
 class NameClashError(LoanloomError):
     """Two columns of one result would have the same name."""
 

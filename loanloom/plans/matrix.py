@@ -16,10 +16,9 @@ from loanloom.operators.compaction import compact, learn_widths, narrow
 from loanloom.operators.features import FeatureTable, unpack
 from loanloom.operators.joins import join_features
 from loanloom.operators.profiling import table_shapes
-from loanloom.plans.loading import find_exports
+from loanloom.plans.loading import find_exports, read_exports
 from loanloom.plans.recipe import open_recipe, store_recipe
 from loanloom.session import for_each, together
-from loanloom.sources.csv_exports import read_csv
 from loanloom.sources.store import Store
 from loanloom.sources.tables import (
     APPLICANT,
@@ -29,13 +28,11 @@ from loanloom.sources.tables import (
     POSITION,
     TRAINING_APPLICANTS,
     Tables,
-    checked,
     read_first_parts,
     read_table,
     read_tables,
     table_stamps,
 )
-from loanloom.workspace import materialized
 
 # The share of each table that a trial run reads.
 TRIAL_FRACTION = 0.001
@@ -52,9 +49,11 @@ def training_matrix(
 
     Returns one row per applicant and feature, with the applicant's target.
     """
-    tables = read_tables(spark, input_dir)
+    tables, stamps = together(
+        spark, lambda: read_tables(spark, input_dir), lambda: table_stamps(spark, input_dir)
+    )
     with Store(spark, output_dir) as store:
-        store_training_run(store, tables, table_stamps(spark, input_dir))
+        store_training_run(store, tables, stamps)
     return stored_matrix_cells(store)
 
 
@@ -88,21 +87,15 @@ def training_matrix_from_csv(
     A table without an entry in ``schemas`` has its types inferred. Each export is parsed into
     the work folder once, because ranges, categories and means each need a pass of their own.
     """
-    folder, schemas = Folder(spark, input_dir), schemas or {}
+    folder = Folder(spark, input_dir)
     exports = find_exports(folder, LOAN_TABLES)
-
-    def read(name: str) -> DataFrame:
-        path = folder.path(exports[name])
-        return checked(name, read_csv(spark, path, schemas.get(name), fraction=fraction))
-
-    # All headers are checked before any export is written out.
-    scans = for_each(spark, exports, read)
-    parsed = for_each(spark, exports, lambda name: materialized(scans[name], name))
+    files = for_each(spark, exports, lambda name: folder.stamp(exports[name]))
+    parsed = read_exports(spark, folder, exports, schemas, fraction)
     widths = for_each(spark, exports, lambda name: learn_widths(parsed[name], _NEVER_NARROWED))
     tables = {name: narrow(table, widths[name]) for name, table in parsed.items()}
     stamps = {
-        name: f"{folder.stamp(file)} first {fraction}, narrowed from {scans[name].dtypes}"
-        for name, file in exports.items()
+        name: f"{files[name]} first {fraction}, narrowed from {table.dtypes}"
+        for name, table in parsed.items()
     }
     with Store(spark, output_dir) as store:
         store_training_run(store, tables, stamps)
@@ -135,7 +128,7 @@ def store_training_run(store: Store, tables: Tables, stamps: Mapping[str, str])
         _, labels = split_label(tables[TRAINING_APPLICANTS], APPLICANT, LABEL)
         together(
             store.spark,
-            lambda: store.write_features("matrix", matrix),
+            lambda: store.write_features("matrix", matrix, bucket_by=APPLICANT),
             lambda: store.write("labels", labels),
         )
         return matrix

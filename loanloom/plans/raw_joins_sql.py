@@ -6,6 +6,18 @@ from loanloom.plans.history_sql import INSTALLMENT_FEATURES
 from loanloom.sources.tables_sql import head, without_nan
 
 
+def all_history(source: Callable[[str], str]) -> str:
+    """The FROM clause of the wide table, over the tables that ``source`` gives for each name."""
+    return f"""
+        FROM {source("application_train")} AS a
+        LEFT JOIN {source("bureau")} AS b ON b.sk_id_curr = a.sk_id_curr
+        LEFT JOIN {source("bureau_balance")} AS m ON m.sk_id_bureau = b.sk_id_bureau
+        LEFT JOIN {source("previous_application")} AS p ON p.sk_id_curr = a.sk_id_curr
+        LEFT JOIN {source("pos_cash")} AS s ON s.sk_id_prev = p.sk_id_prev
+        LEFT JOIN {source("installments")} AS i ON i.sk_id_prev = p.sk_id_prev
+        LEFT JOIN {source("credit_card")} AS c ON c.sk_id_prev = p.sk_id_prev"""
+
+
 def _wide_history(source: Callable[[str], str]) -> str:
     return f"""
         SELECT a.sk_id_curr, a.target, b.file_pos AS file_pos_bureau, b.sk_id_bureau,
@@ -17,13 +29,7 @@ def _wide_history(source: Callable[[str], str]) -> str:
                c.file_pos AS file_pos_credit_card, c.sk_id_curr AS sk_id_curr_credit_card,
                c.months_balance AS months_balance_credit_card,
                c.name_contract_status AS name_contract_status_credit_card
-        FROM {source("application_train")} AS a
-        LEFT JOIN {source("bureau")} AS b ON b.sk_id_curr = a.sk_id_curr
-        LEFT JOIN {source("bureau_balance")} AS m ON m.sk_id_bureau = b.sk_id_bureau
-        LEFT JOIN {source("previous_application")} AS p ON p.sk_id_curr = a.sk_id_curr
-        LEFT JOIN {source("pos_cash")} AS s ON s.sk_id_prev = p.sk_id_prev
-        LEFT JOIN {source("installments")} AS i ON i.sk_id_prev = p.sk_id_prev
-        LEFT JOIN {source("credit_card")} AS c ON c.sk_id_prev = p.sk_id_prev"""
+        {all_history(source)}"""
 
 
 WIDE_HISTORY = _wide_history(str)

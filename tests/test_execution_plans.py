@@ -1,16 +1,20 @@
 """What the plans must look like for the jobs to hold up on large tables."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from loanloom.jobs import JOB_SETTINGS, default_settings
-from loanloom.plans import audits, loading, summaries
+from loanloom.operators import skew
+from loanloom.plans import audits, loading, raw_joins, summaries
 from loanloom.plans.history import roll_up
 from loanloom.plans.raw_joins import join_all_history
 from loanloom.plans.recipe import labelled_matrix
+from loanloom.sources import deliveries
 from loanloom.sources.tables import read_tables
-from tests.support import SHUFFLED_JOINS, data_folder, plan_of
+from loanloom.workspace import materialized
+from tests.support import SHUFFLED_JOINS, data_folder, plan_of, rows
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +38,8 @@ def test_the_matrix_joins_reuse_the_partitioning_of_the_rollups(spark, folder):
     with default_settings(spark, SHUFFLED_JOINS):
         plan = plan_of(labelled_matrix(read_tables(spark, folder)).rows)
     shuffles = re.findall(r"Arguments: hashpartitioning\((\w+)", plan)
-    assert len(shuffles) == 9 and shuffles.count("sk_id_curr") == 7
+    # The earlier applications have so many categories that two shuffles go to counting them.
+    assert len(shuffles) == 9 + 2 and shuffles.count("sk_id_curr") == 7 + 2
     assert not re.search("Window|Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
@@ -62,3 +67,32 @@ def test_a_job_leaves_the_sessions_settings_as_they_were(spark, folder):
         before = spark.conf.getAll
         summaries.class_balance(spark, folder)
         assert spark.conf.getAll == before and before[own] == "77"
+
+
+def test_forecasts_from_key_counts_are_those_of_the_real_joins(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    hot_keys = []
+
+    def compare_and_join(parent, children, key, forecast):
+        counted = skew.forecast_join([parent, *children], key)
+        assert replace(forecast, hot_keys=[]) == replace(counted, hot_keys=[])
+        assert dict(forecast.hot_keys) == dict(counted.hot_keys)
+        hot_keys.append(forecast.hot_keys)
+        return skew.fan_out_join(parent, children, key, forecast=forecast)
+
+    monkeypatch.setattr(raw_joins, "fan_out_join", compare_and_join)
+    join_all_history(read_tables(spark, awkward_folder))
+    assert len(hot_keys) == 3 and all(hot_keys)
+
+
+def test_only_repeated_and_large_files_are_shuffled_for_parsing(table, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_UNSHUFFLED_BYTES", 9)
+    given = [(1, b"a\nsmall"), (2, b"a\ntwice"), (2, b"a\ntwice"), (3, b"a\nrather large")]
+    files = table("file_id bigint, content binary", *given).coalesce(1)
+    files = materialized(files.selectExpr("*", "'f' AS feed", "0 AS received_at"), "files")
+    pieces = deliveries.pieces_once(files)
+    in_place, shuffled = plan_of(pieces).split("\n\n")[0].split("\n   +- ")
+    assert "Sort" not in in_place and "Exchange" not in in_place.split("Scan parquet")[0]
+    assert "Exchange" in shuffled.split("Scan parquet")[0]
+    stayed = pieces.selectExpr("file_id", "spark_partition_id() = 0")
+    assert rows(stayed) == [(1, True), (2, False), (3, False)]
