@@ -27,6 +27,8 @@ SQL_OF_JOB = {
     "scoring_matrix": matrix_sql.SCORING_MATRIX,
     "matrix_profile": matrix_reports_sql.MATRIX_PROFILE,
     "feature_label_contrast": matrix_reports_sql.FEATURE_LABEL_CONTRAST,
+    "feature_correlations": matrix_reports_sql.FEATURE_CORRELATIONS,
+    "matrix_drift": matrix_reports_sql.MATRIX_DRIFT,
     "bureau_balance_features": history_sql.BUREAU_BALANCE_FEATURES,
     "bureau_features": history_sql.BUREAU_FEATURES,
     "previous_application_features": history_sql.PREVIOUS_APPLICATION_FEATURES,
