@@ -1,4 +1,4 @@
-"""The population stability index: how far each feature of new rows has moved from the training rows."""
+"""The population stability index: how far the features of new rows have moved since training."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ def bin_features(table: FeatureTable, is_new: str) -> DataFrame:
 
 
 def stability_index(bins: DataFrame) -> DataFrame:
-    """Per feature ``position``: each side's nulls, ``n_bins``, and ``psi`` unless a side is empty."""
+    """Per feature ``position``: each side's nulls, ``n_bins``, and ``psi`` if both have rows."""
     sizes = "count(*) AS n_bins", "sum(n_train) AS all_train", "sum(n_new) AS all_new"
     shares = (
         f"(n_{side} + {SMOOTHING}D) / (all_{side} + {SMOOTHING}D * n_bins) AS {share}"

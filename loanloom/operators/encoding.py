@@ -54,7 +54,9 @@ def one_hot_cells(
     require_columns(table, [*ids, column])
     rows = table.selectExpr(*map(quoted, ids), f"string({quoted(column)}) AS _own")
     return with_each_value(rows, values.toDF("_value")).selectExpr(
-        *map(quoted, ids), f"{text(stem)} || _value AS indicator", "tinyint(_own <=> _value) AS value"
+        *map(quoted, ids),
+        f"{text(stem)} || _value AS indicator",
+        "tinyint(_own <=> _value) AS value",
     )
 
 

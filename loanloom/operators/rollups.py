@@ -93,7 +93,8 @@ class Rollup:
             totals.append(f"sum(double({present(field)})) AS {_sum_of(measures[-1])}")
             totals.append(f"count({present(field)}) AS {_count_of(measures[-1])}")
         if len(indicators) <= MAX_COMPARED_VALUES:
-            totals += [f"count_if({holds_value(*c)}) AS {_sum_of(f)}" for c, f in indicators.items()]
+            for category, feature in indicators.items():
+                totals.append(f"count_if({holds_value(*category)}) AS {_sum_of(feature)}")
             rows = per_key(table, self.key, *totals)
         else:
             rows = _with_value_counts(per_key(table, self.key, *totals), table, indicators)

@@ -88,8 +88,8 @@ def one_hot(
     """Gives each row a 0/1 indicator for every value of a column: by default, the monthly status.
 
     An indicator's name is the ``stem``, by default that of the table's features, and the value.
-    ``vocabulary_dir`` is an output folder of ``category_vocabulary``; its values are used instead of
-    the table's own, so that an unseen value gives only zeros. Returns one row per row and indicator.
+    ``vocabulary_dir`` is an output folder of ``category_vocabulary``, whose values replace the
+    table's own, so that an unseen value gives only zeros. Returns one row per row and indicator.
     """
     rows = read_table(spark, input_dir, table)
     columns.require_columns(rows, [column], f"the table {table}")

@@ -283,7 +283,7 @@ class Store:
 
 
 def _bucket_count(spark: SparkSession) -> int:
-    """By default near the cores, and a divisor of the shuffle partitions, so each fills one bucket."""
+    """By default about the cores, such that each shuffle partition lies within one bucket."""
     cores = spark.sparkContext.defaultParallelism
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     default = next((n for n in range(cores, cores // 2, -1) if partitions % n == 0), cores)

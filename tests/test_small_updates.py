@@ -10,7 +10,7 @@ import pytest
 
 from loanloom.plans import history, loading, matrix_sql, refresh, refresh_sql
 from loanloom.sources.deliveries import CREDIT_FEED, PAYMENT_FEED
-from loanloom.sources.store import BUCKET, BUCKETS_SETTING, Store
+from loanloom.sources.store import BUCKET, BUCKETS_SETTING
 from loanloom.streaming import features, results_sql
 from tests.awkward_tables import build_tables, write_tables
 from tests.support import assert_same_table, run_sql
