@@ -9,6 +9,7 @@ Both steps advance all groups together, with array operations instead of a loop
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from numpy.random import Generator
 
 from loanloom.llm.batches import index_ranges, offsets_of, words_at
 
@@ -39,7 +40,7 @@ def sort_suffixes(
 
 
 def _multikey_quicksort(
-    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, shallow: int, random: np.random.Generator
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, shallow: int, random: Generator
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order to the shallow depth, and the first slot and size of each group still tied.
 
@@ -89,10 +90,10 @@ class _BlindTries:
         # Equal suffixes share the leaf of the one that was inserted first.
         self.leaf_of = np.arange(len(starts))
 
-    def insert_all(self, random: np.random.Generator) -> None:
+    def insert_all(self, random: Generator) -> None:
         """Walks every waiting suffix down to a leaf, and finds where it parts from that one.
 
-        It is inserted there unless another suffix takes the same link, in which case it tries again.
+        It is inserted there, or tries again if another suffix takes the same link.
         """
         waiting = np.delete(np.arange(len(self.starts)), self.firsts)
         while len(waiting):

@@ -103,8 +103,9 @@ def _runs_of_equals(rows: DataFrame, splitters: list[str]) -> DataFrame:
     )
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     same_run = Window.partitionBy("range", "run")
+    equals_previous = F.lag("content").over(in_order).eqNullSafe(F.col("content"))
     return (
-        ranged.withColumn("opens_run", ~F.lag("content").over(in_order).eqNullSafe(F.col("content")))
+        ranged.withColumn("opens_run", ~equals_previous)
         .withColumn("run", F.count_if("opens_run").over(so_far))
         .withColumn("split_content", F.when(F.col("opens_run") & at_splitter, F.col("content")))
         .select(

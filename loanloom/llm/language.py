@@ -112,7 +112,10 @@ class LanguageProfiles:
 
 
 def learn_profiles(
-    docs: DataFrame, label: str = "lang", space: Hyperspace = Hyperspace(), max_languages: int = 1000
+    docs: DataFrame,
+    label: str = "lang",
+    space: Hyperspace = Hyperspace(),
+    max_languages: int = 1000,
 ) -> LanguageProfiles:
     """Bundles the whole text of every row that has a label. Repeated rows count each time.
 
@@ -125,7 +128,8 @@ def learn_profiles(
         for batch in bounded_batches(batches):
             labels = batch["language"].dictionary_encode()
             names, owners = labels.dictionary.to_pylist(), labels.indices.to_pylist()
-            for name, total in zip(names, space.bundle(_texts(batch["content"]), owners, len(names))):
+            sums = space.bundle(_texts(batch["content"]), owners, len(names))
+            for name, total in zip(names, sums):
                 totals[name] += total.astype(np.int64)
         for name, total in totals.items():
             if total.any():

@@ -92,7 +92,7 @@ def pack_sequences(
     ``start`` in the document, ``length`` and ``doc_tokens``; and ``ids`` as little-endian unsigned
     32-bit integers. At most one sequence has more than ``rules.max_padding`` free places.
 
-    A null or empty text is the end id alone. Each row is packed on its own, whether or not its id is
+    A null or empty text is the end id alone. Each row is packed on its own, even if its id is
     null or repeats. Of equally full sequences, the one that has waited longest is taken. Sequence
     ids are unique but not consecutive, and depend on how the input is partitioned.
     """

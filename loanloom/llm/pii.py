@@ -151,7 +151,7 @@ def find_personal_data(
     A span has ``kind``, ``start``, ``end`` and a ``score`` of at least ``min_score``. Positions are
     code points from 0, and ends are exclusive. Spans of different kinds may overlap; they come by
     start, then in the order of the recognizers. In ``redacted``, each stretch of overlapping spans
-    is replaced by a tag such as ``<email>``. A null or empty text has no spans and comes back empty.
+    becomes a tag such as ``<email>``. A null or empty text has no spans and comes back empty.
     """
     texts = docs.select(doc_id(), whole_text().alias("text"))
     text = F.col("text")

@@ -110,7 +110,7 @@ def repeated_chunks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @corpus_step
 def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of ``benchmark``, and of which items."""
+    """Per document, how many words lie in ten-word windows of ``benchmark``, and of which items."""
     docs, benchmark = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
     return decontamination.benchmark_overlap(docs, benchmark).select(
         "doc_id",

@@ -48,8 +48,8 @@ def assign_shards(
 ) -> DataFrame:
     """Returns one row per input row: ``shard``, ``slot``, ``doc_id``, ``size`` and ``payload``.
 
-    ``size`` is the text's UTF-8 bytes, none for null, plus the record overhead. ``slot`` counts from
-    0 within the shard. ``payload`` is evaluated on the input row, and is the whole row by default.
+    ``size`` is the text's UTF-8 bytes, none for null, plus the record overhead. ``slot`` counts
+    from 0 within the shard. ``payload`` is evaluated on the input row; by default it is that row.
 
     A shard ends within ``tolerance`` times the mean shard size of where it ideally would, or, if
     that is more, within half the largest document. Equal texts are parted only to keep that bound.

@@ -132,11 +132,11 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     last_token = "first_token + n_tokens - 1"
     stretches = f"sequence(first_token div {FILE_TOKENS}, ({last_token}) div {FILE_TOKENS})"
     files = read_manifest(spark, folder).selectExpr("*", f"explode({stretches}) AS stretch")
-    holds = f"position div {FILE_TOKENS} = stretch AND position BETWEEN first_token AND {last_token}"
+    is_inside = f"position BETWEEN first_token AND {last_token}"
     return (
         positions.selectExpr("bigint(position) AS position")
         .distinct()
-        .join(files, F.expr(holds))
+        .join(files, F.expr(f"position div {FILE_TOKENS} = stretch AND {is_inside}"))
         .sortWithinPartitions("position")
         .mapInArrow(look_up, "position long, token_id long")
     )

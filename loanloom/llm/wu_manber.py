@@ -5,7 +5,7 @@ table says how far the frame can move before that block lines up with the same b
 Where it cannot move at all, the block's hash and a hash of the frame's first bytes select a bucket
 of patterns, and each is compared with the text directly.
 
-Many cursors advance together, each over its own stripe of the text, so a step is an array operation.
+Many cursors advance together, each over its own stripe of text, so a step is an array operation.
 """
 
 from collections.abc import Iterator
@@ -30,14 +30,17 @@ class PatternSet:
         words, lengths = words_at(np.frombuffer(source, np.uint8)), ends - starts
         classes = np.searchsorted(LENGTH_CLASSES, lengths, "right")
         members = (np.flatnonzero(classes == one) for one in np.unique(classes))
-        self._tables = [_Tables(words, starts[own], int(lengths[own].min()), own) for own in members]
+        self._tables = [
+            _Tables(words, starts[own], int(lengths[own].min()), own) for own in members
+        ]
 
     def search(self, text: bytes) -> Iterator[tuple[int, int]]:
         """The position and the pattern of every occurrence, overlapping ones included."""
         words = words_at(np.frombuffer(text, np.uint8))
         for tables in self._tables:
             for position, pattern in tables.candidates(words):
-                if text.startswith(self._source[self._starts[pattern] : self._ends[pattern]], position):
+                wanted = self._source[self._starts[pattern] : self._ends[pattern]]
+                if text.startswith(wanted, position):
                     yield position, pattern
 
 

@@ -41,7 +41,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (904, prose(903, 70, "bb")),
         (-5, "One"),
         (2**62, "one"),
-        (905, "﻿À  b  \x00 ΣΟΦΟΣ İ é ́ 😀 你好。 　 x\x85 \n\n y's"),
+        (905, "\ufeffÀ\u00a0 b\u2003 \x00 ΣΟΦΟΣ İ e\u0301 \u0301 😀 你好。 \u3000 x\x85 \n\n y's"),
         (906, "12 345 !!! ..."),
         (907, prose(904, 40_000, "cc")),
         (908, "ab" * 20_000),

@@ -45,7 +45,7 @@ def test_the_search_finds_every_occurrence(patterns, text):
     bounds = offsets_of(np.array(list(map(len, patterns))))
     found = PatternSet(b"".join(patterns), bounds[:-1], bounds[1:]).search(text)
     assert sorted(found) == [
-        (i, n) for i in range(len(text)) for n, one in enumerate(patterns) if text.startswith(one, i)
+        (i, n) for i in range(len(text)) for n, p in enumerate(patterns) if text.startswith(p, i)
     ]
 
 

@@ -23,7 +23,7 @@ def expected_groups(documents):
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(corpus):
-    docs = corpus([(4, "a b"), (1, "ab"), (3, "a\nb"), (None, "a\tb"), (2, "A b"), (5, "a b")])
+    docs = corpus([(4, "a b"), (1, "ab"), (3, "a\nb"), (None, "a\tb"), (2, "A b"), (5, "a\u00a0b")])
     assert rows(exact_copy_groups(docs).select("doc_id", "keep_id", "group_size", "kept")) == [
         (1, 3, 4, False),
         (2, 2, 1, True),

@@ -85,5 +85,6 @@ def test_the_number_of_languages_is_checked(corpus):
 def test_the_query_is_accurate_on_held_out_documents(spark):
     truth = dict(supplied_rows("sf0.01", "doc_id", "lang"))
     found = rows(queries.languages(spark, data_folder("sf0.01")))
-    assert [row[:2] for row in found] == [(i, zlib.crc32(b"%d" % i) % 4 == 2) for i in sorted(truth)]
+    folds = [(doc_id, zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id in sorted(truth)]
+    assert [row[:2] for row in found] == folds
     assert np.mean([name == truth[i] for i, held_out, name, _ in found if held_out]) > 0.97

@@ -3,7 +3,6 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -48,7 +48,8 @@ def scan(corpus, *texts):
 
 def test_odd_rows_and_random_fragments_match_the_plain_patterns(corpus):
     rng = random.Random(0)
-    fragments = [*"a_@.-+ (é😀\n07", "255", "256", "1.2", "a@b.c", "4111 1111 1111 1111", "+1 555 0100"]
+    fragments = [*"a_@.-+ (é😀\n07", "255", "256", "1.2", "a@b.c"]
+    fragments += ["4111 1111 1111 1111", "+1 555 0100"]
     texts = ["".join(rng.choices(fragments, k=rng.randint(1, 40))) for _ in range(3000)]
     texts += ["a@b.c_d@e.f", "00000000001.2.3.4 1.2.3.99999999999 1.2.3.4.5.6.7.8", "0" * 12]
     documents = [*odd_rows(), *enumerate(texts)]
@@ -84,8 +85,8 @@ def test_nearby_words_adjust_the_score(corpus):
 
 
 def test_redaction_replaces_overlapping_spans_once(corpus):
-    found = scan(corpus, "﻿😀 x@192.0.2.1.example and 192.0.2.7﻿é", "clean", None)
-    assert [row.redacted for row in found] == ["﻿😀 <email> and <ip>﻿é", "clean", ""]
+    found = scan(corpus, "\ufeff😀 x@192.0.2.1.example and 192.0.2.7\ufeffé", "clean", None)
+    assert [row.redacted for row in found] == ["\ufeff😀 <email> and <ip>\ufeffé", "clean", ""]
 
 
 def test_very_long_runs_and_very_many_spans_are_handled_whole(corpus):
