@@ -4,12 +4,17 @@ Every stage takes a session, the documents that the stage before it kept, and th
 but the last return documents with their columns unchanged, so a stage can be left out or run alone.
 Null texts go in the first stage and repeated rows in the second; null ids and other columns are
 carried along, and an empty table passes through every stage.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///work corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.llm import decontamination, exact_dedup, language, packing, simhash
 from loanloom.llm.queries import corpus_step, is_held_out, packing_tokenizer, piece_digests
+from loanloom.session import build_session
 from loanloom.sources.tables import read_table
 from loanloom.workspace import intermediate_tables, materialized, new_work_folder
 
@@ -68,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             docs = materialized(stage(spark, docs, sf_dir), name)
         last_stage(spark, docs, sf_dir).write.parquet(output_dir)
     return spark.read.parquet(output_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filters, deduplicates and packs a corpus.")
+    parser.add_argument("input_dir", help="the folder that holds documents and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    folders = parser.parse_args()
+    run(build_session(), folders.input_dir, folders.output_dir)

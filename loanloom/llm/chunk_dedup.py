@@ -87,7 +87,8 @@ def remove_repeated_chunks(
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, the byte spans that are ``repeated``
     (first occurrences included) and ``removed``, and the remaining ``text``. No character is ever
-    split. A null or empty text comes back empty.
+    split. A null or empty text comes back empty, and a long one is cut into chunks to its end.
+    An empty table gives no rows, and other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

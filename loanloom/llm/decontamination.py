@@ -57,6 +57,7 @@ def benchmark_overlap(
     Returns one row per input row, repeats included: ``doc_id``, ``n_words``, the ``spans`` of words
     that are hit, their number ``n_hit``, and ``item_ids``: the items with an occurring window, as
     sorted strings. A repeated item id is listed once; one with a null id hits but is not listed.
+    Long texts are searched whole. An empty table gives no rows, and other columns are ignored.
     """
     found = _with_overlap(docs, doc_id(), benchmark, window_words, block_bytes)
     return found.select(F.col("payload").alias("doc_id"), "overlap.*").withColumn(

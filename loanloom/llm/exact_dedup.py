@@ -33,7 +33,8 @@ def exact_copy_groups(
     each time, and at most one of them is kept. ``n_ranges`` defaults to one per task.
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
-    ``text_sha256`` of the normalised text, and ``text_hash`` of the original.
+    ``text_sha256`` of the normalised text, and ``text_hash`` of the original. Texts of any length
+    are compared whole. An empty table gives no rows, and other columns are ignored.
     """
     n_ranges = min(n_ranges or task_count(docs.sparkSession), MAX_RANGES)
     splitters = _sample_splitters(docs, ignored, n_ranges)

@@ -119,8 +119,8 @@ def learn_profiles(
 ) -> LanguageProfiles:
     """Bundles the whole text of every row that has a label. Repeated rows count each time.
 
-    A label whose texts have no letter is not learned. The prototypes are broadcast, so more than
-    ``max_languages`` of them are an error.
+    A label whose texts have no letter is not learned. Every task holds all prototypes, so more than
+    ``max_languages`` labels are an error.
     """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,19 +136,18 @@ def learn_profiles(
                 yield pa.record_batch({"language": [name], "total": [total]})
 
     labelled = docs.select(F.col(label).cast("string").alias("language"), content())
+    labelled = labelled.where("language IS NOT NULL")
+    if labelled.select("language").distinct().count() > max_languages:
+        raise TooManyCategoriesError(f"{label} has more than {max_languages} languages")
     learned = (
-        labelled.where("language IS NOT NULL")
-        .mapInArrow(bundle, "language string, total array<bigint>")
+        labelled.mapInArrow(bundle, "language string, total array<bigint>")
         .select("language", F.posexplode("total").alias("dimension", "total"))
         .groupBy("language", "dimension")
         .agg(F.sum("total").alias("total"))
         .groupBy("language")
         .agg(F.sort_array(F.collect_list(F.struct("dimension", "total")))["total"])
-        .take(max_languages + 1)
     )
-    if len(learned) > max_languages:
-        raise TooManyCategoriesError(f"{label} has more than {max_languages} languages")
-    by_name = dict(sorted(learned))
+    by_name = dict(sorted(learned.collect()))
     prototypes = np.array(list(by_name.values()), float).reshape(-1, space.dimensions)
     return LanguageProfiles(space, tuple(by_name), prototypes)
 
@@ -157,7 +156,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """Returns one row per input row, repeats included: ``doc_id``, ``lang_pred`` and ``score``.
 
     Only the text is used. One that is null or has no letter gets ``und`` and 0, and so does every
-    text if no language was learned. A tie goes to the alphabetically first language.
+    text if no language was learned. A tie goes to the alphabetically first language. Long texts
+    count whole. An empty table gives no rows, and other columns are ignored.
     """
     predicted = docs.select(doc_id(), _prediction(docs.sparkSession, profiles).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")

@@ -152,6 +152,7 @@ def find_personal_data(
     code points from 0, and ends are exclusive. Spans of different kinds may overlap; they come by
     start, then in the order of the recognizers. In ``redacted``, each stretch of overlapping spans
     becomes a tag such as ``<email>``. A null or empty text has no spans and comes back empty.
+    Long texts are searched whole. An empty table gives no rows, and other columns are ignored.
     """
     texts = docs.select(doc_id(), whole_text().alias("text"))
     text = F.col("text")

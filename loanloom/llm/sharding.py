@@ -53,8 +53,10 @@ def assign_shards(
 
     A shard ends within ``tolerance`` times the mean shard size of where it ideally would, or, if
     that is more, within half the largest document. Equal texts are parted only to keep that bound.
-    Rows that repeat both id and text get neighbouring slots of one shard. With few or very long
-    documents, some shards may stay empty. The result does not depend on the input's partitions.
+    Rows that repeat both id and text, even a null id, are placed like one larger document and get
+    neighbouring slots. With few or very long documents, some shards may stay empty. The result does
+    not depend on the input's partitions. An empty table gives no rows, and other columns only reach
+    the payload.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

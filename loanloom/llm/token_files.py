@@ -51,7 +51,8 @@ def write_token_files(
     """Writes every row's ids, end id included, into a new folder in ascending order of ``doc_id``.
 
     A null or empty text is the end id alone. Null ids come last, rows with one id are ordered by a
-    hash of their text, and repeated rows are written each time. No document spans two files.
+    hash of their text, and repeated rows are written each time. No document spans two files,
+    however long it is. An empty table gives an empty manifest, and other columns are ignored.
     """
     spark = docs.sparkSession
     check_chunk_bits(chunk_bits)
