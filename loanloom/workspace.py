@@ -55,6 +55,17 @@ def intermediate_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _written_in_scope.reset(token)
-        for own_folder in written:
-            file_system, path = locate(spark, own_folder)
-            file_system.delete(path, True)
+        _remove(spark, written)
+
+
+def remove_earlier_tables(spark: SparkSession) -> None:
+    """Removes what ``materialized`` has made so far in the current block, but its last table."""
+    written = _written_in_scope.get([])
+    _remove(spark, written[:-1])
+    del written[:-1]
+
+
+def _remove(spark: SparkSession, own_folders: list[str]) -> None:
+    for own_folder in own_folders:
+        file_system, path = locate(spark, own_folder)
+        file_system.delete(path, True)

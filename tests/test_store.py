@@ -5,9 +5,14 @@ from urllib.parse import urlparse
 import pytest
 
 from loanloom.errors import MissingInputError, StoreError
-from loanloom.session import together
+from loanloom.session import prepare_session, together
 from loanloom.sources.store import MAX_CHANGE_PARTS, Store
-from loanloom.workspace import intermediate_tables, materialized, new_work_folder
+from loanloom.workspace import (
+    intermediate_tables,
+    materialized,
+    new_work_folder,
+    remove_earlier_tables,
+)
 from tests.support import Stop, rows
 
 PAIR = "k int, v string"
@@ -89,7 +94,10 @@ def test_only_a_blocks_own_intermediate_tables_are_removed(spark, table):
         with Store(spark) as store:
             stored = store.write("a", table(PAIR, (1, "a")))
         assert all(path.exists() for path in inside)
-    assert not any(path.parent.exists() for path in inside)
+        last = written()
+        remove_earlier_tables(spark)
+        assert last.exists() and not any(path.parent.exists() for path in inside)
+    assert not last.parent.exists()
     assert outside.exists() and stored.count() == 1
 
 
@@ -97,6 +105,7 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     )
+    prepare_session(cluster)
     with pytest.raises(StoreError, match="spark.checkpoint.dir"):
         new_work_folder(cluster, "x")
 
