@@ -2,8 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the input folder. All
 but the last return documents with their columns unchanged, so a stage can be left out or run alone.
-Null texts go in the first stage and repeated rows in the second; null ids and other columns are
-carried along, and an empty table passes through every stage.
+Texts are processed whole, null ids and other columns are carried along whatever their names, and an
+empty table passes through every stage.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///work corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 """
@@ -16,36 +16,56 @@ from loanloom.llm import decontamination, exact_dedup, language, packing, simhas
 from loanloom.llm.queries import corpus_step, is_held_out, packing_tokenizer, piece_digests
 from loanloom.session import build_session
 from loanloom.sources.tables import read_table
-from loanloom.workspace import intermediate_tables, materialized, new_work_folder
+from loanloom.workspace import (
+    intermediate_tables,
+    materialized,
+    new_work_folder,
+    remove_earlier_tables,
+)
 
 
 @corpus_step
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the texts that have no letter or resemble none of the corpus's labelled languages."""
+    """Drops the texts that have no letter or resemble none of the corpus's labelled languages.
+
+    Null and empty texts go. A null ``lang`` is not learned from; repeated rows stay or go together.
+    """
     return language.keep_identified(docs, language.learn_profiles(docs.where(~is_held_out())))
 
 
 @corpus_step
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keeps the longest, then the smallest id."""
+    """Of texts that differ only in white space, keeps the longest, then the smallest id.
+
+    Null, empty and blank texts are one group, a null id comes last, and of repeated rows one stays.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 @corpus_step
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by fingerprints at most two bits apart, keeps the smallest id."""
+    """Of documents linked by fingerprints at most two bits apart, keeps the smallest id.
+
+    Texts without words are one group, a null id comes last, and of repeated rows one stays.
+    """
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 @corpus_step
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that hold ten consecutive words of an item, or all of a shorter one."""
+    """Drops the documents that hold ten consecutive words of an item, or all of a shorter one.
+
+    Null and empty texts stay, such items hit nothing, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 @corpus_step
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Returns the pieces of sequences of 2,048 tokens, each with its place and its token ids."""
+    """Returns the pieces of sequences of 2,048 tokens, each with its place and its token ids.
+
+    A null or empty text is the end id alone, and a repeated row is packed each time.
+    """
     return piece_digests(packing.pack_sequences(docs, packing_tokenizer()))
 
 
@@ -63,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Applies the stages to the folder's ``documents``, and returns the last one's result.
 
     That is written to ``output_dir``, by default a new folder under ``spark.checkpoint.dir``. The
-    tables between the stages go to the shared folder as Parquet and are removed at the end.
+    tables between the stages go to the shared folder as Parquet, each until the next is written.
     """
     output_dir = output_dir or new_work_folder(spark, "packed-corpus")
     *filters, (_, last_stage) = STAGES
@@ -71,6 +91,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         docs = read_table(spark, sf_dir, "documents")
         for name, stage in filters:
             docs = materialized(stage(spark, docs, sf_dir), name)
+            remove_earlier_tables(spark)
         last_stage(spark, docs, sf_dir).write.parquet(output_dir)
     return spark.read.parquet(output_dir)
 

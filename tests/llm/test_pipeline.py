@@ -40,6 +40,22 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, corpus, fol
     assert kept == [[1, 1, 2, 5, 6, 7, None], [1, 5, 6, 7, None], [1, 5, 7, None], [1, 5, None]]
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", [900, 901, 902, 906, None]),
+        ("exact_dedup", [900, 901, 904, None, None]),
+        ("near_dedup", [901, 902, 904, 2**62, None, None]),
+        ("decontamination", []),
+    ],
+)
+def test_each_filter_alone_on_odd_rows(spark, corpus, folder, name, dropped):
+    docs = corpus([(i, text, i and f"l{i}") for i, text in odd_rows()], LABELLED)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert kept.dtypes == docs.dtypes
+    assert rows(docs.exceptAll(kept).select("doc_id")) == [(doc_id,) for doc_id in dropped]
+
+
 def test_odd_rows_run_through_to_sequences(spark, corpus, folder):
     documents = [(doc_id, text, f"l{doc_id}") for doc_id, text in odd_rows()]
     corpus(documents, LABELLED).write.parquet(f"{folder}/documents.parquet")
