@@ -77,11 +77,11 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, chunker: Chunker = Chunker(), min_run: int = 64
+    docs: DataFrame, chunker: Chunker = Chunker(), min_run: int = 100
 ) -> DataFrame:
     """Removes every chunk that occurs earlier in the corpus, by ``doc_id`` and then position.
 
-    Neighbouring repeats must reach ``min_run`` bytes together, so that common phrases stay. Null
+    Neighbouring repeats must reach ``min_run`` bytes together, so that stock sentences stay. Null
     ids come last, and a hash of the text breaks ties between equal ids. Rows that repeat both id
     and text are one document: they get the same result and are not repeats of each other.
 
