@@ -1,8 +1,11 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from array import array
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +21,9 @@ CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 32
 WORDS_PER_CALL = 1000
 
-_PROBE = "It's  a probe:\n\n 12 Äpfel, l'été  – 你好 (ok) \t end \n"
+# The Latin, Greek and Cyrillic letters, which no normalisation combines with each other.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_PROBE = f"It's  a probe:\n\n 12 Äpfel, l'été  – 你好 (ok). camelCase {_LETTERS[:150]} \t end \n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -33,9 +38,10 @@ class DocumentTokenizer:
     """Encodes whole texts without special tokens and appends ``end_id`` to each.
 
     Text mostly repeats its words, so each distinct word, with the white space before it, goes
-    through the library once. That gives the ids of the whole text for a tokenizer that itself cuts
-    where white space begins, as the usual byte-level and word-level ones do. For any other, pass
-    ``by_words=False``; a probe text catches the mistake of not doing so.
+    through the library once; one of plain letters goes straight to the library's model. That gives
+    the ids of the whole text for a tokenizer that cuts after each run of letters, and not within,
+    as the usual byte-level and word-level ones do. For any other, pass ``by_words=False``; a probe
+    text catches the mistake of not doing so.
 
     The file is read here and travels with this object, so executors need no access to it.
     """
@@ -44,6 +50,9 @@ class DocumentTokenizer:
         self.definition = Path(path).read_text(encoding="utf-8")
         self.end_id, self.by_words = end_id, by_words
         self._known: dict[bytes, bytes] = {}
+        self._spelling = _spelling_of_letters(self._tokenizer) if by_words else {}
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
         ids, _ = self.encode(pa.array([_PROBE.encode()]))
         if ids[:-1].tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError(f"the tokens of {path} reach across words; pass by_words=False")
@@ -73,29 +82,56 @@ class DocumentTokenizer:
         return ids.astype(ID_TYPE, copy=False), starts + np.arange(len(starts))
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        # The words met last are mostly the rarer ones, so they are the ones to make room.
         if len(self._known) > CACHED_WORDS:
-            self._known.clear()
+            while len(self._known) > CACHED_WORDS * 3 // 4:
+                self._known.popitem()
         ids = list(map(self._known.get, words))
         new = [at for at, known in enumerate(ids) if known is None]
-        for first in range(0, len(new), WORDS_PER_CALL):
-            places = new[first : first + WORDS_PER_CALL]
+        for places in batched(new, WORDS_PER_CALL):
             texts = [words[at].decode(errors="replace") for at in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for at, encoding in zip(places, encodings):
-                ids[at] = array("I", encoding.ids).tobytes()
+            for at, own in zip(places, self._encode_each(texts)):
+                ids[at] = array("I", own).tobytes()
                 if len(words[at]) <= CACHED_WORD_BYTES:
                     self._known[words[at]] = ids[at]
         return ids
 
+    def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
+        is_plain, model = list(map(self._plain_word.fullmatch, texts)), self._tokenizer.model
+        others = [text for text, plain in zip(texts, is_plain) if not plain]
+        encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for text, plain in zip(texts, is_plain):
+            if plain:
+                yield [token.id for token in model.tokenize(text.translate(self._spelling))]
+            else:
+                yield next(encodings).ids
+
+
+def _spelling_of_letters(tokenizer: tokenizers.Tokenizer) -> dict[int, str]:
+    """How each letter, and a space before a word, are spelled when they reach the model."""
+
+    def spelled(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    if not tokenizer.pre_tokenizer:
+        return {}
+    pieces = {ord(letter): spelled(f"a{letter}a") for letter in _LETTERS}
+    spelling = {code: own[0][1:-1] for code, own in pieces.items() if len(own) == 1}
+    return {ord(" "): spelled(" a")[0][:-1], **spelling}
+
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets, and each place where a space or line feed follows what cannot be white space.
+    """The offsets, and the places where a word surely ends.
 
-    In UTF-8, white space beyond ASCII begins with the byte C2, E1, E2 or E3.
+    There a space or line feed follows what cannot be white space, or a comma or full stop follows
+    an ASCII letter. In UTF-8, white space beyond ASCII begins with the byte C2, E1, E2 or E3.
     """
-    is_bound = np.append((data == 0x20) | (data == 0x0A), True)
-    is_bound[1:] &= data > 0x20
+    is_bound = np.append((data == ord(" ")) | (data == ord("\n")), True)
+    is_bound[1:] &= data > ord(" ")
     is_bound[2:] &= data[:-1] != 0xC2
     is_bound[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    is_bound[1:-1] |= is_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_bound[offsets] = True
     return np.flatnonzero(is_bound)

@@ -18,7 +18,8 @@ from tests.llm.corpus import odd_rows, prose, supplied_rows
 from tests.support import data_folder, in_order, rows
 
 VOCABULARIES = [queries.STREAM_VOCABULARY, queries.PACKING_VOCABULARY]
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0   　aZ9'.Σé́你😀", "'s", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000"
+FRAGMENTS = [*SPACES, *"aZ9'.,İßΣé\u0301你😀", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -39,6 +40,14 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(name, texts):
     assert found == [plain_ids(text, name) for text in texts]
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_every_letter_keeps_its_ids_while_the_cache_overflows(name, monkeypatch):
+    monkeypatch.setattr("loanloom.llm.tokenizing.CACHED_WORDS", 100)
+    text = " ".join(f"{c} {c}{c} x{c}, {c}y." for c in map(chr, range(0x600)))
+    for _ in range(2):
+        assert tokenizers_of(name)[0].encode(pa.array([text]))[0].tolist() == plain_ids(text, name)
+
+
 def test_a_tokenizer_that_reaches_across_words_must_get_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_file(queries.STREAM_VOCABULARY))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
