@@ -8,7 +8,7 @@ share of the nodes is expected to vanish each time, so even long chains take few
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.skew import forecast_join, lookup_join
+from loanloom.operators.skew import JoinForecast, forecast_join, lookup_join
 from loanloom.workspace import materialized
 
 
@@ -21,9 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
     edges = materialized(links.toDF("a", "b").where("a != b").selectExpr(both_ways), "edges")
     rounds = []
-    while not edges.isEmpty():
+    while (degrees := forecast_join([edges], "node")).input_rows:
         rounds.append(materialized(_leaders(edges, seed=len(rounds)), "leaders"))
-        edges = materialized(_contracted(edges, rounds[-1]), "edges")
+        edges = materialized(_contracted(edges, rounds[-1], degrees), "edges")
 
     labels = (rounds.pop() if rounds else edges).toDF("node", "label")
     for leaders in reversed(rounds):
@@ -38,10 +38,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("node").agg(F.min_by(candidate, F.least(own, others)).alias("leader"))
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, leaders: DataFrame, degrees: JoinForecast) -> DataFrame:
     """The edges between different leaders. Both ends of the edges have the same hot nodes."""
-    hot_nodes = forecast_join([edges], "node")
     for _ in ("one end", "the other end"):
-        edges = lookup_join(edges, leaders, "node", hot_nodes)
+        edges = lookup_join(edges, leaders, "node", degrees)
         edges = edges.selectExpr("other AS node", "leader AS other")
     return edges.where("node != other").distinct()

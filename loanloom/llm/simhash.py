@@ -53,12 +53,14 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
     labelled = lookup_join(prints, labels, "fingerprint")
     labelled = labelled.withColumn("label", F.coalesce("label", "fingerprint"))
     labelled = materialized(labelled, "labelled-fingerprints")
-    firsts = labelled.groupBy("label").agg(F.min(row_key()).alias("first"))
+    groups = labelled.groupBy("label").agg(F.min(row_key()).alias("first"), F.count("*").alias("n"))
+    firsts = materialized(groups.where("n > 1").drop("n"), "first-copies")
+    first = F.coalesce("first", row_key())
     return lookup_join(labelled, firsts, "label").select(
         "doc_id",
         "fingerprint",
-        F.col("first.doc_id").alias("component_id"),
-        (F.col("first") == row_key()).alias("kept"),
+        first["doc_id"].alias("component_id"),
+        (first == row_key()).alias("kept"),
         "text_hash",
     )
 
