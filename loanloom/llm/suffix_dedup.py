@@ -37,9 +37,10 @@ from loanloom.operators.frames import union_all
 from loanloom.session import task_count
 from loanloom.workspace import materialized
 
-# The lengths of the anchors as shares of a window: the first for all text, then for crowded buckets.
+# Anchor lengths as shares of a window: the first for all text, the others for crowded buckets.
 ANCHOR_SHARES = (0.32, 0.68, 0.92, 1.0)
-MAX_BUCKET_SUFFIXES = 1 << 19
+# A bucket of this size is sorted in about a second, which is less than splitting it would cost.
+MAX_BUCKET_BYTES = 2 << 20
 SUFFIXES_PER_SORT = 1 << 16
 # Windows whose anchors are found at once. Their hashes then stay in the processor's cache.
 BLOCK_WINDOWS = 1 << 15
@@ -51,7 +52,7 @@ _SEGMENTS = f"{_RUNS}, content binary"
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, window: int = 200, max_bucket_suffixes: int = MAX_BUCKET_SUFFIXES
+    docs: DataFrame, window: int = 200, max_bucket_bytes: int = MAX_BUCKET_BYTES
 ) -> DataFrame:
     """Removes every byte inside a string of ``window`` bytes that also starts anywhere else.
 
@@ -59,8 +60,8 @@ def remove_repeated_substrings(
     document, but never reach across two. Repeated rows are occurrences like any other, and so are
     rows with a null id. A null or empty text has no bytes; one shorter than a window stays whole.
 
-    Returns one row per input row: ``doc_id``, ``n_bytes``, the byte spans ``removed``, and the bytes
-    ``kept``. A span may end within a UTF-8 character.
+    Returns one row per input row: ``doc_id``, ``n_bytes``, the byte spans ``removed``, and the
+    bytes ``kept``. A span may end within a UTF-8 character.
     """
     if window < KEY_BYTES:
         raise ValueError(f"a window has at least {KEY_BYTES} bytes")
@@ -69,8 +70,8 @@ def remove_repeated_substrings(
     levels = [materialized(_candidate_segments(contents, window, anchors[0]), "segments")]
     to_sort = [levels[0].where("copies > 0")]
     for anchor in anchors[1:]:
-        sizes = to_sort[-1].groupBy("bucket").agg(F.sum("n_windows").alias("n_suffixes"))
-        crowded = sizes.where(F.col("n_suffixes") > max_bucket_suffixes).select("bucket")
+        sizes = to_sort[-1].groupBy("bucket").agg(F.expr(f"sum(n_windows + {window - 1}) AS size"))
+        crowded = sizes.where(F.col("size") > max_bucket_bytes).select("bucket")
         crowded = materialized(crowded, "crowded-buckets")
         if crowded.isEmpty():
             break
@@ -195,15 +196,21 @@ def _segment_batch(
 ) -> pa.RecordBatch:
     """The runs with their bytes, which only the first of identical segments carries.
 
+    The others are known to repeat and need no bucket, so neighbouring ones become a single run.
     ``origins`` says where in its document each row's ``content`` starts.
     """
-    rows, starts, n_windows, buckets = runs
+    rows, starts, n_windows, buckets = np.stack(runs)[:, np.lexsort((runs[1], runs[0]))]
     texts = batch["content"].to_pylist()
     places = zip(rows.tolist(), starts.tolist(), (starts + n_windows + window - 1).tolist())
     segments = pa.array([texts[row][start:end] for row, start, end in places], pa.large_binary())
     copies = tally(segments)
-    carried = segments.take(pa.array(np.arange(len(copies)), mask=copies == 0))
-    located = _run_batch(batch, rows, origins[rows] + starts, n_windows, buckets, copies)
+
+    goes_on = np.zeros(len(rows), bool)
+    goes_on[1:] = (np.diff(rows) == 0) & (np.diff(starts) == n_windows[:-1])
+    first = np.flatnonzero(~goes_on | (copies > 0) | (np.roll(copies, 1) > 0))
+    placed = rows[first], (origins[rows] + starts)[first], np.add.reduceat(n_windows, first)
+    carried = segments.take(pa.array(first, mask=copies[first] == 0))
+    located = _run_batch(batch, *placed, buckets[first], copies[first])
     return located.append_column("content", carried)
 
 

@@ -14,6 +14,8 @@ from loanloom.llm.suffix_dedup import anchor_runs, remove_repeated_substrings
 from tests.llm.corpus import odd_rows, prose, supplied_rows
 from tests.support import data_folder, in_order, rows
 
+FRAGMENTS = st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"a" * 30])
+
 
 def expected_removals(documents, window):
     """Counts every window of the corpus in a dictionary."""
@@ -32,16 +34,12 @@ def expected_removals(documents, window):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(
-    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"a" * 30]), min_size=1).map(b"".join),
-    st.integers(1, 45),
-    st.integers(1, 3),
-)
+@given(st.lists(FRAGMENTS, min_size=1).map(b"".join), st.integers(1, 45), st.integers(1, 3))
 def test_suffixes_come_out_as_a_plain_sort_orders_them(text, depth, n_buckets):
     text += b"z" * (depth + n_buckets)
     buckets = np.array_split(np.arange(len(text) - depth + 1), n_buckets)
-    sizes = np.array(list(map(len, buckets)))
-    order, equal = sort_suffixes(np.frombuffer(text, np.uint8), np.concatenate(buckets), sizes, depth)
+    data, sizes = np.frombuffer(text, np.uint8), np.array(list(map(len, buckets)))
+    order, equal = sort_suffixes(data, np.concatenate(buckets), sizes, depth)
     expected = sorted((n, text[i : i + depth]) for n, own in enumerate(buckets) for i in own)
     assert sorted(order) == list(range(len(order)))
     assert [text[i : i + depth] for i in order] == [prefix for _, prefix in expected]
@@ -61,8 +59,8 @@ def test_every_window_lies_in_one_run_and_equal_windows_share_a_bucket(monkeypat
 
 
 def test_a_string_one_byte_short_of_a_window_stays(corpus):
-    shared = prose(1, 100)[:200]
-    docs = corpus([(1, f"A{shared}B"), (2, f"CC{shared}"), (3, f"{shared[:199]}D"), (4, shared[1:])])
+    same = prose(1, 100)[:200]
+    docs = corpus([(1, f"A{same}B"), (2, f"CC{same}"), (3, f"{same[:199]}D"), (4, same[1:])])
     cleaned = remove_repeated_substrings(docs).select("doc_id", "removed")
     assert rows(cleaned) == [(1, [(1, 201)]), (2, [(2, 202)]), (3, []), (4, [])]
 
@@ -79,15 +77,16 @@ def test_crowded_buckets_are_split_without_changing_the_result(corpus, monkeypat
         return "".join(rng.choices("ab", k=rng.randint(0, 30)))
 
     def sort_and_measure(segments, window):
-        sizes.extend(n for _, n in rows(segments.groupBy("bucket").sum("n_windows")))
+        lengths = segments.selectExpr("bucket", "length(content) AS size")
+        sizes.extend(size for _, size in rows(lengths.groupBy("bucket").sum("size")))
         return sort(segments, window)
 
     monkeypatch.setattr(suffix_dedup, "_repeated_spans", sort_and_measure)
     documents = [(i, f"{noise()}a frequent line of thirty bytes{noise()}") for i in range(600)]
     documents += [(-i, "=" * (30 + i)) for i in range(1, 60)]
-    cleaned = remove_repeated_substrings(corpus(documents), window=40, max_bucket_suffixes=50)
+    cleaned = remove_repeated_substrings(corpus(documents), window=40, max_bucket_bytes=500)
     assert rows(cleaned) == expected_removals(documents, 40)
-    assert max(sizes) <= 50
+    assert max(sizes) <= 500
 
 
 def test_empty_tables_and_texts_have_no_windows(corpus):
