@@ -24,8 +24,8 @@ from loanloom.llm.batches import bounded_batches, bounded_slices, broadcast, fla
 from loanloom.llm.documents import content, doc_id
 
 UNDETERMINED = "und"
-# Unrelated vectors have a cosine of about 1 / sqrt(dimensions). Below that, nothing was recognised.
-MIN_SCORE = 0.02
+# The cosine of unrelated vectors scatters by 1 / sqrt(dimensions), or 0.022. This is well above it.
+MIN_SCORE = 0.1
 # These bound the matrices of a task: characters and texts counted, and n-grams bound, at once.
 BLOCK_CHARS = 1 << 19
 BLOCK_TEXTS = 256

@@ -60,10 +60,10 @@ def test_a_tie_goes_to_the_first_language(corpus):
 def test_the_filter_drops_what_it_does_not_recognise(corpus, profiles):
     texts = [prose(50, 30), prose(51, 30, "bb"), None, "?! 42", "καλημέρα σε όλους τους φίλους"]
     docs = corpus(list(enumerate(texts)))
-    kept = keep_identified(docs, profiles, min_score=0.1)
+    kept = keep_identified(docs, profiles)
     assert kept.dtypes == docs.dtypes
     assert rows(kept.select("doc_id")) == [(0,), (1,)]
-    assert rows(keep_identified(docs, profiles, ["bb"], 0.1).select("doc_id")) == [(1,)]
+    assert rows(keep_identified(docs, profiles, ["bb"]).select("doc_id")) == [(1,)]
 
 
 def test_without_labels_nothing_is_determined_and_only_letterless_texts_go(corpus):
