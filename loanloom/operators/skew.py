@@ -169,7 +169,8 @@ def _join_on_grid(
 
 
 def _packed(side: DataFrame, key: str, axis: int) -> DataFrame:
-    columns = ", ".join(quoted(column) for column in side.columns if axis == 0 or column != key)
+    """The key stays outside the struct: with a field that is never used, Spark would unpack it."""
+    columns = ", ".join(quoted(column) for column in side.columns if column != key)
     return side.selectExpr(f"{quoted(key)} AS key{axis}", f"struct({columns}) AS row{axis}")
 
 

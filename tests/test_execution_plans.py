@@ -48,6 +48,7 @@ def test_the_product_of_a_loans_histories_is_never_shuffled(spark, folder):
         plan = plan_of(join_all_history(read_tables(spark, folder)))
     n_tables, n_changes_of_key = 7, 2
     assert steps(plan).count("Exchange") == n_tables + n_changes_of_key
+    assert "_extract_" not in plan, "the sides should travel as whole structs"
 
 
 def test_the_head_of_a_table_is_a_filter_on_its_scan(spark, folder):
