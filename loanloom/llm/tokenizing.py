@@ -5,7 +5,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched
+from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from loanloom.llm.batches import binary_array, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 # A worker remembers this many words, and only short ones, which bounds its memory.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 550_000
 CACHED_WORD_BYTES = 32
 WORDS_PER_CALL = 1000
 
@@ -84,8 +84,7 @@ class DocumentTokenizer:
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         # The words met last are mostly the rarer ones, so they are the ones to make room.
         if len(self._known) > CACHED_WORDS:
-            while len(self._known) > CACHED_WORDS * 3 // 4:
-                self._known.popitem()
+            self._known = dict(islice(self._known.items(), CACHED_WORDS * 3 // 4))
         ids = list(map(self._known.get, words))
         new = [at for at, known in enumerate(ids) if known is None]
         for places in batched(new, WORDS_PER_CALL):
