@@ -31,40 +31,45 @@ _CHUNKS = "doc_id long, text_hash long, start long, size long, high long, low lo
 
 @dataclass(frozen=True)
 class Chunker:
-    """Where texts are cut. The defaults give chunks of about 45 bytes.
+    """Cuts texts at the smallest hash of every ``span`` consecutive places between characters.
 
-    A place between two characters is a candidate if the top ``mask_bits`` of the hash are zero. It
-    is a cut if no other candidate lies under ``min_bytes`` before it, which, unlike the distance
-    from the last cut, depends on the nearby bytes alone. A chunk that reaches ``max_bytes`` is cut
-    at the end of its character.
+    Chunks have about half that many bytes. A test of the hash against a mask would leave long gaps
+    by chance. Here two copies of a passage are cut alike but for their first ``span + 16`` and last
+    ``span`` bytes at most (Schleimer, Wilkerson and Aiken, 2003).
+
+    The exception is a cut with the same hash as the one before it, which is left out so that
+    periodic text doesn't crumble. Such text is cut every ``max_bytes``, at the end of a character.
     """
 
-    mask_bits: int = 4
-    min_bytes: int = 16
+    span: int = 80
     max_bytes: int = 128
 
     def __post_init__(self):
-        if not (0 < self.mask_bits < HASH_BITS and 0 < self.min_bytes <= self.max_bytes):
+        if not 0 < self.span <= self.max_bytes:
             raise ValueError(f"{self} cannot cut a text")
 
     def bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The ascending bounds of all chunks of the UTF-8 texts between the offsets."""
         begins_character = np.append(data & 0xC0 != 0x80, True)
-        is_marked = gear_hashes(data) >> (HASH_BITS - self.mask_bits) == 0
-        candidates = np.flatnonzero(is_marked & begins_character[1:]) + 1
         # Near the start of a text, the hash still depends on the text before it.
-        text_starts = offsets[np.searchsorted(offsets, candidates, "right") - 1]
-        candidates = candidates[candidates - text_starts >= HASH_BITS]
-        spaced = np.diff(candidates, prepend=-self.min_bytes) >= self.min_bytes
-        opens_text = np.diff(np.searchsorted(offsets, candidates, "right"), prepend=0) > 0
-        bounds = np.union1d(candidates[spaced | opens_text], offsets)
-
+        may_cut = begins_character.copy()
+        may_cut[index_ranges(offsets[:-1], np.minimum(np.diff(offsets), HASH_BITS))] = False
+        hashes = np.where(may_cut, np.insert(gear_hashes(data), 0, 0), 2**HASH_BITS - 1)
+        # A span that reaches into another text has its minimum where the two meet.
+        hashes[offsets] = 0
+        minima = _span_minima(hashes, self.span)
+        is_new = np.append(True, np.diff(hashes[minima]) != 0)
+        is_bound = np.zeros_like(may_cut)
+        is_bound[minima[is_new & may_cut[minima]]] = is_bound[offsets] = True
+
+        bounds = np.flatnonzero(is_bound)
         n_forced = (np.diff(bounds) - 1) // self.max_bytes
         steps = index_ranges(np.ones_like(n_forced), n_forced)
         forced = np.repeat(bounds[:-1], n_forced) + self.max_bytes * steps
         for _ in range(3):
             forced += ~begins_character[forced]
-        return np.union1d(bounds, forced)
+        is_bound[forced] = True
+        return np.flatnonzero(is_bound)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -76,14 +81,28 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _span_minima(values: np.ndarray, span: int) -> np.ndarray:
+    """The positions that hold the minimum of some ``span`` consecutive values."""
+    levels = np.pad(values, span - 1)
+    for extreme in (np.minimum, np.maximum):
+        reach = 1
+        while reach < span:
+            step = min(reach, span - reach)
+            levels = extreme(levels[:-step], levels[step:])
+            reach += step
+    return np.flatnonzero(levels == values)
+
+
 def remove_repeated_chunks(
     docs: DataFrame, chunker: Chunker = Chunker(), min_run: int = 100
 ) -> DataFrame:
     """Removes every chunk that occurs earlier in the corpus, by ``doc_id`` and then position.
 
-    Neighbouring repeats must reach ``min_run`` bytes together, so that stock sentences stay. Null
-    ids come last, and a hash of the text breaks ties between equal ids. Rows that repeat both id
-    and text are one document: they get the same result and are not repeats of each other.
+    Neighbouring repeats must reach ``min_run`` bytes together, so that stock sentences stay. With
+    the defaults that finds most passages of 200 bytes and, unless hashes tie, all of 276.
+
+    Null ids come last, and a hash of the text breaks ties between equal ids. Rows that repeat both
+    id and text are one document: they get the same result and are not repeats of each other.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, the byte spans that are ``repeated``
     (first occurrences included) and ``removed``, and the remaining ``text``. No character is ever
