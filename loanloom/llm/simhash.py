@@ -46,7 +46,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
     smallest id; null if it has only null ids), ``kept`` (this is that document) and ``text_hash``.
     Texts without words, null ones too, have fingerprint 0 and are linked like any other. Rows that
     repeat both id and text get the same result. Between different texts under one id, the smaller
-    ``text_hash`` is kept.
+    ``text_hash`` is kept. Every shingle of a long text votes, and a tied bit is 0. An empty table
+    gives no rows, and other columns are ignored.
     """
     prints = materialized(fingerprints(docs, shingle_words), "fingerprints")
     labels = connected_components(close_pairs(prints, max_distance)).toDF("fingerprint", "label")

@@ -61,7 +61,8 @@ def remove_repeated_substrings(
     rows with a null id. A null or empty text has no bytes; one shorter than a window stays whole.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, the byte spans ``removed``, and the
-    bytes ``kept``. A span may end within a UTF-8 character.
+    bytes ``kept``. A span may end within a UTF-8 character. Long texts are searched whole. An empty
+    table gives no rows, and other columns are ignored.
     """
     if window < KEY_BYTES:
         raise ValueError(f"a window has at least {KEY_BYTES} bytes")
