@@ -94,8 +94,11 @@ def pack_sequences(
 
     A null or empty text is the end id alone. Each row is packed on its own, even if its id is
     null or repeats. Of equally full sequences, the one that has waited longest is taken. Sequence
-    ids are unique but not consecutive, and depend on how the input is partitioned. A long text
-    fills whole sequences. An empty table gives no rows, and other columns are ignored.
+    ids are unique but not consecutive. A long text fills whole sequences. An empty table gives no
+    rows, and other columns are ignored.
+
+    Where documents are cut and placed follows the input's partitions and row order. After a join,
+    those can differ between two runs, so store the result rather than count on making it again.
     """
     shared = broadcast(docs.sparkSession, tokenizer)
 
