@@ -6,6 +6,7 @@ are within tolerance, the documents are exchanged a single time.
 
 The key is a hash of the text followed by a hash of the id. So sources are mixed evenly, equal texts
 stand together, and a splitter can still pass through a group of copies too large for one shard.
+Where such copies share their id too, their position in the input takes the place of the id.
 """
 
 import math
@@ -36,6 +37,14 @@ class Splitter(NamedTuple):
     rows_below: int
 
 
+class _Ranges(NamedTuple):
+    """The splitters between all ranges, and the texts whose tied keys kept one off its target."""
+
+    per_shard: int
+    splitters: list[Splitter]
+    tied_texts: set[int]
+
+
 _ORIGIN = Splitter(0, 0, 0)
 
 
@@ -53,29 +62,23 @@ def assign_shards(
 
     A shard ends within ``tolerance`` times the mean shard size of where it ideally would, or, if
     that is more, within half the largest document. Equal texts are parted only to keep that bound.
-    Rows that repeat both id and text, even a null id, are placed like one larger document and get
-    neighbouring slots. With few or very long documents, some shards may stay empty. The result does
-    not depend on the input's partitions. An empty table gives no rows, and other columns only reach
-    the payload.
+    So are rows that repeat both id and text, even a null id; each gets a slot of its own. Only the
+    order among the copies of a text parted that way depends on the input's partitions. With few or
+    very long documents, some shards may stay empty. An empty table gives no rows, and other columns
+    only reach the payload.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    text_part = F.shiftleft(F.shiftrightunsigned(text_hash(), 64 - TEXT_BITS), ID_BITS)
     rows = docs.select(
         doc_id(),
         text_hash(),
-        (text_part + F.shiftrightunsigned(F.xxhash64(doc_id()), 64 - ID_BITS)).alias("key"),
         (F.octet_length(whole_text()).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
         (F.struct("*") if payload is None else payload).alias("payload"),
-    )
-    with intermediate_tables(docs.sparkSession):
-        sizes = materialized(rows.select("key", "size"), "shard-keys")
-        total, largest = (n or 0 for n in sizes.agg(F.sum("size"), F.max("size")).first())
-        per_shard = max(1, min(math.ceil(total / n_shards / range_bytes), MAX_RANGES // n_shards))
-        n_ranges = n_shards * per_shard
-        targets = [total * cut / n_ranges for cut in range(1, n_ranges)]
-        slack = min(tolerance * total / n_shards, total / n_ranges / 4)
-        splitters = find_splitters(sizes, targets, slack, largest / 2)
+    ).withColumn("key", _key(F.col("doc_id")))
+    per_shard, splitters, tied_texts = _find_ranges(rows, n_shards, tolerance, range_bytes)
+    if tied_texts:
+        rows = _keyed_by_position(rows, tied_texts)
+        per_shard, splitters, _ = _find_ranges(rows, n_shards, tolerance, range_bytes)
 
     rows_below = [splitter.rows_below for splitter in [_ORIGIN, *splitters]]
     first_slots = [n - rows_below[at - at % per_shard] for at, n in enumerate(rows_below)]
@@ -83,7 +86,7 @@ def assign_shards(
     in_order = Window.partitionBy("range").orderBy("key", "text_hash", "doc_id")
     return (
         rows.withColumn("range", range_of(F.col("key"), [s.key for s in splitters], "bigint"))
-        .repartitionById(n_ranges, "range")
+        .repartitionById(n_shards * per_shard, "range")
         .select(
             F.expr(f"int(range div {per_shard}) AS shard"),
             (first_slot + F.row_number().over(in_order) - 1).alias("slot"),
@@ -129,6 +132,37 @@ def find_splitters(
     return [found.get(target, _ORIGIN) for target in targets]
 
 
+def _key(tie_breaker: Column) -> Column:
+    text_part = F.shiftleft(F.shiftrightunsigned("text_hash", 64 - TEXT_BITS), ID_BITS)
+    return text_part + F.shiftrightunsigned(F.xxhash64(tie_breaker), 64 - ID_BITS)
+
+
+def _find_ranges(rows: DataFrame, n_shards: int, tolerance: float, range_bytes: int) -> _Ranges:
+    """Cuts each shard into equally many ranges. The rounds read stored keys, not the texts."""
+    with intermediate_tables(rows.sparkSession):
+        sizes = materialized(rows.select("key", "size"), "shard-keys")
+        total, largest = (n or 0 for n in sizes.agg(F.sum("size"), F.max("size")).first())
+        per_shard = max(1, min(math.ceil(total / n_shards / range_bytes), MAX_RANGES // n_shards))
+        n_ranges = n_shards * per_shard
+        targets = [total * cut / n_ranges for cut in range(1, n_ranges)]
+        slack = min(tolerance * total / n_shards, total / n_ranges / 4)
+        splitters = find_splitters(sizes, targets, slack, largest / 2)
+    # A splitter that misses lies at the tied key if it falls short, and just past it otherwise.
+    tied_texts = {
+        (splitter.key - (splitter.bytes_below > target)) >> ID_BITS
+        for splitter, target in zip(splitters, targets)
+        if abs(splitter.bytes_below - target) > max(slack, largest / 2)
+    }
+    return _Ranges(per_shard, splitters, tied_texts)
+
+
+def _keyed_by_position(rows: DataFrame, texts: set[int]) -> DataFrame:
+    """The rows with new keys for those texts, stored so that a task run again sees the same."""
+    is_tied = F.expr(f"shiftright(key, {ID_BITS}) IN ({', '.join(map(str, texts))})")
+    tied = rows.where(is_tied).withColumn("key", _key(F.monotonically_increasing_id()))
+    return rows.where(~is_tied).unionByName(materialized(tied, "tied-rows"))
+
+
 def _histogram(
     sizes: DataFrame, intervals: list[int], width: int, finer: int
 ) -> dict[int, list[tuple]]:

@@ -45,6 +45,17 @@ def test_only_a_group_that_would_upset_the_balance_is_parted(corpus):
     assert rows(again.drop("payload")) == rows(sharded.drop("payload"))
 
 
+@pytest.mark.parametrize("repeated", [(7, "a copy " * 9), (None, None)])
+def test_one_row_repeated_through_a_third_of_the_table_is_parted(corpus, repeated):
+    documents = [repeated if i % 3 == 0 else (i, prose(i, 4)) for i in range(900)]
+    sharded = assign_shards(corpus(documents), 20)
+    placed = sharded.collect()
+    assert_balanced_and_gapless(placed, 20)
+    assert in_order((row.doc_id, row.payload.text) for row in placed) == in_order(documents)
+    assert len({row.shard for row in placed if row.payload.text == repeated[1]}) > 2
+    assert rows(sharded) == in_order(map(tuple, placed))
+
+
 def test_shards_are_written_with_their_whole_rows(spark, corpus, output):
     docs = corpus([(i, prose(i, 5)) for i in range(50)])
     write_shards(docs, output, 3)
