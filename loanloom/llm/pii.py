@@ -74,7 +74,15 @@ def _has_byte_parts(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _is_ipv6(match: Column) -> Column:
+    """Whether there are eight groups, or one ``::`` with a network of two or more before it."""
+    return match.rlike(r"^(?:(?:\w+:){7}|(?:\w+:){2,}:(?:\w+:)*)\w+$")
+
+
+_CARD_NUMBER = r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "call", "fax", "telefon", "teléfono")
+_HOST_WORDS = ("ip", "address", "host", "server", "client", "login")
 _NUMBERING_WORDS = ("order", "invoice", "serial", "isbn", "tracking")
 
 # These kinds score so high that no context takes them below ``MIN_SCORE``.
@@ -91,7 +99,7 @@ CORE_RECOGNIZERS = (
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         score=0.7,
         valid=_has_byte_parts,
-        supporting=("ip", "address", "host", "server", "client", "login"),
+        supporting=_HOST_WORDS,
         doubting=("version", "release", "section"),
     ),
     Recognizer(
@@ -99,7 +107,7 @@ CORE_RECOGNIZERS = (
         r"[0-9](?:[\x20-]?[0-9])++",
         score=0.7,
         valid=passes_luhn,
-        supporting=("card", "credit", "debit", "visa", "mastercard", "karte", "carte", "tarjeta"),
+        supporting=_CARD_WORDS,
         doubting=_NUMBERING_WORDS,
     ),
     Recognizer(
@@ -112,9 +120,17 @@ CORE_RECOGNIZERS = (
     ),
 )
 
-# The last two look like many other numbers, and count only beside a supporting word.
+# The kinds that score 0.3 look like many other strings, and count only beside a supporting word.
 RECOGNIZERS = (
     *CORE_RECOGNIZERS,
+    Recognizer(
+        "ipv6",
+        r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?!:?\w)",
+        score=0.7,
+        valid=_is_ipv6,
+        supporting=_HOST_WORDS,
+        marker=":",
+    ),
     Recognizer(
         "iban",
         r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}"
@@ -140,6 +156,24 @@ RECOGNIZERS = (
         doubting=_NUMBERING_WORDS,
         marker="-",
     ),
+    # ``card`` takes in a neighbouring number, such as the expiry date, and then fails its checksum.
+    Recognizer(
+        "adjoined_card",
+        rf"(?=[0-9])(?<![0-9])(?:(?<=[0-9][ -]){_CARD_NUMBER}(?![0-9])"
+        rf"|{_CARD_NUMBER}(?=[ -][0-9]))",
+        score=0.3,
+        valid=passes_luhn,
+        supporting=_CARD_WORDS,
+        doubting=_NUMBERING_WORDS,
+    ),
+    Recognizer(
+        "credential",
+        r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}",
+        score=0.3,
+        valid=lambda match: match.rlike("[A-Za-z]"),
+        supporting=("token", "secret", "password", "bearer", "api key", "api_key", "access_token"),
+        doubting=("commit", "checksum", "digest"),
+    ),
 )
 
 

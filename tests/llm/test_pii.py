@@ -1,4 +1,4 @@
-"""All addresses, card, account and phone numbers here are made up for the tests."""
+"""All addresses, credentials, and card, account and phone numbers here are made up for the tests."""
 
 import hashlib
 import random
@@ -25,6 +25,11 @@ PLAIN_RULES = {
     "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
 }
+ASSIGNED_TOKEN = r'(?i)token = "([0-9a-f]{40})"'
+
+
+def listed(spans):
+    return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
 
 
 def plain_spans(text):
@@ -84,6 +89,33 @@ def test_nearby_words_adjust_the_score(corpus):
     assert scores == [[0.7], [1.0], [0.5], [0.7], [0.6], [], [0.6], []]
 
 
+def test_ipv6_addresses_are_told_from_times_and_code(corpus):
+    addresses = "2001:db8:0:0:8:800:200c:417A", "[2001:db8::1]:443", "at 2001:db8::8:1: done"
+    others = "12:30:45", "00:00:5e:00:53:af", "abc::def::add", "1:2::3::4", "1:2:3:4:5:6:7:8:9"
+    found = scan(corpus, *addresses, *others)
+    assert [row.redacted for row in found] == ["<ipv6>", "[<ipv6>]:443", "at <ipv6>: done", *others]
+
+
+def test_a_card_is_found_beside_another_number(corpus):
+    redactions = {
+        "Visa 4111 1111 1111 1111 12/27": "Visa <adjoined_card> 12/27",
+        "card 2 4111111111111111.": "card 2 <adjoined_card>.",
+        "card 4111111111111111, 12/27": "card <card>, 12/27",
+    }
+    others = "card 4111111111111112 12/27", "row 2 4111111111111111"
+    found = scan(corpus, *redactions, *others)
+    assert [row.redacted for row in found] == [*redactions.values(), *others]
+    assert [len(row.spans) for row in found] == [1, 1, 1, 0, 0]
+
+
+def test_a_long_random_string_is_a_credential_only_beside_a_word_for_one(corpus):
+    key = "made0up1" * 3
+    others = f"file {key}", f"token commit {key}", "token " + "ab" * 15, "token " + "7" * 30
+    found = scan(corpus, f'API_KEY="{key}"', f"Bearer {key}==", *others)
+    redactions = 'API_KEY="<credential>"', "Bearer <credential>"
+    assert [row.redacted for row in found] == [*redactions, *others]
+
+
 def test_redaction_replaces_overlapping_spans_once(corpus):
     found = scan(corpus, "\ufeff😀 x@192.0.2.1.example and 192.0.2.7\ufeffé", "clean", None)
     assert [row.redacted for row in found] == ["\ufeff😀 <email> and <ip>\ufeffé", "clean", ""]
@@ -110,6 +142,7 @@ def test_the_query_matches_the_plain_patterns(spark):
     for doc_id, text in supplied_rows("sf0.01", "doc_id", "text"):
         spans = plain_spans(text)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        spans += [("credential", *match.span(1)) for match in re.finditer(ASSIGNED_TOKEN, text)]
+        expected.append((doc_id, *counts, digest, listed(spans)))
     assert rows(queries.personal_data(spark, data_folder("sf0.01"))) == in_order(expected)
