@@ -15,12 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import bounded_batches, flat_bytes, index_ranges
 from loanloom.llm.documents import keyed_contents
-from loanloom.llm.repeats import cut_out, same_value, tally
+from loanloom.llm.repeats import cut_out, tally, with_origin
 
 HASH_BITS = 16
 # One random number for each value of a byte.
@@ -116,9 +116,9 @@ def remove_repeated_chunks(
 
     contents = keyed_contents(docs)
     place = F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "start")
-    same_digest = same_value("high", "low")
+    same_digest = Window.partitionBy("high", "low", "origin")
     repeats = (
-        contents.mapInArrow(cut, _CHUNKS)
+        with_origin(contents.mapInArrow(cut, _CHUNKS))
         .withColumn("place", place)
         .select(
             "*",

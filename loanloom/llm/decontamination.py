@@ -26,7 +26,7 @@ from loanloom.llm.batches import (
     merged_spans,
     offsets_of,
 )
-from loanloom.llm.documents import content, doc_id, row_key, text_hash
+from loanloom.llm.documents import content, doc_id, text_hash, with_gathered
 from loanloom.llm.repeats import ARROW_SPANS, SPANS, covered
 from loanloom.llm.wu_manber import PatternSet
 from loanloom.operators.frames import union_all
@@ -135,18 +135,17 @@ def _with_overlap(
     if window_words < 1:
         raise ValueError("a window has at least one word")
     spark = docs.sparkSession
-    rows = docs.select(payload.alias("payload"), row_key(text_hash()), content())
+    rows = docs.select(payload.alias("payload"), doc_id(), text_hash(), content())
     earlier = F.lit(None).cast(f"array<{_OVERLAP}>")
     index, hits = None, []
     for items in _blocks(benchmark, block_bytes):
         if index:
-            found = rows.select("row_key", _overlap(index, earlier))
+            found = rows.select("doc_id", "text_hash", _overlap(index, earlier))
             hits.append(materialized(found.where("size(overlap.spans) > 0"), "benchmark-hits"))
             index.destroy()
         index = broadcast(spark, _WindowIndex(items, window_words))
     if hits:
-        gathered = union_all(hits).groupBy("row_key").agg(F.collect_set("overlap").alias("earlier"))
-        rows, earlier = rows.join(gathered, "row_key", "left"), F.col("earlier")
+        rows, earlier = with_gathered(rows, union_all(hits), "earlier"), F.col("earlier.overlap")
     return rows.select("payload", _overlap(index, earlier))
 
 

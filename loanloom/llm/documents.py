@@ -57,7 +57,11 @@ def with_gathered(contents: DataFrame, parts: DataFrame, name: str, how: str = "
 
     Both tables have ``doc_id`` and ``text_hash``. The parts are places in the document, so the
     length of its text bounds the array.
+
+    The join doesn't reuse the partitioning of the grouping. That leaves adaptive execution free to
+    split the partition of a row that is repeated very often.
     """
-    fields = [column for column in parts.columns if column not in ("doc_id", "text_hash")]
-    gathered = parts.groupBy(row_key()).agg(F.collect_set(F.struct(*fields)).alias(name))
+    document = ["doc_id", "text_hash"]
+    places = F.collect_set(F.struct(*parts.drop(*document).columns))
+    gathered = parts.groupBy(document).agg(places.alias(name)).select(row_key(), name)
     return contents.select("*", row_key()).join(gathered, "row_key", how).drop("row_key")

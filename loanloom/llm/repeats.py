@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import Span, bounded_batches, merged_spans
@@ -23,13 +23,14 @@ def tally(values: pa.Array, weights: np.ndarray | None = None) -> np.ndarray:
     return copies
 
 
-def same_value(*value: str) -> WindowSpec:
-    """Brings together the occurrences of a value that ``tally`` gave a number of ``copies``.
+def with_origin(occurrences: DataFrame) -> DataFrame:
+    """Adds ``origin``, by which a frequent value's occurrences are kept apart in a shuffle.
 
-    That is one for each batch, however frequent the value is. The others are known to be repeats
-    already, and scatter by document.
+    It is null for those that ``tally`` gave a number of ``copies``, so they meet: one of each
+    batch, however frequent the value is. The others are known to be repeats already, and stay
+    with those of their own task.
     """
-    return Window.partitionBy(*value, F.when(F.col("copies") == 0, F.col("text_hash")))
+    return occurrences.withColumn("origin", F.when(F.col("copies") == 0, F.spark_partition_id()))
 
 
 def covered(spans: Column) -> Column:

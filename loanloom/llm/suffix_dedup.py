@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import (
@@ -32,7 +32,7 @@ from loanloom.llm.batches import (
 )
 from loanloom.llm.deep_shallow import KEY_BYTES, sort_suffixes
 from loanloom.llm.documents import keyed_contents, with_gathered
-from loanloom.llm.repeats import cut_out, same_value, tally
+from loanloom.llm.repeats import cut_out, tally, with_origin
 from loanloom.operators.frames import union_all
 from loanloom.session import task_count
 from loanloom.workspace import materialized
@@ -104,8 +104,8 @@ def _candidate_segments(contents: DataFrame, window: int, anchor: int) -> DataFr
             yield _segment_batch(batch, window, np.zeros(len(batch), np.int64), rows, *runs)
 
     candidates = (
-        contents.mapInArrow(find_runs, _RUNS)
-        .withColumn("n_batches", F.count("*").over(same_value("bucket")))
+        with_origin(contents.mapInArrow(find_runs, _RUNS))
+        .withColumn("n_batches", F.count("*").over(Window.partitionBy("bucket", "origin")))
         .where("copies != 1 OR n_batches > 1")
         .select("doc_id", "text_hash", "start", "n_windows", "bucket")
     )
