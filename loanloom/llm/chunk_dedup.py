@@ -4,8 +4,13 @@ A rolling hash of the last 16 bytes decides where chunks end. So a passage is cu
 wherever it stands, and an insertion changes only the chunks around it. Chunks are compared by a
 128-bit digest; the first occurrence of each stays, and later ones go.
 
-Only digests and places are shuffled to find the repeats. A passage's first and last few dozen
-bytes share a chunk with their surroundings and stay; ``suffix_dedup`` is exact to the byte.
+A passage's ends share a chunk with their surroundings, and a short passage may hold no whole chunk.
+So an exact step compares windows, strings of the minimum length, wherever chunks leave a doubt:
+
+1. Equal windows have the same anchor, so a window whose anchor occurs once is no repeat.
+2. An anchor is settled if matched chunks account for all its windows, as inside long copies.
+3. The bytes around each other anchor meet in a bucket, where all their windows are compared.
+4. A crowded bucket is split by longer anchors, in the end by whole windows.
 """
 
 import hashlib
@@ -15,18 +20,40 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import bounded_batches, flat_bytes, index_ranges
-from loanloom.llm.documents import keyed_contents
+from loanloom.llm.batches import (
+    BATCH_BYTES,
+    binary_array,
+    bounded_batches,
+    flat_bytes,
+    index_ranges,
+)
+from loanloom.llm.deep_shallow import KEY_BYTES
+from loanloom.llm.documents import keyed_contents, with_gathered
 from loanloom.llm.repeats import cut_out, tally, with_origin
+from loanloom.llm.suffix_dedup import anchor_runs, whole_buckets
+from loanloom.operators.frames import union_all
+from loanloom.session import task_count
+from loanloom.workspace import materialized
 
 HASH_BITS = 16
 # One random number for each value of a byte.
 GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(256 * HASH_BITS // 8), "<u2")
+# Anchor lengths as shares of a window: the first for all text, the others for crowded buckets.
+ANCHOR_SHARES = (0.5, 0.75, 0.92, 1.0)
+# A task compares this many windows at once. A bucket with more is split.
+MAX_BUCKET_WINDOWS = 1 << 16
 
 _CHUNKS = "doc_id long, text_hash long, start long, size long, high long, low long, copies long"
+_RUNS = (
+    "doc_id long, text_hash long, start long, size long, bucket long, periodic boolean, copies long"
+)
+_SEGMENTS = "doc_id long, text_hash long, start long, n_windows long, bucket long, content binary"
+_TALLIES = "doc_id long, text_hash long, span_start long, end long, copies long"
+_REPEAT = ("doc_id", "text_hash", "start", "end", "stays")
 
 
 @dataclass(frozen=True)
@@ -96,10 +123,11 @@ def _span_minima(values: np.ndarray, span: int) -> np.ndarray:
 def remove_repeated_chunks(
     docs: DataFrame, chunker: Chunker = Chunker(), min_run: int = 100
 ) -> DataFrame:
-    """Removes every chunk that occurs earlier in the corpus, by ``doc_id`` and then position.
+    """Removes the chunks and passages that occur earlier, by ``doc_id`` and then position.
 
-    Neighbouring repeats must reach ``min_run`` bytes together, so that stock sentences stay. With
-    the defaults that finds most passages of 200 bytes and, unless hashes tie, all of 276.
+    Neighbouring repeats must reach ``min_run`` bytes together, so that stock sentences stay. Every
+    repeated passage of that length, and of at least eight bytes, is found from its first character
+    to its last, however it is cut into chunks.
 
     Null ids come last, and a hash of the text breaks ties between equal ids. Rows that repeat both
     id and text are one document: they get the same result and are not repeats of each other.
@@ -115,43 +143,234 @@ def remove_repeated_chunks(
             yield _chunks(_distinct_in_order(batch), chunker)
 
     contents = keyed_contents(docs)
+    chunks = _repeats(contents.mapInArrow(cut, _CHUNKS), "high", "low").select(*_REPEAT)
+    chunks = materialized(chunks, "repeated-chunks")
+    window = max(min_run, KEY_BYTES)
+    doubtful = _unsettled_runs(_candidate_runs(contents, window), chunks)
+    repeats = chunks.unionByName(_repeated_windows(_segments(contents, doubtful, window), window))
+    cleaned = cut_out(contents, repeats, min_run)
+    return cleaned.withColumn("text", F.col("kept").cast("string")).drop("kept")
+
+
+def _repeats(occurrences: DataFrame, *value: str) -> DataFrame:
+    """The occurrences of the values that have several, with their ``end``. The first ``stays``."""
     place = F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "start")
-    same_digest = Window.partitionBy("high", "low", "origin")
-    repeats = (
-        with_origin(contents.mapInArrow(cut, _CHUNKS))
+    same_value = Window.partitionBy(*value, "origin")
+    return (
+        with_origin(occurrences)
+        .repartition(*value, "origin")
         .withColumn("place", place)
         .select(
             "*",
-            F.min("place").over(same_digest).alias("earliest"),
-            F.max("place").over(same_digest).alias("latest"),
+            F.min("place").over(same_value).alias("earliest"),
+            F.max("place").over(same_value).alias("latest"),
         )
         .where("copies != 1 OR earliest != latest")
         .selectExpr("*", "start + size AS end", "copies > 0 AND place = earliest AS stays")
     )
-    cleaned = cut_out(contents, repeats, min_run)
-    return cleaned.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
-def _distinct_in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _anchor_lengths(window: int) -> list[int]:
+    return [max(KEY_BYTES, round(window * share)) for share in ANCHOR_SHARES]
+
+
+def _candidate_runs(contents: DataFrame, window: int) -> DataFrame:
+    """The runs of windows whose anchor repeats. A run ``stays`` if none can have come before."""
+    anchor = _anchor_lengths(window)[0]
+
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(_distinct_in_order, bounded_batches(batches)):
+            rows, starts, counts, buckets, n_anchors = anchor_runs(batch["content"], window, anchor)
+            columns = {
+                "start": starts,
+                "size": counts + window - 1,
+                "bucket": buckets,
+                "periodic": n_anchors > 1,
+                "copies": tally(pa.array(buckets), n_anchors),
+            }
+            yield _with_documents(batch, rows, columns)
+
+    runs = _repeats(contents.mapInArrow(find_runs, _RUNS), "bucket")
+    runs = runs.withColumn("stays", F.expr("stays AND NOT periodic"))
+    return materialized(runs.select(*_REPEAT, "bucket"), "candidate-runs")
+
+
+def _unsettled_runs(runs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """All runs of those anchors that have a run whose windows could add to the repeated chunks."""
+
+    def find_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *fields, buckets = batch["spans"].flatten().flatten()
+            starts, ends, stays = (field.to_numpy(False) for field in fields)
+            # Puts each document's spans in a range of its own.
+            shifts = np.repeat(np.arange(len(batch)) << 32, batch["spans"].value_lengths())
+            spans, is_chunk = np.stack([starts, ends]) + shifts, buckets.is_null().to_numpy(False)
+            is_removed = _lie_within(spans, spans[:, is_chunk & ~stays])
+            is_settled = is_removed | stays & _lie_within(spans, spans[:, is_chunk])
+            yield pa.record_batch({"bucket": buckets.filter(~is_chunk & ~is_settled)})
+
+    buckets = (
+        runs.unionByName(chunks, allowMissingColumns=True)
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set(F.struct("start", "end", "stays", "bucket")).alias("spans"))
+        .mapInArrow(find_buckets, "bucket long")
+    )
+    return runs.join(materialized(buckets.distinct(), "unsettled-anchors"), "bucket", "left_semi")
+
+
+def _lie_within(spans: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    """Whether the chunks cover each span. Both are a row of starts and a row of ends."""
+    starts, ends = np.setdiff1d(chunks[0], chunks[1]), np.setdiff1d(chunks[1], chunks[0])
+    return spans[1] <= np.append(0, ends)[np.searchsorted(starts, spans[0], "right")]
+
+
+def _segments(contents: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """The runs with their bytes and one more, which tells whether the last character is whole."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(_distinct_in_order, bounded_batches(batches)):
+            texts = [text + b" " for text in batch["content"].to_pylist()]
+            rows = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths())
+            starts, ends, buckets = (part.to_numpy() for part in batch["runs"].flatten().flatten())
+            places = zip(rows.tolist(), starts.tolist(), ends.tolist())
+            pieces = [texts[row][start : end + 1] for row, start, end in places]
+            columns = {
+                "start": starts,
+                "n_windows": ends - starts - window + 1,
+                "bucket": buckets,
+                "content": pa.array(pieces, pa.large_binary()),
+            }
+            yield _with_documents(batch, rows, columns)
+
+    runs = runs.select("doc_id", "text_hash", "start", "end", "bucket")
+    gathered = with_gathered(contents, runs, "runs", "inner")
+    return materialized(gathered.mapInArrow(cut, _SEGMENTS), "segments")
+
+
+def _repeated_windows(segments: DataFrame, window: int) -> DataFrame:
+    """The whole characters of those windows of the segments that occur more than once."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_buckets(batches):
+            spans = _Windows(batch, window).tallies()
+            yield spans.filter(spans["copies"].to_numpy() != 1)
+
+    tallies, to_compare = [], []
+    for anchor in _anchor_lengths(window)[1:]:
+        sizes = segments.groupBy("bucket").agg(F.sum("n_windows").alias("size"))
+        crowded = sizes.where(F.col("size") > MAX_BUCKET_WINDOWS).select("bucket")
+        crowded = materialized(crowded, "crowded-buckets")
+        if crowded.isEmpty():
+            break
+        to_compare.append(segments.join(crowded, "bucket", "left_anti"))
+        finer = _finer_segments(segments.join(crowded, "bucket", "left_semi"), window, anchor)
+        tallies.append(materialized(finer, "segments"))
+        segments = tallies[-1].where("copies > 0").select(*segments.columns)
+
+    tallies.append(
+        union_all([*to_compare, segments])
+        .repartition(task_count(segments.sparkSession), "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(compare, _TALLIES)
+    )
+    # A window that is the first of its batch still goes if a later tally finds one before it.
+    columns = "doc_id", "text_hash", "span_start AS start", "end", "copies > 0 AS stays"
+    repeats = union_all(level.where("copies != 1").selectExpr(*columns) for level in tallies)
+    return materialized(repeats, "repeated-windows")
+
+
+def _finer_segments(segments: DataFrame, window: int, anchor: int) -> DataFrame:
+    """The same windows, tallied by batch, in the shorter runs of a longer anchor."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, 16 * BATCH_BYTES // window):
+            yield _Windows(batch, window).finer_segments(anchor)
+
+    schema = f"{_TALLIES}, start long, n_windows long, bucket long, content binary"
+    return segments.mapInArrow(cut, schema)
+
+
+class _Windows:
+    """The windows of a batch of segments in the order of the corpus, each place once.
+
+    ``copies`` is the ``tally`` of their bytes, with 2 standing for any number above one.
+    """
+
+    def __init__(self, segments: pa.RecordBatch, window: int):
+        self.segments, self.window = segments, window
+        self.data, self.offsets = flat_bytes(segments["content"])
+        self.to_document = segments["start"].to_numpy() - self.offsets[:-1]
+        keys, counts = _document_keys(segments), segments["n_windows"].to_numpy()
+        shifts = {key: rank << 32 for rank, key in enumerate(sorted(set(keys)))}
+        firsts = np.array([shifts[key] for key in keys]) + segments["start"].to_numpy()
+        _, order = np.unique(index_ranges(firsts, counts), return_index=True)
+        self.rows = np.repeat(np.arange(len(segments)), counts)[order]
+        self.starts = index_ranges(self.offsets[:-1], counts)[order]
+        values = sliding_window_view(self.data, window)[self.starts].ravel()
+        self.copies = tally(binary_array(values, np.arange(0, len(values) + 1, window))).clip(max=2)
+
+    def tallies(self, breaks: np.ndarray | bool = False) -> pa.RecordBatch:
+        """The whole characters of each run of neighbours with the same ``copies``."""
+        opens, rows, starts, ends = self._runs(breaks)
+        for _ in range(3):
+            starts += self.data[starts] & 0xC0 == 0x80
+            ends -= self.data[ends] & 0xC0 == 0x80
+        shifts = self.to_document[rows]
+        spans = {"span_start": starts + shifts, "end": ends + shifts, "copies": self.copies[opens]}
+        return _with_documents(self.segments, rows, spans)
+
+    def finer_segments(self, anchor: int) -> pa.RecordBatch:
+        """The ``tallies`` as segments, cut where the anchor changes. Known repeats need none."""
+        rows, starts, counts, hashes, _ = anchor_runs(self.segments["content"], self.window, anchor)
+        buckets = np.zeros(len(self.data), np.int64)
+        buckets[index_ranges(self.offsets[rows] + starts, counts)] = np.repeat(hashes, counts)
+        buckets = np.where(self.copies > 0, buckets[self.starts], 0)
+        breaks = buckets != np.roll(buckets, 1)
+        opens, rows, starts, ends = self._runs(breaks)
+        text, places = self.data.tobytes(), zip(starts.tolist(), ends.tolist())
+        pieces = [text[start : end + 1] for start, end in places]
+        columns = {
+            "start": starts + self.to_document[rows],
+            "n_windows": ends - starts - self.window + 1,
+            "bucket": buckets[opens],
+            "content": pa.array(pieces, pa.large_binary()),
+        }
+        tallies = self.tallies(breaks)
+        return pa.record_batch(dict(zip(tallies.column_names, tallies.columns)) | columns)
+
+    def _runs(self, breaks: np.ndarray | bool) -> tuple[np.ndarray, ...]:
+        opens = (np.diff(self.starts, prepend=-2) != 1) | (self.copies != np.roll(self.copies, 1))
+        opens |= breaks
+        ends = self.starts[np.roll(opens, -1)] + self.window
+        return opens, self.rows[opens], self.starts[opens], ends
+
+
+def _document_keys(batch: pa.RecordBatch) -> list[tuple]:
     keys = zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())
-    rows = {(own_id is None, own_id, hashed): row for row, (own_id, hashed) in enumerate(keys)}
+    return [(own_id is None, own_id, hashed) for own_id, hashed in keys]
+
+
+def _distinct_in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
+    rows = {key: row for row, key in enumerate(_document_keys(batch))}
     return batch.take([rows[key] for key in sorted(rows)])
 
 
+def _with_documents(batch: pa.RecordBatch, rows: np.ndarray, columns: dict) -> pa.RecordBatch:
+    keys = {name: batch[name].take(rows) for name in ("doc_id", "text_hash")}
+    return pa.record_batch(keys | columns)
+
+
 def _chunks(batch: pa.RecordBatch, chunker: Chunker) -> pa.RecordBatch:
     data, offsets = flat_bytes(batch["content"])
     bounds = chunker.bounds(data, offsets)
-    text, places = data.tobytes(), bounds.tolist()
-    digests = [xxhash.xxh3_128_digest(text[start:end]) for start, end in zip(places, places[1:])]
-    halves = np.frombuffer(b"".join(digests), "<i8")
     rows = np.searchsorted(offsets, bounds[:-1], "right") - 1
-    columns = {
-        "doc_id": batch["doc_id"].take(rows),
-        "text_hash": batch["text_hash"].take(rows),
-        "start": bounds[:-1] - offsets[rows],
-        "size": np.diff(bounds),
-        "high": halves[::2],
-        "low": halves[1::2],
-        "copies": tally(pa.array(digests, pa.binary())),
-    }
-    return pa.record_batch(columns)
+    places = {"start": bounds[:-1] - offsets[rows], "size": np.diff(bounds)}
+    return _with_documents(batch, rows, places | _digests(data, bounds[:-1], bounds[1:]))
+
+
+def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+    text, places = data.tobytes(), zip(starts.tolist(), ends.tolist())
+    digests = [xxhash.xxh3_128_digest(text[start:end]) for start, end in places]
+    halves = np.frombuffer(b"".join(digests), "<i8")
+    copies = tally(pa.array(digests, pa.binary()))
+    return {"high": halves[::2], "low": halves[1::2], "copies": copies}

@@ -128,7 +128,7 @@ def _repeated_spans(segments: DataFrame, window: int) -> DataFrame:
     """The spans covered by those windows of the segments that occur twice in their bucket."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for buckets in _whole_buckets(batches):
+        for buckets in whole_buckets(batches):
             yield _spans_in(buckets, window)
 
     return (
@@ -215,7 +215,7 @@ def _segment_batch(
     return located.append_column("content", carried)
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroups segments that come by bucket into batches of a few whole buckets."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
