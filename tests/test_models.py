@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
 
+from loanloom.models import boosting
 from loanloom.models.boosting import fit_boosted_trees, with_vectors
 from loanloom.models.evaluation import area_under_curve
 from loanloom.models.logistic import Learner, Trial, fit_logistic
@@ -122,6 +123,16 @@ def test_boosted_trees_find_the_planted_features_and_predict_held_out_rows(spark
     assert pairwise_auc(labels, scores) > 0.9
 
 
+def test_boosting_gets_all_examples_in_small_ordered_tasks(spark, planted, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_VALUES_PER_TASK", 500, raising=False)
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", lambda _, given: given)
+    given = fit_boosted_trees(examples_of(spark, *planted).coalesce(1))
+    placed = given.selectExpr("sk_id_curr", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert sorted(placed.sk_id_curr) == list(range(1500))
+    by_task = placed.groupby("task").sk_id_curr
+    assert by_task.size().max() < 130 and by_task.is_monotonic_increasing.all()
+
+
 def test_the_baseline_is_the_optimum_over_the_whole_matrix(spark, awkward_folder, output):
     cells = run_sql(awkward_folder, matrix_sql.TRAINING_MATRIX).to_pandas()
     wide = cells.pivot(index="sk_id_curr", columns="feature", values="value")
