@@ -114,6 +114,13 @@ def test_counting_by_groups_gives_what_comparing_each_value_does(history, monkey
     assert_same_table(grouped.rows, compared.rows)
 
 
+def test_counts_are_gathered_into_lists_only_after_their_last_shuffle(history, monkeypatch):
+    monkeypatch.setattr(rollups, "MAX_COMPARED_VALUES", 0)
+    tree = plan_of(Rollup("key", "id", "n").apply(history).rows).split("\n\n")[0]
+    _, between_both_halves, _ = tree.split("ObjectHashAggregate")
+    assert "Exchange" not in between_both_halves
+
+
 def test_a_category_that_was_read_as_a_number_is_not_averaged(table):
     months = table("key int, id int, status tinyint", (1, 1, 0), (1, 2, 5))
     features = Rollup("key", "id", "n", stems={"status": "is_"}).apply(months)
