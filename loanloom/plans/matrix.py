@@ -18,7 +18,7 @@ from loanloom.operators.joins import join_features
 from loanloom.operators.profiling import table_shapes
 from loanloom.plans.loading import find_exports, read_exports
 from loanloom.plans.recipe import open_recipe, store_recipe
-from loanloom.session import for_each, together
+from loanloom.session import for_each, task_count, together
 from loanloom.sources.store import Store
 from loanloom.sources.tables import (
     APPLICANT,
@@ -142,7 +142,12 @@ def store_training_run(store: Store, tables: Tables, stamps: Mapping[str, str])
 
 
 def stored_matrix_cells(store: Store) -> DataFrame:
-    """The stored matrix in long form, with each applicant's target."""
+    """The stored matrix in long form, with each applicant's target.
+
+    Spark would size the join's tasks by the packed rows, and so make a few that take very long to
+    unpack. Labels that are too many to broadcast set the number of tasks instead.
+    """
     matrix = store.read_features("matrix")
-    labelled = join_features(matrix.packed(APPLICANT), [store.read("labels")], APPLICANT)
+    labels = store.read("labels").repartition(task_count(store.spark), APPLICANT)
+    labelled = join_features(matrix.packed(APPLICANT), [labels], APPLICANT)
     return unpack(labelled, matrix.features)

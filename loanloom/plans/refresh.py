@@ -222,20 +222,31 @@ def _count_categories(store: Store, links: DataFrame) -> Categories:
 
 
 def update_matrix(store: Store, applicants: DataFrame) -> None:
-    """Gives these applicants' matrix rows the current credit and payment features."""
+    """Gives these applicants' matrix rows the current credit and payment features.
+
+    If a category came or went, every row changes. The whole matrix is then joined to the stored
+    features in one pass, as parting these applicants from the others would shuffle it twice.
+    """
+    held = [f.column for f in store.features("matrix") if f.source == CREDIT_FEED.name]
+    keeps_columns = held == [f.column for f in store.features(CREDIT_FEATURES)]
+    keys = applicants if keeps_columns else None
     names = "matrix", CREDIT_FEATURES, PAYMENT_FEATURES
-    theirs = for_each(store.spark, names, lambda name: store.read_features(name, applicants))
+    theirs = for_each(store.spark, names, lambda name: store.read_features(name, keys))
     matrix, credits, payments = theirs.values()
     rollups = {CREDIT_FEED.name: credits, PAYMENT_FEED.name: payments}
     kept = FeatureTable(matrix.rows, [f for f in matrix.features if f.source not in rollups])
     joined = attach_histories(kept.keyed_by(APPLICANT), rollups)
     sources = [OWN_SOURCE, *APPLICANT_HISTORIES]
     features = sorted(joined.features, key=lambda feature: sources.index(feature.source))
-    together(
-        store.spark,
-        lambda: _merge_features(store, "matrix", FeatureTable(joined.rows, features), applicants),
-        lambda: store_feature_list(store, features),
-    )
+    updated = FeatureTable(joined.rows, features).keyed_by(APPLICANT)
+
+    def merge() -> None:
+        if keeps_columns:
+            store.upsert("matrix", updated.rows, [APPLICANT])
+        else:
+            store.write_features("matrix", updated, bucket_by=APPLICANT)
+
+    together(store.spark, merge, lambda: store_feature_list(store, features))
     shapes = store.report["shapes"]
     store.note(
         shapes={**shapes, "matrix": {**shapes["matrix"], "columns": 1 + len(features)}},

@@ -6,12 +6,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
+from loanloom.jobs import default_settings
+from loanloom.operators.features import Feature, FeatureTable
 from loanloom.plans import loading, loading_sql, matrix, matrix_sql, refresh, refresh_sql
+from loanloom.session import task_count
 from loanloom.sources import deliveries
 from loanloom.sources.deliveries import CREDIT_FEED, PAYMENT_FEED
 from loanloom.sources.store import Store
 from tests.awkward_tables import build_tables, write_tables
-from tests.support import assert_same_table, rows, run_sql, stopped_at
+from tests.support import assert_same_table, plan_of, rows, run_sql, stopped_at
 
 
 def delivery(file_id: int, feed, day: int, *records: str) -> dict:
@@ -130,3 +133,33 @@ def test_a_stored_matrix_follows_deliveries_step_by_step(spark, tmp_path, output
     assert moved.report["features_removed"] == ["avg_bureau_cr_typ__Boat"]
     assert moved.paths()["pos_cash_features"] == base.paths()["pos_cash_features"]
     assert refreshed().version == moved.version
+
+
+def test_a_new_category_takes_one_pass_over_the_stored_matrix(spark, tmp_path, output, monkeypatch):
+    # Made-up deliveries for two different applicants.
+    files = [
+        delivery(1, CREDIT_FEED, 5, credit(1, 58, "Boat")),
+        delivery(2, PAYMENT_FEED, 6, "100,57,1,1,-5,-5,10,10,1,0"),
+    ]
+    tables = {**build_tables(), "csv_files": pa.Table.from_pylist(files)}
+    folder = write_tables(tmp_path / "input", tables)
+    scans, write = [], Store.write
+
+    def count_scans_and_write(store, name, table, bucket_by=None):
+        if name == "matrix" and name in store:
+            scans.append(plan_of(table).count(store.paths()[name][0]))
+        return write(store, name, table, bucket_by)
+
+    monkeypatch.setattr(Store, "write", count_scans_and_write)
+    result = refresh.training_matrix_refresh(spark, folder, output)
+    assert_same_table(result, run_sql(folder, refresh_sql.REFRESHED_TRAINING_MATRIX))
+    assert scans == [1]
+
+
+def test_a_matrix_with_shuffled_labels_is_unpacked_by_all_tasks(spark, output):
+    store, applicants = Store(spark, output), spark.range(10_000).toDF("sk_id_curr")
+    wide = FeatureTable(applicants.selectExpr("*", "1d AS x"), [Feature.of_column("x")])
+    store.write_features("matrix", wide)
+    store.write("labels", applicants.selectExpr("*", "0L AS target"))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert matrix.stored_matrix_cells(store).rdd.getNumPartitions() == task_count(spark)
